@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantsift.operators import catalog as cat
+from plantsift.operators import matching as match
 from plantsift.operators import profiles as prof
 from plantsift.operators import records as rec
 from plantsift.sources.tables import read_table
@@ -110,3 +111,55 @@ def majority_gate(spark: SparkSession, data_dir: str, threshold: float = 0.5) ->
 def profile_lookup(spark: SparkSession, data_dir: str, group: str = "Fluid Transfer") -> DataFrame:
     """One group's profile by exact name."""
     return prof.profile_lookup(profiles(spark, data_dir), group)
+
+
+# -- matching ----------------------------------------------------------------
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "assessment_requests")
+
+
+def _aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "name_aliases")
+
+
+def classify_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best catalogue group per distinct requested name, with a 0..100 score."""
+    return match.classify_names(_requests(spark, data_dir), _catalog(spark, data_dir), _aliases(spark, data_dir))
+
+
+def classify_names_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """classify_names comparing only candidates sharing character trigrams."""
+    return match.classify_names_blocked(
+        _requests(spark, data_dir), _catalog(spark, data_dir), _aliases(spark, data_dir)
+    )
+
+
+def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request: group, score and the group's shares, or an error."""
+    return match.score_requests(
+        _requests(spark, data_dir), _catalog(spark, data_dir), _aliases(spark, data_dir), profiles(spark, data_dir)
+    )
+
+
+def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Initial assessment state per request."""
+    return match.request_intake(_requests(spark, data_dir))
+
+
+def gate_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions or verdict route per scored request."""
+    return match.gate_routing(score_requests(spark, data_dir))
+
+
+def assess_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report row per request: done, asking or error."""
+    return match.assess_requests(score_requests(spark, data_dir))
+
+
+def unknown_request_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested names without a group, for catalogue upkeep."""
+    return match.unknown_request_names(
+        _requests(spark, data_dir), _catalog(spark, data_dir), _aliases(spark, data_dir)
+    )
