@@ -8,11 +8,14 @@ result as a DataFrame.  Parameters keep the defaults documented on each job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantsift.operators import catalog as cat
 from plantsift.operators import matching as match
 from plantsift.operators import profiles as prof
 from plantsift.operators import records as rec
+from plantsift.operators import sessions as sess
+from plantsift.operators import trees
 from plantsift.sources.tables import read_table
 
 
@@ -163,3 +166,135 @@ def unknown_request_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return match.unknown_request_names(
         _requests(spark, data_dir), _catalog(spark, data_dir), _aliases(spark, data_dir)
     )
+
+
+# -- question trees and sessions ----------------------------------------------
+
+
+def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "tree_edges")
+
+
+def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "tree_questions")
+
+
+def _turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "chat_turns")
+
+
+def next_question(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next question and text after each question and answer, per tree."""
+    return trees.next_question(_edges(spark, data_dir), _questions(spark, data_dir))
+
+
+def tree_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Problems of every question tree."""
+    return trees.tree_check(_edges(spark, data_dir), _questions(spark, data_dir))
+
+
+def _max_seq(turns: DataFrame) -> int:
+    top = turns.agg(F.max("seq")).first()[0]
+    return int(top or 0)
+
+
+def _history(
+    spark: SparkSession, data_dir: str, tree_id: str = "default", lenient: bool = False
+) -> tuple[DataFrame, DataFrame, trees.TreeStates]:
+    turns = _turns(spark, data_dir)
+    prof_df = profiles(spark, data_dir)
+    facts = sess.name_facts(turns, _catalog(spark, data_dir), _aliases(spark, data_dir), prof_df)
+    states = trees.tree_states(_edges(spark, data_dir), tree_id)
+    history = sess.replay_history(turns, facts, states, _max_seq(turns), lenient)
+    return history, prof_df, states
+
+
+def replay_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final state of every chat session on the default tree."""
+    return sess.final_states(_history(spark, data_dir)[0])
+
+
+def state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State after every turn, with the error it caused."""
+    return sess.state_history(_history(spark, data_dir)[0])
+
+
+def recover_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turns that failed and restarted their session."""
+    return sess.recover_sessions(_history(spark, data_dir)[0])
+
+
+def questionnaire_done(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions whose questionnaire reached its end."""
+    return sess.questionnaire_done(replay_sessions(spark, data_dir))
+
+
+def verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Criterion 8b of every finished session."""
+    return sess.verdicts(replay_sessions(spark, data_dir))
+
+
+def final_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One report row per finished session."""
+    history, prof_df, _ = _history(spark, data_dir)
+    return sess.final_report(sess.final_states(history), prof_df)
+
+
+def report_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report as it stands at every read turn."""
+    history, prof_df, _ = _history(spark, data_dir)
+    return sess.report_snapshot(history, prof_df)
+
+
+def lenient_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final states with any answer other than exactly 'yes' read as 'no'."""
+    return sess.final_states(_history(spark, data_dir, lenient=True)[0])
+
+
+def custom_tree(spark: SparkSession, data_dir: str, tree_id: str = "early_exit") -> DataFrame:
+    """Final states on another tree, refused unless the tree is sound."""
+    trees.assert_sound(_edges(spark, data_dir), _questions(spark, data_dir), tree_id)
+    return sess.final_states(_history(spark, data_dir, tree_id=tree_id)[0])
+
+
+def reset_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assessments of every session, split at resets and errors."""
+    return sess.reset_sessions(_history(spark, data_dir)[0])
+
+
+def last_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last answer consumed per assessment."""
+    return sess.last_answer(_history(spark, data_dir)[0])
+
+
+def turn_counter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-session turn counter after every turn."""
+    history = _history(spark, data_dir)[0]
+    return sess.turn_counter(history, _max_seq(_turns(spark, data_dir)))
+
+
+def reply_text(spark: SparkSession, data_dir: str, tree_id: str = "default") -> DataFrame:
+    """The system's reply to every message turn."""
+    history, _, states = _history(spark, data_dir, tree_id=tree_id)
+    texts = trees.question_texts(_questions(spark, data_dir), tree_id)
+    return sess.replies(history, states, texts).select("session_id", "seq", "reply", "prefixed")
+
+
+def session_transcript(spark: SparkSession, data_dir: str, tree_id: str = "default") -> DataFrame:
+    """Chat transcript of every assessment."""
+    history, _, states = _history(spark, data_dir, tree_id=tree_id)
+    texts = trees.question_texts(_questions(spark, data_dir), tree_id)
+    return sess.session_transcript(sess.replies(history, states, texts))
+
+
+def assess_sessions(spark: SparkSession, data_dir: str, tree_id: str = "default") -> DataFrame:
+    """One final report per completed assessment of every session."""
+    history, prof_df, _ = _history(spark, data_dir, tree_id=tree_id)
+    return sess.assessments(history, prof_df)
+
+
+def direct_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """8b from a yes/no flag sent with the name, without the tree."""
+    return sess.direct_verdict(
+        _turns(spark, data_dir), _catalog(spark, data_dir), _aliases(spark, data_dir), profiles(spark, data_dir)
+    )
