@@ -14,6 +14,7 @@ from plantsift.operators import catalog as cat
 from plantsift.operators import matching as match
 from plantsift.operators import profiles as prof
 from plantsift.operators import records as rec
+from plantsift.operators import replies as rep
 from plantsift.operators import sessions as sess
 from plantsift.operators import trees
 from plantsift.sources.tables import read_table
@@ -298,3 +299,28 @@ def direct_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     return sess.direct_verdict(
         _turns(spark, data_dir), _catalog(spark, data_dir), _aliases(spark, data_dir), profiles(spark, data_dir)
     )
+
+
+# -- model replies -------------------------------------------------------------
+
+
+def parse_match_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated matching replies with an error column."""
+    return rep.parse_match_replies(read_table(spark, data_dir, "match_replies"))
+
+
+def parse_group_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grouping replies flattened to one row per proposed group."""
+    return rep.parse_group_replies(read_table(spark, data_dir, "group_replies"))
+
+
+def model_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's group from its last valid recorded model reply."""
+    return rep.model_matches(
+        parse_match_replies(spark, data_dir), _requests(spark, data_dir), _catalog(spark, data_dir)
+    )
+
+
+def catalog_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group catalogue assembled from the last valid grouping reply per block."""
+    return rep.catalog_from_replies(parse_group_replies(spark, data_dir))
