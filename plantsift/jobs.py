@@ -17,6 +17,10 @@ from plantsift.operators import records as rec
 from plantsift.operators import replies as rep
 from plantsift.operators import sessions as sess
 from plantsift.operators import trees
+from plantsift.functions.sizing import fresh_dir
+from plantsift.plans import profile_build
+from plantsift.sources import csv_io
+from plantsift.sources import workbooks as wb
 from plantsift.sources.tables import read_table
 
 
@@ -324,3 +328,84 @@ def model_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group catalogue assembled from the last valid grouping reply per block."""
     return rep.catalog_from_replies(parse_group_replies(spark, data_dir))
+
+
+# -- workbooks and exports -------------------------------------------------------
+
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "workbook_files")
+
+
+def workbook_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbook files of the delivery folder that the loader reads."""
+    return wb.workbook_discovery(_files(spark, data_dir))
+
+
+def excel_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the first sheet of every discovered workbook."""
+    return wb.excel_scan(_files(spark, data_dir))
+
+
+def union_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scanned site records stacked with freshly decoded workbook rows."""
+    decoded = wb.excel_scan(_files(spark, data_dir))
+    return rec.union_sites(_records(spark, data_dir), decoded).select(*wb.SCAN_COLUMNS)
+
+
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records table holding the latest readable version of every workbook."""
+    return wb.ingest_latest(_files(spark, data_dir))
+
+
+def records_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched records written as CSV and read back."""
+    enriched = prof.enriched_records(_records(spark, data_dir), _catalog(spark, data_dir))
+    return csv_io.records_csv_sink(enriched, fresh_dir(spark, "records-csv"))
+
+
+def catalog_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue written as CSV with list-literal member cells, read back."""
+    return csv_io.catalog_csv_sink(_catalog(spark, data_dir), fresh_dir(spark, "catalog-csv"))
+
+
+def catalog_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue CSV written by catalog_csv_sink, parsed back into lists."""
+    path = fresh_dir(spark, "catalog-csv")
+    csv_io.catalog_csv_sink(_catalog(spark, data_dir), path)
+    return csv_io.catalog_csv_scan(spark, path)
+
+
+def profile_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles written as one ordered CSV file, read back in file order."""
+    return csv_io.profile_csv_sink(profiles(spark, data_dir), fresh_dir(spark, "profiles-csv"))
+
+
+def profile_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles CSV loaded with its explicit schema."""
+    path = fresh_dir(spark, "profiles-csv")
+    csv_io.profile_csv_sink(profiles(spark, data_dir), path)
+    return csv_io.profile_csv_scan(spark, path)
+
+
+def build_profiles_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full profile build writing every export; returns the profiles."""
+    return profile_build.run_profile_build(
+        _records(spark, data_dir), _catalog(spark, data_dir), fresh_dir(spark, "profile-build")
+    )
+
+
+def build_profiles_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile build from the raw delivery folder."""
+    return profile_build.run_profile_build_from_workbooks(
+        _files(spark, data_dir), _catalog(spark, data_dir), fresh_dir(spark, "workbook-build")
+    )
+
+
+def build_profiles_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-group shares assigning unmatched names by fuzzy matching, no filling."""
+    out = fresh_dir(spark, "classify-build")
+    result = prof.profiles_by_matching(_records(spark, data_dir), _catalog(spark, data_dir), _aliases(spark, data_dir))
+    result["rejects"].write.mode("overwrite").parquet(f"{out}/rejects")
+    result["profiles"].write.mode("overwrite").parquet(f"{out}/profiles")
+    return spark.read.parquet(f"{out}/profiles")

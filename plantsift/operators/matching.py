@@ -160,7 +160,11 @@ def best_match(name_norm: Column, runs: Column, cand_array: Column) -> Column:
 
 def _settle(names: DataFrame, best: Column) -> DataFrame:
     """Turn a best-candidate struct into group_name, member, score columns."""
-    with_best = names.withColumn("_best", best)
+    # Scoring is the expensive step and must run once per distinct name.  Tying
+    # it to the (always non-negative) partition id makes it nondeterministic, so
+    # the optimizer never pushes a later filter on the match result below the
+    # distinct step, where it would score every raw row.
+    with_best = names.withColumn("_best", F.when(F.spark_partition_id() >= 0, best))
     score = -F.col("_best.neg_score")
     ok = (score >= MATCH_THRESHOLD) & (F.length(norm_name(F.col("equipment_name"))) > 0)
     return with_best.select(

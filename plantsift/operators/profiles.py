@@ -117,3 +117,33 @@ MAJORITY_GATE_SQL = (
 )
 
 PROFILE_LOOKUP_SQL = f"SELECT * FROM ({BUILD_PROFILES_SQL}) WHERE group_name = 'Fluid Transfer'"
+
+
+def profiles_by_matching(records: DataFrame, catalog: DataFrame, aliases: DataFrame) -> dict[str, DataFrame]:
+    """Shares per group where names equal to no member take the group that fuzzy
+    name matching gives them (instead of the row above); no filling.
+
+    Returns {"profiles": group_name, shares, records; "rejects": rows left out for
+    an invalid answer}.
+    """
+    from plantsift.operators.matching import classify_distinct
+
+    joined = join_members(records, catalog)
+    names = (
+        records.select("equipment_name").where(F.col("equipment_name").isNotNull()).distinct()
+        .join(bounded_broadcast(member_lookup(catalog).select(F.col("member").alias("equipment_name"))),
+              "equipment_name", "left_anti")
+    )
+    matched = classify_distinct(names, catalog, aliases).where(F.col("group_name").isNotNull()).select(
+        F.col("equipment_name").alias("_name"), F.col("group_name").alias("_fuzzy")
+    )
+    fuzzy = bounded_broadcast(matched)
+    assigned = joined.join(
+        fuzzy, F.col("group_name").isNull() & (F.col("equipment_name") == F.col("_name")), "left"
+    ).withColumn("group_name", F.coalesce(F.col("group_name"), F.col("_fuzzy")))
+    kept = assigned.where(F.col("group_name").isNotNull()).drop("_name", "_fuzzy", "member")
+    coded = with_codes(kept)
+    return {
+        "profiles": _shares(coded.where("valid"), "group_name"),
+        "rejects": coded.where(~F.col("valid")).drop("valid"),
+    }
