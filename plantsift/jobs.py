@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantsift.operators import catalog as cat
+from plantsift.operators import clustering as clus
 from plantsift.operators import matching as match
 from plantsift.operators import profiles as prof
 from plantsift.operators import records as rec
@@ -409,3 +410,22 @@ def build_profiles_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     result["rejects"].write.mode("overwrite").parquet(f"{out}/rejects")
     result["profiles"].write.mode("overwrite").parquet(f"{out}/profiles")
     return spark.read.parquet(f"{out}/profiles")
+
+
+# -- clustering ------------------------------------------------------------------
+
+
+def similar_name_pairs(spark: SparkSession, data_dir: str, threshold: int = 71) -> DataFrame:
+    """Pairs of distinct normalised names similar enough to be spelling variants."""
+    return clus.similar_pairs(clus.name_keys(_records(spark, data_dir)), threshold)
+
+
+def cluster_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of spelling variants and aliases among recorded names."""
+    return clus.cluster_names(_records(spark, data_dir), _aliases(spark, data_dir))
+
+
+def label_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A catalogue built from the records alone: one named group per cluster."""
+    records, aliases = _records(spark, data_dir), _aliases(spark, data_dir)
+    return clus.label_groups(records, aliases, clus.cluster_names(records, aliases))
