@@ -210,3 +210,29 @@ def segmented_scan(
             exc = loc if car is None else F.greatest(loc, car)
             outs.append((F.greatest(exc, F.col(s.src)) if s.inclusive else exc).alias(s.out))
     return carried.select(*df.columns, *outs)
+
+
+def global_rank(df: DataFrame, order: list[str], ranges: int | None = None) -> DataFrame:
+    """Add ``rank`` (0, 1, 2, ...) in the total order ``order`` (ascending, unique
+    keys) without moving the whole table into one task.
+
+    Rows are range partitioned; each range numbers its rows locally, and the
+    ranges' row counts (at most ``ranges`` rows) are summed in order to give every
+    range its offset.
+    """
+    spark = df.sparkSession
+    if ranges is None:
+        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(ranges, *[F.col(c).asc_nulls_first() for c in order]).withColumn(
+        "_range", F.spark_partition_id()
+    )
+    w = Window.partitionBy("_range").orderBy(*order)
+    local = ranged.withColumn("_rn", F.row_number().over(w) - 1)
+    sizes = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_range",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(_UNB, -1)), F.lit(0)).alias("_off"),
+    )
+    return local.join(F.broadcast(offsets), "_range").select(
+        *df.columns, (F.col("_off") + F.col("_rn")).alias("rank")
+    )

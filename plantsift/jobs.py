@@ -14,6 +14,7 @@ from plantsift.operators import catalog as cat
 from plantsift.operators import clustering as clus
 from plantsift.operators import matching as match
 from plantsift.operators import profiles as prof
+from plantsift.operators import prompts as prm
 from plantsift.operators import records as rec
 from plantsift.operators import replies as rep
 from plantsift.operators import sessions as sess
@@ -429,3 +430,16 @@ def label_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalogue built from the records alone: one named group per cluster."""
     records, aliases = _records(spark, data_dir), _aliases(spark, data_dir)
     return clus.label_groups(records, aliases, clus.cluster_names(records, aliases))
+
+
+# -- prompts -------------------------------------------------------------------
+
+
+def name_list(spark: SparkSession, data_dir: str, size: int = 500) -> DataFrame:
+    """Distinct recorded names cut into numbered blocks for grouping prompts."""
+    return prm.name_list(_records(spark, data_dir), size)
+
+
+def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grouping prompts per name block and matching prompts per requested name."""
+    return prm.build_prompts(_records(spark, data_dir), _catalog(spark, data_dir), _requests(spark, data_dir))

@@ -46,13 +46,13 @@ def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def parse_match_replies(replies: DataFrame) -> DataFrame:
-    """reply_id, request_id, attempt, group_name, new_equipment, score, error.
+def match_reply_columns(reply: Column) -> list[Column]:
+    """group_name, new_equipment, score and error columns for a matching reply.
 
     Valid: string equipment_group_name and new_equipment, and classification_score
     absent (0), an integer, or a string of decimal digits, within 0..100.
     """
-    v = F.try_parse_json(unwrap(F.col("reply")))
+    v = F.try_parse_json(unwrap(reply))
     name = _field(v, "equipment_group_name")
     echo = _field(v, "new_equipment")
     score_v = _field(v, "classification_score")
@@ -70,14 +70,18 @@ def parse_match_replies(replies: DataFrame) -> DataFrame:
         & score.isNotNull() & (score >= 0) & (score <= 100)
     )
     valid = F.coalesce(valid, F.lit(False))
-    error = F.when(F.col("reply").isNull(), F.lit(NO_REPLY)).when(~valid, F.lit(INVALID_REPLY))
-    return replies.select(
-        "reply_id", "request_id", "attempt",
+    error = F.when(reply.isNull(), F.lit(NO_REPLY)).when(~valid, F.lit(INVALID_REPLY))
+    return [
         F.when(valid, F.try_variant_get(name, "$", "string")).alias("group_name"),
         F.when(valid, F.try_variant_get(echo, "$", "string")).alias("new_equipment"),
         F.when(valid, score.cast("int")).alias("score"),
         error.alias("error"),
-    )
+    ]
+
+
+def parse_match_replies(replies: DataFrame) -> DataFrame:
+    """reply_id, request_id, attempt, group_name, new_equipment, score, error."""
+    return replies.select("reply_id", "request_id", "attempt", *match_reply_columns(F.col("reply")))
 
 
 def parse_group_replies(replies: DataFrame) -> DataFrame:
