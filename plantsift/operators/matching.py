@@ -167,8 +167,9 @@ def _settle(names: DataFrame, best: Column) -> DataFrame:
     with_best = names.withColumn("_best", F.when(F.spark_partition_id() >= 0, best))
     score = -F.col("_best.neg_score")
     ok = (score >= MATCH_THRESHOLD) & (F.length(norm_name(F.col("equipment_name"))) > 0)
+    keep = [c for c in names.columns if c not in ("_n", "_runs", "group_name", "member", "score")]
     return with_best.select(
-        "equipment_name",
+        *keep,
         F.when(ok, F.col("_best.group_name")).alias("group_name"),
         F.when(ok, F.col("_best.cand")).alias("member"),
         F.coalesce(score, F.lit(0)).cast("int").alias("score"),
