@@ -270,18 +270,13 @@ def request_intake(requests: DataFrame) -> DataFrame:
     )
 
 
-def score_requests(
-    requests: DataFrame, catalog: DataFrame, aliases: DataFrame, profiles: DataFrame
-) -> DataFrame:
-    """Per request: matched group, member, score, the group's shares, and error
+def request_errors(matched: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Attach the group's shares to matched requests and set error
     'unknown_equipment' (null name or no group) or 'no_profile'."""
-    matches = classify_names(requests, catalog, aliases)
-    prof = bounded_broadcast(profiles.select("group_name", *[F.col(c) for c in CRITERIA]).withColumn("_has", F.lit(True)))
-    joined = (
-        requests.select("request_id", "equipment_name")
-        .join(bounded_broadcast(matches), "equipment_name", "left")
-        .join(prof, "group_name", "left")
+    prof = bounded_broadcast(
+        profiles.select(F.col("group_name").alias("_g"), *[F.col(c) for c in CRITERIA]).withColumn("_has", F.lit(True))
     )
+    joined = matched.join(prof, matched["group_name"] == prof["_g"], "left")
     error = (
         F.when(F.col("group_name").isNull(), F.lit(UNKNOWN_EQUIPMENT))
         .when(F.col("_has").isNull(), F.lit(NO_PROFILE))
@@ -291,12 +286,23 @@ def score_requests(
         "equipment_name",
         "group_name",
         "member",
-        "score",
+        F.when(F.col("equipment_name").isNotNull(), F.col("score")).alias("score"),
         *[F.when(error.isNull(), F.col(c)).alias(c) for c in CRITERIA],
         error.alias("error"),
     )
 
 
+def score_requests(
+    requests: DataFrame, catalog: DataFrame, aliases: DataFrame, profiles: DataFrame
+) -> DataFrame:
+    """Per request: matched group, member, score, the group's shares, and error
+    'unknown_equipment' (null name or no group) or 'no_profile'.  Equal names get
+    equal matches: each distinct name is scored once."""
+    matches = classify_names(requests, catalog, aliases)
+    joined = requests.select("request_id", "equipment_name").join(bounded_broadcast(matches), "equipment_name", "left")
+    return request_errors(joined, profiles)
+
+
 def gate_routing(scored: DataFrame, threshold: float = GATE_THRESHOLD) -> DataFrame:
     """Route each scored request: 'questions' (gate true), 'verdict' (gate false)
     or 'error'."""
