@@ -178,18 +178,19 @@ def segmented_scan(
     else:
         aggs = []
         for s in specs:
+            name = f"_src_{s.out}"
             if s.kind == "state":
                 fns = F.transform(
                     F.array_sort(F.collect_list(F.struct(F.col(pos).alias("p"), F.col(s.src).alias("f")))),
                     lambda x: x["f"],
                 )
-                aggs.append(_compose_fns(fns, s.states).alias(s.src))
+                aggs.append(_compose_fns(fns, s.states).alias(name))
             elif s.kind == "sum":
-                aggs.append(F.sum(s.src).alias(s.src))
+                aggs.append(F.sum(s.src).alias(name))
             else:
-                aggs.append(F.max(s.src).alias(s.src))
+                aggs.append(F.max(s.src).alias(name))
         summaries = data.groupBy(*part).agg(*aggs)
-        inner = [ScanSpec(f"_t_{s.out}", s.src, s.kind, False, s.start, s.states) for s in specs]
+        inner = [ScanSpec(f"_t_{s.out}", f"_src_{s.out}", s.kind, False, s.start, s.states) for s in specs]
         scanned = segmented_scan(summaries, keys, c, inner, max_pos // chunk, chunk).select(
             *part, *[f"_t_{s.out}" for s in specs]
         )
