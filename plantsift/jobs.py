@@ -35,8 +35,12 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-group shares after the member join and carry-forward fill."""
-    return prof.build_profiles(_records(spark, data_dir), _catalog(spark, data_dir))
+    """Per-group shares after the member join and carry-forward fill.
+
+    The result has one row per group; it is cached because most jobs use it
+    twice (a size check before broadcasting, then the join itself).
+    """
+    return prof.build_profiles(_records(spark, data_dir), _catalog(spark, data_dir)).cache()
 
 
 # -- catalogue ---------------------------------------------------------------

@@ -298,7 +298,8 @@ def score_requests(
     """Per request: matched group, member, score, the group's shares, and error
     'unknown_equipment' (null name or no group) or 'no_profile'.  Equal names get
     equal matches: each distinct name is scored once."""
-    matches = classify_names(requests, catalog, aliases)
+    # One row per distinct name, used for a size check and the join.
+    matches = classify_names(requests, catalog, aliases).cache()
     joined = requests.select("request_id", "equipment_name").join(bounded_broadcast(matches), "equipment_name", "left")
     return request_errors(joined, profiles)
 

@@ -95,6 +95,8 @@ def replay_history(
     accepted (a name that opened an assessment).
     """
     t = distinct_turns(turns).select("session_id", "seq", "kind", "text")
+    # One row per distinct message text, used for a size check and the join.
+    facts = facts.cache()
     t = t.join(bounded_broadcast(facts), "text", "left")
     is_msg = F.col("kind") == "message"
     idle_target = (
