@@ -353,7 +353,7 @@ def unknown_request_names(requests: DataFrame, catalog: DataFrame, aliases: Data
 
 REQUEST_INTAKE_SQL = """
 SELECT request_id, equipment_name,
-       trim(regexp_replace(lower(equipment_name), '\\s+', ' ', 'g')) AS match_key,
+       trim(regexp_replace(lower(equipment_name), '[\\s\\x{0B}\\x{85}\\pZ]+', ' ', 'g')) AS match_key,
        1 AS stage, false AS verdict, NULL::VARCHAR AS question_id
 FROM assessment_requests
 """
