@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantsift.functions.sizing import shared_dir
+
 _UNB = Window.unboundedPreceding
 
 
@@ -67,6 +69,7 @@ def forward_fill_ordered(
     fill_cols: list[str],
     bucket_rows: int = 4096,
     ranges: int | None = None,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Fill each null of ``fill_cols`` with the nearest earlier non-null value in the
     order (major, minor, *ties), ascending with nulls first, over the whole table.
@@ -92,6 +95,11 @@ def forward_fill_ordered(
         *[F.last(c, ignorenulls=True).over(w_inc).alias(c) for c in fill_cols],
         "_bucket", "_split", "_copies",
     )
+    if checkpoint:
+        # The chunk-local fill feeds the rows and both summary levels; writing it
+        # once to the shared folder avoids recomputing it and cuts the lineage.
+        shared_dir(spark)
+        local = local.checkpoint(eager=True)
     summaries = local.groupBy(*chunk_keys).agg(
         _last_row(fill_cols, [minor, *ties, "_split"]).alias("_s")
     ).select(*chunk_keys, *[F.col(f"_s.{c}").alias(c) for c in fill_cols])
