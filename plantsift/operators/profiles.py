@@ -49,7 +49,8 @@ def enriched_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Records joined to members and forward filled (the original carry-forward
     behaviour: an unmatched record inherits the group of the row above), with the
     criteria coded and a ``valid`` flag."""
-    return with_codes(forward_fill(join_members(records, catalog)))
+    filled = forward_fill(join_members(records, catalog))
+    return with_codes(filled.withColumn("raw_answers", F.struct(*CRITERIA)))
 
 
 def profiles_from_enriched(enriched: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantsift.constants import CRITERIA
 from plantsift.operators.profiles import enriched_records, profiles_from_enriched, unmatched_names
 from plantsift.sources import csv_io
 from plantsift.sources.tables import read_table
@@ -31,7 +30,7 @@ def run_profile_build(records: DataFrame, catalog: DataFrame, out_dir: str) -> D
     enriched = spark.read.parquet(enriched_path)
 
     rejects = enriched.where(~F.col("valid")).select(
-        "source_file", "source_row", "equipment_name", "group_name", *CRITERIA
+        "source_file", "source_row", "equipment_name", "group_name", "raw_answers.*"
     )
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     unmatched_names(records, catalog).write.mode("overwrite").parquet(f"{out}/unmatched_names")
