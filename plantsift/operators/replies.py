@@ -165,3 +165,52 @@ def catalog_from_replies(parsed: DataFrame) -> DataFrame:
         .groupBy("group_name")
         .agg(F.array_sort(F.collect_set("member")).alias("members"), F.countDistinct("block_id").alias("blocks"))
     )
+
+
+PARSE_MATCH_REPLIES_SQL = r"""
+WITH s AS (
+  SELECT reply_id, request_id, attempt, reply,
+         regexp_replace(reply, '^[\s\x{0B}\x{85}\pZ]+|[\s\x{0B}\x{85}\pZ]+$', '', 'g') AS stripped
+  FROM match_replies),
+u AS (
+  SELECT *, CASE WHEN regexp_matches(stripped, '(?s)^```[^\n`]*\n(.*?)\n?```$')
+                 THEN regexp_replace(regexp_extract(stripped, '(?s)^```[^\n`]*\n(.*?)\n?```$', 1),
+                                     '^[\s\x{0B}\x{85}\pZ]+|[\s\x{0B}\x{85}\pZ]+$', '', 'g')
+                 ELSE stripped END AS body
+  FROM s),
+j AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc FROM u),
+t AS (
+  SELECT *, json_type(doc) AS t_doc,
+         json_type(doc, '$.equipment_group_name') AS t_name,
+         json_type(doc, '$.new_equipment') AS t_echo,
+         json_type(doc, '$.classification_score') AS t_score,
+         json_extract_string(doc, '$.classification_score') AS s_text
+  FROM j),
+v AS (
+  SELECT *, CASE WHEN t_score IS NULL THEN 0
+                 WHEN t_score IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(s_text AS HUGEINT)
+                 WHEN t_score = 'VARCHAR' AND regexp_full_match(s_text, '[0-9]+') THEN TRY_CAST(s_text AS HUGEINT)
+            END AS score_v
+  FROM t),
+w AS (
+  SELECT *, coalesce(t_doc = 'OBJECT' AND t_name = 'VARCHAR' AND t_echo = 'VARCHAR'
+                     AND score_v BETWEEN 0 AND 100, false) AS ok
+  FROM v)
+SELECT reply_id, request_id, attempt,
+       CASE WHEN ok THEN json_extract_string(doc, '$.equipment_group_name') END AS group_name,
+       CASE WHEN ok THEN json_extract_string(doc, '$.new_equipment') END AS new_equipment,
+       CASE WHEN ok THEN score_v::INT END AS score,
+       CASE WHEN reply IS NULL THEN 'no_reply' WHEN NOT ok THEN 'invalid_reply' END AS error
+FROM w
+"""
+
+MODEL_MATCHES_SQL = (
+    "WITH p AS (" + PARSE_MATCH_REPLIES_SQL + "), "
+    "best AS (SELECT request_id, arg_max({'g': group_name, 'e': new_equipment, 's': score}, "
+    "{'a': attempt, 'r': reply_id}) AS b FROM p WHERE error IS NULL GROUP BY request_id) "
+    "SELECT q.request_id, b.g AS group_name, b.e AS new_equipment, b.s AS score, "
+    "CASE WHEN b IS NULL THEN 'no_valid_reply' "
+    "WHEN b.g NOT IN (SELECT group_name FROM group_catalog WHERE group_name IS NOT NULL) THEN 'unknown_group' END "
+    "AS error FROM assessment_requests q LEFT JOIN best ON best.request_id = q.request_id"
+)
