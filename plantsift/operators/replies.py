@@ -214,3 +214,47 @@ MODEL_MATCHES_SQL = (
     "WHEN b.g NOT IN (SELECT group_name FROM group_catalog WHERE group_name IS NOT NULL) THEN 'unknown_group' END "
     "AS error FROM assessment_requests q LEFT JOIN best ON best.request_id = q.request_id"
 )
+
+
+PARSE_GROUP_REPLIES_SQL = r"""
+WITH s AS (
+  SELECT reply_id, block_id, attempt, reply,
+         regexp_replace(reply, '^[\s\x{0B}\x{85}\pZ]+|[\s\x{0B}\x{85}\pZ]+$', '', 'g') AS stripped
+  FROM group_replies),
+u AS (
+  SELECT *, CASE WHEN regexp_matches(stripped, '(?s)^```[^\n`]*\n(.*?)\n?```$')
+                 THEN regexp_replace(regexp_extract(stripped, '(?s)^```[^\n`]*\n(.*?)\n?```$', 1), '^[\s\x{0B}\x{85}\pZ]+|[\s\x{0B}\x{85}\pZ]+$', '', 'g')
+                 ELSE stripped END AS body
+  FROM s),
+j AS (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc FROM u),
+g AS (
+  SELECT *, CASE WHEN json_type(doc) = 'OBJECT' AND json_type(doc, '$.equipment_groups') = 'ARRAY'
+                 THEN json_extract(doc, '$.equipment_groups[*]') END AS arr
+  FROM j),
+v AS (
+  SELECT *, coalesce(arr IS NOT NULL AND coalesce(list_bool_and(list_transform(arr, lambda e:
+              json_type(e) = 'OBJECT' AND coalesce(json_type(e, '$.equipment_group_name') = 'VARCHAR', false)
+              AND coalesce(json_type(e, '$.equipments') = 'ARRAY', false)
+              AND coalesce(list_bool_and(list_transform(json_extract(e, '$.equipments[*]'),
+                                                        lambda m: json_type(m) = 'VARCHAR')), true))), true), false) AS ok
+  FROM g),
+entries AS (
+  SELECT reply_id, block_id, attempt, i::INT AS entry,
+         json_extract_string(arr[i + 1], '$.equipment_group_name') AS group_name,
+         list_transform(json_extract(arr[i + 1], '$.equipments[*]'), lambda m: json_extract_string(m, '$')) AS members,
+         NULL::VARCHAR AS error
+  FROM (SELECT *, unnest(range(len(arr))) AS i FROM v WHERE ok AND len(arr) > 0))
+SELECT * FROM entries
+UNION ALL
+SELECT reply_id, block_id, attempt, NULL::INT, NULL::VARCHAR, NULL::VARCHAR[],
+       CASE WHEN ok THEN NULL WHEN reply IS NULL THEN 'no_reply' ELSE 'invalid_reply' END
+FROM v WHERE NOT ok OR len(arr) = 0
+"""
+
+CATALOG_FROM_REPLIES_SQL = (
+    "WITH p AS (" + PARSE_GROUP_REPLIES_SQL + "), v AS (SELECT * FROM p WHERE error IS NULL), "
+    "last AS (SELECT block_id, arg_max(reply_id, {'a': attempt, 'r': reply_id}) AS reply_id FROM v GROUP BY block_id), "
+    "e AS (SELECT v.* FROM v JOIN last USING (block_id, reply_id) WHERE v.entry IS NOT NULL) "
+    "SELECT group_name, list_sort(list_distinct(flatten(list(members)))) AS members, "
+    "count(DISTINCT block_id) AS blocks FROM e GROUP BY group_name"
+)
