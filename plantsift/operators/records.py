@@ -125,3 +125,5 @@ FORWARD_FILL_SQL = (
     + " FROM j WINDOW w AS (ORDER BY source_file ASC NULLS FIRST, source_row ASC NULLS FIRST, "
     "group_name ASC NULLS FIRST, member ASC NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 )
+
+PREVIEW_RECORDS_SQL = "SELECT * FROM site_records ORDER BY source_file, source_row LIMIT 2"

@@ -261,3 +261,30 @@ SELECT a.tree_id, a.question_id, a.answer, a.next_id,
        CASE WHEN a.next_id = 'question_end' THEN 'Questionary is done' ELSE q.text END AS next_text
 FROM allr a LEFT JOIN tree_questions q ON q.tree_id = a.tree_id AND q.question_id = a.next_id
 """
+
+TREE_CHECK_SQL = """
+WITH RECURSIVE
+e AS (SELECT DISTINCT tree_id, question_id, answer, next_id FROM tree_edges),
+q AS (SELECT DISTINCT tree_id, question_id FROM tree_questions),
+has_edges AS (SELECT DISTINCT tree_id, question_id FROM e),
+targets AS (SELECT DISTINCT tree_id, next_id AS question_id FROM e WHERE next_id <> 'END'),
+links AS (SELECT DISTINCT tree_id, question_id AS src, next_id AS dst FROM e WHERE next_id <> 'END'),
+paths(tree_id, src, dst) AS (
+  SELECT tree_id, src, dst FROM links
+  UNION
+  SELECT p.tree_id, p.src, l.dst FROM paths p JOIN links l ON l.tree_id = p.tree_id AND l.src = p.dst),
+nodes AS (SELECT * FROM has_edges UNION SELECT * FROM q),
+reached AS (
+  SELECT tree_id, dst AS question_id FROM paths WHERE src = 'question_1'
+  UNION SELECT DISTINCT tree_id, 'question_1' FROM nodes)
+SELECT tree_id, question_id, 'dangling' AS problem FROM (SELECT * FROM targets EXCEPT SELECT * FROM has_edges)
+UNION
+SELECT tree_id, question_id, 'missing_answer' FROM e GROUP BY tree_id, question_id
+  HAVING count(*) FILTER (WHERE answer = 'yes') = 0 OR count(*) FILTER (WHERE answer = 'no') = 0
+UNION
+SELECT tree_id, question_id, 'missing_text' FROM ((SELECT * FROM has_edges UNION SELECT * FROM targets) EXCEPT SELECT * FROM q)
+UNION
+SELECT tree_id, question_id, 'unreachable' FROM (SELECT * FROM nodes EXCEPT SELECT * FROM reached)
+UNION
+SELECT tree_id, src, 'cycle' FROM paths WHERE src = dst
+"""

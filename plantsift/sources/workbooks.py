@@ -275,3 +275,4 @@ def ingest_latest(files: DataFrame) -> DataFrame:
     latest = latest_versions(readable).select("path")
     rows = scanned_rows(decoded)
     return rows.join(latest.withColumnRenamed("path", "source_path"), "source_path", "left_semi")
+
