@@ -115,3 +115,14 @@ def profile_csv_scan(spark: SparkSession, path: str) -> DataFrame:
     return back.select(
         F.col(GROUP_LABEL).alias("group_name"), *[F.col(lbl).alias(c) for c, lbl in zip(CRITERIA, CRITERIA_LABELS)]
     )
+
+
+CATALOG_CSV_SINK_SQL = """
+SELECT group_name,
+       CASE WHEN members IS NULL THEN NULL
+            ELSE '[' || array_to_string(list_transform(members, lambda m: '''' || m || ''''), ', ') || ']' END
+         AS members_text
+FROM group_catalog
+"""
+
+CATALOG_CSV_SCAN_SQL = "SELECT group_name, members FROM group_catalog"
