@@ -148,3 +148,17 @@ def profiles_by_matching(records: DataFrame, catalog: DataFrame, aliases: DataFr
         "profiles": _shares(coded.where("valid"), "group_name"),
         "rejects": coded.where(~F.col("valid")).drop("valid"),
     }
+
+RECORDS_CSV_SINK_SQL = (
+    "WITH j AS (SELECT r.*, m.group_name, m.member FROM site_records r "
+    "LEFT JOIN (SELECT group_name, unnest(members) AS member FROM group_catalog) m "
+    "ON r.equipment_name = m.member), f AS (SELECT source_file, source_row, "
+    + ", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in _FILL_COLS)
+    + " FROM j WINDOW w AS (ORDER BY source_file ASC NULLS FIRST, source_row ASC NULLS FIRST, "
+    "group_name ASC NULLS FIRST, member ASC NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)), "
+    f"c AS (SELECT source_file, source_row, record_id, equipment_name, {_CODED}, site_name, group_name, member FROM f) "
+    "SELECT nullif(source_file, '') AS source_file, source_row, record_id, nullif(equipment_name, '') AS equipment_name, "
+    + ", ".join(CRITERIA)
+    + ", nullif(site_name, '') AS site_name, nullif(group_name, '') AS group_name, nullif(member, '') AS member "
+    f"FROM c WHERE {_VALID}"
+)
