@@ -19,6 +19,10 @@ CRITERIA_LABELS = [
     "Criteria 6", "Criteria 7", "Criteria 8a", "Criteria 8b",
 ]
 
+# Column labels of the exported assessment report, in export order.
+REPORT_GROUP_LABEL = "equipment group name"
+REPORT_NAME_LABEL = "equipment name"
+
 # Workbook header labels and the record columns they map to.
 WORKBOOK_LABELS = {
     "Equipment Group ID": "record_id",

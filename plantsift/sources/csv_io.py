@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantsift.constants import CRITERIA, CRITERIA_LABELS, GROUP_LABEL, MEMBERS_LABEL
+from plantsift.constants import (
+    CRITERIA,
+    CRITERIA_LABELS,
+    GROUP_LABEL,
+    MEMBERS_LABEL,
+    REPORT_GROUP_LABEL,
+    REPORT_NAME_LABEL,
+)
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -51,6 +58,24 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.options(**_CSV_OPTIONS, multiLine="true").schema(schema).csv(path)
 
 
+# -- assessment reports --------------------------------------------------------
+
+
+def display_report(reports: DataFrame) -> DataFrame:
+    """Final reports with the exported display labels: the group, the nine
+    criteria and the equipment name, in that order (11 columns)."""
+    return reports.select(
+        F.col("group_name").alias(REPORT_GROUP_LABEL),
+        *[F.col(c).alias(lbl) for c, lbl in zip(CRITERIA, CRITERIA_LABELS)],
+        F.col("equipment_name").alias(REPORT_NAME_LABEL),
+    )
+
+
+def report_csv_sink(reports: DataFrame, path: str) -> None:
+    """Write final reports as CSV with the display labels, overwriting."""
+    write_csv(display_report(reports), path)
+
+
 # -- enriched records ----------------------------------------------------------
 
 

@@ -71,3 +71,18 @@ def test_catalog_csv_round_trip(spark, tmp_path):
     back = csv_io.catalog_csv_scan(spark, path).collect()
     assert sorted((r["group_name"], r["members"]) for r in back) == sorted(
         (g, m) for g, m in rows), back
+
+
+def test_report_export_has_the_eleven_display_columns(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    # A made-up finished assessment.
+    row = spark.createDataFrame([("Cooling", "Cooler")], "group_name string, equipment_name string")
+    for c in ["criteria_1", "criteria_2", "criteria_3", "criteria_4", "criteria_5", "criteria_6", "criteria_7"]:
+        row = row.withColumn(c, F.lit(0.5))
+    row = row.withColumn("criteria_8a", F.lit(True)).withColumn("criteria_8b", F.lit(False))
+    out = csv_io.display_report(row)
+    assert out.columns == ["equipment group name"] + [f"Criteria {i}" for i in
+                                                      ["1", "2", "3", "4", "5", "6", "7", "8a", "8b"]] + ["equipment name"]
+    csv_io.report_csv_sink(row, str(tmp_path / "reports"))
+    assert spark.read.option("header", "true").csv(str(tmp_path / "reports")).columns == out.columns
