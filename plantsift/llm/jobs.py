@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantsift.functions.sizing import shared_dir
-from plantsift.llm import source_mixing, token_files, warc
+from plantsift.llm import personal_data, quality_rules, source_mixing, token_files, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +20,25 @@ def _new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document, cutoffs certified on ``labels``."""
+    shared_dir(spark)
+    measured = quality_rules.measure(_table(spark, data_dir, "documents")).checkpoint()
+    return quality_rules.apply_rules(measured, quality_rules.certified_cutoffs(measured, _table(spark, data_dir, "labels")))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, places and a digest of the personal data in every document."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    base = ("email", "ip", "card", "phone")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, base),
+        F.sha2(personal_data.spell(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+        personal_data.spell(F.col("spans")).alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of 1.5 times the corpus takes from every document, sources weighing 5, 2 and 1 in turn."""
     shared_dir(spark)
