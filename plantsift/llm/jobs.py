@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantsift.functions.sizing import shared_dir
-from plantsift.llm import personal_data, quality_rules, source_mixing, token_files, warc
+from plantsift.llm import personal_data, quality_rules, source_mixing, token_files, url_templates, warc
+
+SITE_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +47,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's url by the site rules, and by learned path templates where none fits."""
+    shared_dir(spark)
+    return url_templates.judge_urls(_table(spark, data_dir, "pages"), SITE_RULES)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of 1.5 times the corpus takes from every document, sources weighing 5, 2 and 1 in turn."""
     shared_dir(spark)
