@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantsift.functions.sizing import shared_dir
-from plantsift.llm import personal_data, quality_rules, source_mixing, token_files, url_templates, warc
+from plantsift.llm import near_duplicates, personal_data, quality_rules, source_mixing, token_files, url_templates, warc
 
 SITE_RULES = {
     "org/": "allow",
@@ -53,6 +53,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_templates.judge_urls(_table(spark, data_dir, "pages"), SITE_RULES)
 
 
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their five-word shingles; the first of each is kept."""
+    groups = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), least_percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of 1.5 times the corpus takes from every document, sources weighing 5, 2 and 1 in turn."""
     shared_dir(spark)

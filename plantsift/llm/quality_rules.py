@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantsift.llm.expressions import count_chars, let, words
+from plantsift.llm.expressions import CAPITALS, count_chars, let, words
 
 SYMBOLS = "#*$%&|<>"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Values of each measure at severity 1.
 USUAL = {"symbols": 0.05, "capitals": 0.25, "duplicate_lines": 0.3, "repeated_words": 0.3, "word_length": 10.0}
