@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantsift.functions.sizing import shared_dir
-from plantsift.llm import near_duplicates, personal_data, quality_rules, source_mixing, token_files, url_templates, warc
+from plantsift.llm import near_duplicates, personal_data, quality_rules, repeated_passages, source_mixing, token_files, url_templates, warc
 
 SITE_RULES = {
     "org/": "allow",
@@ -59,6 +59,12 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that occur twice in the corpus, as a digest."""
+    kept = repeated_passages.remove_repeats(_table(spark, data_dir, "documents"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of 1.5 times the corpus takes from every document, sources weighing 5, 2 and 1 in turn."""
     shared_dir(spark)
