@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantsift.functions.sizing import shared_dir
-from plantsift.llm import near_duplicates, personal_data, quality_rules, repeated_passages, source_mixing, token_files, url_templates, warc
+from plantsift.llm import benchmark_leaks, near_duplicates, personal_data, quality_rules, repeated_passages, source_mixing, token_files, url_templates, warc
 
 SITE_RULES = {
     "org/": "allow",
@@ -20,24 +20,24 @@ SITE_RULES = {
 }
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _new_folder(spark: SparkSession, name: str) -> str:
+def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document, cutoffs certified on ``labels``."""
     shared_dir(spark)
-    measured = quality_rules.measure(_table(spark, data_dir, "documents")).checkpoint()
-    return quality_rules.apply_rules(measured, quality_rules.certified_cutoffs(measured, _table(spark, data_dir, "labels")))
+    measured = quality_rules.measure(table(spark, data_dir, "documents")).checkpoint()
+    return quality_rules.apply_rules(measured, quality_rules.certified_cutoffs(measured, table(spark, data_dir, "labels")))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, places and a digest of the personal data in every document."""
-    found = personal_data.find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"))
     base = ("email", "ip", "card", "phone")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
@@ -50,27 +50,30 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's url by the site rules, and by learned path templates where none fits."""
     shared_dir(spark)
-    return url_templates.judge_urls(_table(spark, data_dir, "pages"), SITE_RULES)
+    return url_templates.judge_urls(table(spark, data_dir, "pages"), SITE_RULES)
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their five-word shingles; the first of each is kept."""
-    groups = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), least_percent=85)
+    groups = near_duplicates.near_duplicates(table(spark, data_dir, "documents"), least_percent=85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 35 words or more that occur twice in the corpus, as a digest."""
-    kept = repeated_passages.remove_repeats(_table(spark, data_dir, "documents"), window=35)
+    kept = repeated_passages.remove_repeats(table(spark, data_dir, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and how much of it."""
+    return benchmark_leaks.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of 1.5 times the corpus takes from every document, sources weighing 5, 2 and 1 in turn."""
     shared_dir(spark)
-    docs = _table(spark, data_dir, "documents").select(
-        "doc_id", source_mixing.source_key().alias("source_key"), F.coalesce(F.regexp_count("text", F.lit(source_mixing.WORD)), F.lit(0)).cast("long").alias("size"),
-    ).checkpoint()
+    docs = source_mixing.sized(table(spark, data_dir, "documents")).checkpoint()
     sizes = docs.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     weights = source_mixing.cycled_weights(sizes, (5.0, 2.0, 1.0))
     targets = source_mixing.source_targets(sizes.join(weights, "source_key"), 1.5, 2.0)
@@ -83,8 +86,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC archives, read them back, and list each page's record."""
-    path = _new_folder(spark, "warc")
-    pages = _table(spark, data_dir, "pages").select(F.col("page_id").alias("record_id"), "url", F.encode("html", "UTF-8").alias("payload"))
+    path = new_folder(spark, "warc")
+    pages = table(spark, data_dir, "pages").select(F.col("page_id").alias("record_id"), "url", F.encode("html", "UTF-8").alias("payload"))
     warc.write_warc(pages, path, date="2024-01-01T00:00:00Z")
     number = lambda c: F.substring_index(c, ":", -1).cast("long")
     return warc.read_warc(spark, path).select(
@@ -92,11 +95,15 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every document's token ids to files, read them back, and list each document's place and checksum."""
-    path = _new_folder(spark, "tokens")
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    token_files.write_token_files(_table(spark, data_dir, "documents"), path, tokenizer, end_id=2, by_word=True)
+def write_and_list_tokens(spark: SparkSession, docs: DataFrame, tokenizer_dir: str) -> DataFrame:
+    """Write the documents' token ids to files, read them back, and list each document's place and checksum."""
+    path = new_folder(spark, "tokens")
+    token_files.write_token_files(docs, path, os.path.join(tokenizer_dir, "word_bpe_49k.json"), end_id=2, by_word=True)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token files of all documents, with the tokenizer in the folder that TOKENIZER_DIR names."""
+    return write_and_list_tokens(spark, table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])

@@ -14,13 +14,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantsift.functions.components import connected_components
 from plantsift.functions.sizing import shared_dir
-from plantsift.llm.expressions import CAPITALS, SMALL
-from plantsift.llm.words import mix, read_words, slices, window_hashes
+from plantsift.llm.words import folding, mix, read_words, slices, window_hashes
 
 SHINGLE_WORDS = 5
 TREES = 16
@@ -28,15 +27,13 @@ SKETCH = 128
 NODE = 1000
 LEVELS = 4
 
-
-def lower_ascii(text: str | Column) -> Column:
-    return F.translate(text, CAPITALS, SMALL)
+_LOWER = folding()
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Sorted distinct shingle hashes of each text; a text under five words is one shingle, without words none."""
+    """Sorted distinct hashes of each text's shingles in lower case; a text under five words is one shingle, without words none."""
     for start, end in slices(texts):
-        words = read_words(texts.slice(start, end - start))
+        words = read_words(texts.slice(start, end - start), _LOWER)
         runs = window_hashes(words.hashes, SHINGLE_WORDS)
         for first, last in zip(words.first[:-1], words.first[1:], strict=True):
             if last - first >= SHINGLE_WORDS:
@@ -83,8 +80,7 @@ def sign(docs: DataFrame) -> DataFrame:
                 "tokens": pa.array(tokens, pa.list_(pa.int64())), "sketch": pa.array(sketches, pa.binary()),
             })
 
-    lower = docs.select(F.col("doc_id").cast("long"), lower_ascii("text").alias("text"))
-    return lower.mapInArrow(signed, "doc_id long, n_shingles long, same string, tokens array<long>, sketch binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(signed, "doc_id long, n_shingles long, same string, tokens array<long>, sketch binary")
 
 
 def branch(signed: DataFrame) -> DataFrame:
@@ -175,7 +171,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(needed, "doc_id", "left_semi").select(F.col("doc_id").cast("long"), lower_ascii("text").alias("text"))
+    texts = docs.join(needed, "doc_id", "left_semi").select(F.col("doc_id").cast("long"), "text")
     full = texts.mapInArrow(sets, "doc_id long, shingles binary")
     left, right = (full.select(F.col("doc_id").alias(pair), F.col("shingles").alias(name)) for pair, name in (("a", "x"), ("b", "y")))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(similar, "a long, b long")

@@ -16,6 +16,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantsift.functions.sizing import shared_dir
+from plantsift.llm.expressions import words
+
 BLOCK_WORDS = 512
 SHARD_SLOTS = 4096
 CHUNK_DOCUMENTS = 4096
@@ -29,6 +32,11 @@ def source_key(source: str | Column = "source") -> Column:
     return F.when(source.isNull(), "1").otherwise(F.concat(F.lit("0"), source))
 
 
+def sized(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source_key`` and ``size`` in words of every document."""
+    return docs.select("doc_id", source_key().alias("source_key"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+
+
 def source_targets(sizes: DataFrame, share: float, most: float, passes: int = 0) -> DataFrame:
     """Words to take from each source of ``sizes`` (source_key, source_size, weight).
 
@@ -161,3 +169,17 @@ def cycled_weights(sizes: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
     """Weights for the sources of ``sizes`` in ascending order, repeating ``cycle``; one row per source."""
     rank = F.row_number().over(Window.orderBy("source_key")) - 1
     return sizes.select("source_key", F.element_at(F.array(*map(F.lit, cycle)), (rank % len(cycle) + 1).cast("int")).cast("double").alias("weight"))
+
+
+def mix_texts(docs: DataFrame, cycle: tuple[float, ...], share: float, most: float, passes: int = 0) -> DataFrame:
+    """The mix as documents: each piece has its document's columns, its own words as ``text`` and their ``n_chars``.
+
+    Sources weigh ``cycle`` in turn, in ascending order. White space inside a piece becomes single spaces.
+    """
+    shared_dir(docs.sparkSession)
+    sizes = sized(docs).checkpoint()
+    weights = cycled_weights(sizes.groupBy("source_key").agg(F.sum("size").alias("source_size")), cycle)
+    pieces = mix_sources(sizes, weights, share, most, passes).groupBy("doc_id").agg(F.collect_list(F.struct("from_word", "words")).alias("pieces"))
+    cut = docs.join(pieces, "doc_id").withColumn("_words", words(F.col("text")))
+    texts = F.transform("pieces", lambda p: F.array_join(F.slice("_words", (p["from_word"] + 1).cast("int"), p["words"].cast("int")), " "))
+    return cut.withColumn("text", F.explode(texts)).withColumn("n_chars", F.length("text").cast("long")).drop("pieces", "_words")

@@ -74,11 +74,21 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
 
 
-def read_words(texts: pa.Array) -> Words:
-    """Words of every text of a string column."""
+def folding(spaces: str = "") -> np.ndarray:
+    """A byte table for read_words that lowers A to Z and takes the characters ``spaces`` for white space."""
+    table = np.arange(256, dtype=np.uint8)
+    table[65:91] += 32
+    table[list(spaces.encode())] = 32
+    return table
+
+
+def read_words(texts: pa.Array, fold: np.ndarray | None = None) -> Words:
+    """Words of every text of a string column, its bytes first mapped by ``fold``."""
     offsets = _offsets(texts)
     body = texts.buffers()[2]
     data = np.frombuffer(body, np.uint8)[offsets[0] : offsets[-1]] if body else np.zeros(0, np.uint8)
+    if fold is not None:
+        data = fold[data]
     offsets = offsets - offsets[0]
     inside = ~_SPACE[data]
     edge = offsets[(offsets > 0) & (offsets < len(data))]
