@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     far, so the rounds grow with the logarithm of the longest path. Each round is checkpointed.
     """
     shared_dir(edges.sparkSession)
-    links = edges.select("a", "b").union(edges.select("b", "a")).filter("a != b").distinct().checkpoint()
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    links = edges.filter("a != b").select(both.alias("link")).select("link.*").distinct().checkpoint()
     now = links.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("up")).checkpoint()
     while True:
         further = now.alias("n").join(now.select(F.col("node").alias("up"), F.col("up").alias("far")), "up")
