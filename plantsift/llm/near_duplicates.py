@@ -3,16 +3,16 @@
 Every document has minwise tokens: the smallest shingle hashes in equal parts of the hash
 range. Each tree first parts the documents by one token. Nodes that are still large branch on:
 each member follows two more tokens into child nodes, so similar documents stay together in
-some branch while unrelated ones part. Small nodes are compared exhaustively by sketch, and
-the links that would join groups are confirmed on the full sets.
+some branch while unrelated ones part. Small nodes are compared exhaustively on the full
+sets. Independent trees repeat this, so that a link is missed about once in a million.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,9 @@ from plantsift.functions.sizing import shared_dir
 from plantsift.llm.words import folding, mix, read_words, slices, window_hashes
 
 SHINGLE_WORDS = 5
-TREES = 16
-SKETCH = 128
-NODE = 1000
+TREES = 8
+NODE = 2000
+COLUMNS = 2048
 LEVELS = 4
 
 _LOWER = folding()
@@ -56,125 +56,94 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
     return mix(least[at] + np.arange(TREES, dtype=np.uint64)).view(np.int64)
 
 
-def sketch(shingles: np.ndarray) -> bytes:
-    """A byte for each of SKETCH parts of the hash range: zero if empty, else from its smallest shingle."""
-    part, least = least_by_part(shingles, SKETCH)
-    out = np.zeros(SKETCH, np.uint8)
-    out[part] = mix(least) % np.uint64(255) + np.uint64(1)
-    return out.tobytes()
-
-
 def sign(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``same`` (hash of the whole set), ``tokens`` and ``sketch`` of every text."""
+    """``doc_id``, ``n_shingles``, ``same`` (sums over the whole set, equal for equal sets) and ``tokens`` of every text."""
     def signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, same, tokens, sketches = [], [], [], []
+            sizes, same, tokens = [], [], []
             for shingles in shingle_sets(batch["text"]):
                 sizes.append(len(shingles))
-                sums = [int(shingles.sum()), int(mix(shingles + np.uint64(1)).sum()), len(shingles)]
-                same.append("-".join(map(str, sums)) if len(shingles) else None)
+                same.append(f"{shingles.sum()}-{mix(shingles + np.uint64(1)).sum()}-{len(shingles)}" if len(shingles) else None)
                 tokens.append(minwise_tokens(shingles) if len(shingles) else None)
-                sketches.append(sketch(shingles) if len(shingles) else None)
             yield pa.record_batch({
-                "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "same": pa.array(same, pa.string()),
-                "tokens": pa.array(tokens, pa.list_(pa.int64())), "sketch": pa.array(sketches, pa.binary()),
+                "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "same": pa.array(same, pa.string()), "tokens": pa.array(tokens, pa.list_(pa.int64())),
             })
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(signed, "doc_id long, n_shingles long, same string, tokens array<long>, sketch binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(signed, "doc_id long, n_shingles long, same string, tokens array<long>")
 
 
 def branch(signed: DataFrame) -> DataFrame:
-    """Small nodes of all trees as ``node``, ``doc_id``. Nodes that stay large to the end are cut into
-    blocks, and each pair of blocks is a node, so nothing is left out."""
+    """Small nodes of all trees as ``node``, ``doc_id``; of nodes with the same members, one.
+
+    Nodes that stay large to the end are cut into blocks, and each pair of blocks is a node, so
+    nothing is left out.
+    """
     level = signed.select(F.posexplode("tokens").alias("tree", "node"), "doc_id", "tokens")
     leaves = []
     for depth in range(LEVELS + 1):
-        sizes = level.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
-        level = level.join(sizes, "node").checkpoint()
-        leaves.append(level.filter(F.col("n") <= NODE).select("node", "doc_id"))
-        level = level.filter(F.col("n") > NODE)
-        if level.isEmpty():
+        sizes = level.groupBy("node").agg(F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("doc_id"), 24)).alias("members")).filter("n > 1").checkpoint()
+        small = sizes.filter(F.col("n") <= NODE).groupBy("n", "members").agg(F.min("node").alias("node")).select("node")
+        leaves.append(level.select("node", "doc_id").join(small, "node"))
+        large = sizes.filter(F.col("n") > NODE).select("node", "n")
+        if large.isEmpty():
             break
+        level = level.join(large, "node")
         if depth < LEVELS:
             chosen = [F.get("tokens", (F.col("tree") + 2 * depth + k) % TREES) for k in (1, 2)]
             children = F.array(*(F.xxhash64("node", F.lit(k), token) for k, token in enumerate(chosen)))
-            level = level.select("tree", F.explode(children).alias("node"), "doc_id", "tokens")
+            level = level.select("tree", F.explode(children).alias("node"), "doc_id", "tokens").checkpoint()
         else:
             blocks = F.ceil(2 * F.col("n") / NODE)
-            own, other = F.pmod(F.xxhash64("doc_id"), blocks), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-            cut = level.withColumn("own", own).withColumn("other", other)
+            cut = level.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
             leaves.append(cut.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "doc_id"))
-    found = leaves[0]
-    for leaf in leaves[1:]:
-        found = found.union(leaf)
-    return found
-
-
-def likely(sketches: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each row of ``sketches``, the later rows that may reach the similarity ``least``, and their estimates.
-
-    An estimate may fall short by 4.5 standard errors.
-    """
-    for k in range(len(sketches) - 1):
-        own, rest = sketches[k], sketches[k + 1 :]
-        used = ((rest | own) != 0).sum(axis=1)
-        close = ((rest == own) & (own != 0)).sum(axis=1) / used
-        near = np.flatnonzero(close >= least - 4.5 * np.sqrt(least * (1 - least) / used))
-        yield k, near + k + 1, close[near]
-
-
-def candidate_links(nodes: DataFrame, least: float, forest: bool) -> DataFrame:
-    """Pairs ``a`` < ``b`` worth confirming in each node of ``node``, ``doc_id``, ``component``, ``sketch``.
-
-    With ``forest``, only the most similar pairs that join all likely ones; else every likely pair
-    of two components.
-    """
-    def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
-        ids, component = frame.doc_id.to_numpy(), frame.component.to_numpy()
-        sketches = np.frombuffer(b"".join(frame.sketch), np.uint8).reshape(-1, SKETCH)
-        found = [(np.full(len(near), k), near, close) for k, near, close in likely(sketches, least)]
-        a, b, close = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (zip(*found, strict=True) if found else ((), (), ())))
-        apart = component[a] != component[b]
-        a, b, close = a[apart], b[apart], close[apart]
-        if forest:
-            root, kept = list(range(len(ids))), []
-            def top(x: int) -> int:
-                while root[x] != x:
-                    root[x] = x = root[root[x]]
-                return x
-            for k in np.lexsort((b, a, -close)):
-                x, y = top(a[k]), top(b[k])
-                if x != y:
-                    root[max(x, y)] = min(x, y)
-                    kept.append(k)
-            a, b = a[kept], b[kept]
-        return pd.DataFrame({"a": ids[a], "b": ids[b]})
-
-    return nodes.groupBy("node").applyInPandas(compare, "a long, b long").distinct()
-
-
-def confirm(pairs: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
-    """The pairs whose full shingle sets share at least ``least_percent`` percent of their union."""
+    return reduce(DataFrame.union, leaves)
+
+
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every two sets, as products of membership columns."""
+    shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, code, count = np.unique(shingles, return_inverse=True, return_counts=True)
+    order = np.argsort(code, kind="stable")
+    order = order[count[code[order]] > 1]
+    owner, code = owner[order], np.unique(code[order], return_inverse=True)[1]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(code.max(initial=-1)) + 1, COLUMNS):
+        low, high = np.searchsorted(code, [start, start + COLUMNS])
+        members = np.zeros((len(sets), COLUMNS), np.float32)
+        members[owner[low:high], code[low:high] - start] = 1
+        shared += members @ members.T
+    return shared
+
+
+def link_members(sets: list[np.ndarray], least_percent: int) -> np.ndarray:
+    """For each set, the first one that links reach. Links share ``least_percent`` percent of their union."""
+    shared, sizes = shared_shingles(sets), np.array([len(x) for x in sets])
+    linked = 100 * shared.astype(np.int64) >= least_percent * (sizes[:, None] + sizes - shared.astype(np.int64))
+    np.fill_diagonal(linked, True)
+    first = np.arange(len(sets))
+    while True:
+        near = np.where(linked, first, len(sets)).min(axis=1)
+        near = np.minimum(near, near[near])
+        if (near == first).all():
+            return first
+        first = near
+
+
+def find_links(nodes: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that join the linked members of each node, one for each member at most."""
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.array([x.tobytes() for x in shingle_sets(batch["text"])], pa.binary())})
 
-    def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                kept.append(100 * shared >= least_percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(needed, "doc_id", "left_semi").select(F.col("doc_id").cast("long"), "text")
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table["doc_id"].to_numpy()
+        first = link_members([np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]], least_percent)
+        joined = np.flatnonzero(first != np.arange(len(ids)))
+        return pa.table({"a": ids[first[joined]], "b": ids[joined]})
+
+    texts = docs.join(nodes.select("doc_id").distinct(), "doc_id", "left_semi").select(F.col("doc_id").cast("long"), "text")
     full = texts.mapInArrow(sets, "doc_id long, shingles binary")
-    left, right = (full.select(F.col("doc_id").alias(pair), F.col("shingles").alias(name)) for pair, name in (("a", "x"), ("b", "y")))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(similar, "a long, b long")
+    return nodes.join(full, "doc_id").select("node", "doc_id", "shingles").groupBy("node").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, least_percent: int = 85) -> DataFrame:
@@ -188,14 +157,7 @@ def near_duplicates(docs: DataFrame, least_percent: int = 85) -> DataFrame:
     signed = sign(docs.select("doc_id", "text")).checkpoint()
     firsts = signed.filter("same IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("first_id"))
     known = signed.select("doc_id", "n_shingles", "same").join(firsts, "same", "left")
-    distinct = signed.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-
-    nodes = branch(distinct.select("doc_id", "tokens")).join(distinct.select("doc_id", "sketch"), "doc_id").checkpoint()
-    least = least_percent / 100
-    # The most similar pairs join most groups; what they leave apart is compared in full.
-    sure = confirm(candidate_links(nodes.withColumn("component", F.col("doc_id")), least, forest=True).checkpoint(), docs, least_percent).checkpoint()
-    joined = connected_components(sure)
-    apart = nodes.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    more = confirm(candidate_links(apart, least, forest=False).checkpoint(), docs, least_percent)
-    components = connected_components(sure.union(more)).select(F.col("node").alias("first_id"), "component")
+    distinct = signed.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "tokens")
+    nodes = branch(distinct).checkpoint()
+    components = connected_components(find_links(nodes, docs, least_percent)).select(F.col("node").alias("first_id"), "component")
     return known.join(components, "first_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
