@@ -50,9 +50,8 @@ def document_frequency(docs: DataFrame) -> tuple[np.ndarray, int]:
                 seen += np.bincount(own % FEATURES, minlength=FEATURES)
         yield pa.record_batch({"seen": pa.array([np.append(seen, n).tobytes()], pa.binary())})
 
-    add = lambda a, b: (np.frombuffer(a, np.int64) + np.frombuffer(b, np.int64)).tobytes()
-    counted = docs.select("text").mapInArrow(count, "seen binary").rdd.map(lambda row: bytes(row.seen))
-    seen = np.frombuffer(counted.treeReduce(add, depth=3), np.int64) if counted.getNumPartitions() else np.zeros(FEATURES + 1, np.int64)
+    counted = docs.select("text").mapInArrow(count, "seen binary").rdd.map(lambda row: np.frombuffer(row.seen, np.int64))
+    seen = counted.treeAggregate(np.zeros(FEATURES + 1, np.int64), np.add, np.add, depth=3)
     return seen[:-1], int(seen[-1])
 
 
@@ -87,7 +86,7 @@ def latent_space(benchmark: DataFrame, weight: np.ndarray, rank: int = RANK, tur
     """
     rows = benchmark.select("item_id", "text").rdd.mapPartitions(lambda part: [[(f, w) for _, f, w in passages(read_items(part), weight)]])
     used = rows.map(lambda part: np.unique(np.concatenate([np.zeros(0, np.int64), *(f for f, _ in part)])))
-    features = used.treeReduce(np.union1d)
+    features = used.treeAggregate(np.zeros(0, np.int64), np.union1d, np.union1d)
     basis = np.random.default_rng(1).standard_normal((len(features), min(rank, len(features))))
 
     def gram(part: list) -> np.ndarray:
@@ -98,7 +97,7 @@ def latent_space(benchmark: DataFrame, weight: np.ndarray, rank: int = RANK, tur
         return out
 
     for _ in range(turns):
-        basis = np.linalg.qr(rows.map(gram).treeReduce(np.add))[0] if len(features) else basis
+        basis = np.linalg.qr(rows.map(gram).treeAggregate(np.zeros_like(basis), np.add, np.add))[0] if len(features) else basis
     return features, basis.astype(np.float32)
 
 

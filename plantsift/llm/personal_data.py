@@ -31,7 +31,7 @@ KINDS = (
     Kind("card", r"[0-9]++(?:[ -][0-9]++)*+", 0.7, "card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.6, "phone|call|tel|mobile|fax"),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", 0.7, "iban|account|bank|transfer"),
-    Kind("local_phone", r"(?<![0-9+.() -])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", 0.3, "phone|call|tel|mobile|fax"),
+    Kind("local_phone", r"(?<![0-9+.()-])(?<![0-9)] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", 0.3, "phone|call|tel|mobile|fax"),
     Kind("social_security", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, "ssn|social security"),
 )
 LEAST_SCORE = 0.5
