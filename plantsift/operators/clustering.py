@@ -7,8 +7,7 @@ changes at most two bigram occurrences, so such keys share at least
 m - 1 - 2 * tau bigrams, which is positive for every m once the threshold is 67
 or more; keys are therefore joined on shared bigrams, filtered by length, and
 only then scored.  Clusters are the connected
-components of these links plus alias links, found by minimum-label propagation
-with a checkpoint after every round.
+components of these links plus alias links.
 """
 
 from __future__ import annotations
@@ -17,11 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantsift.constants import PAIR_THRESHOLD
-from plantsift.functions.sizing import shared_dir
+from plantsift.functions.components import connected_components
 from plantsift.operators.matching import norm_name
 
-MAX_ROUNDS = 1000
-
 
 def name_keys(records: DataFrame) -> DataFrame:
     """Distinct raw names with their non-empty key: equipment_name, name_key."""
@@ -60,48 +57,22 @@ def similar_pairs(keys: DataFrame, threshold: int = PAIR_THRESHOLD) -> DataFrame
 
 
 def alias_links(keys: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Links between keys that equal normalised aliases of the same group."""
+    """Links from the smallest key to the others among normalised aliases of the same group."""
     al = aliases.where(F.col("alias").isNotNull()).select(
         "group_name", norm_name(F.col("alias")).alias("key")
     ).distinct()
     present = al.join(keys.select(F.col("name_key").alias("key")).distinct(), "key")
-    x = present.select("group_name", F.col("key").alias("name_a"))
-    y = present.select("group_name", F.col("key").alias("name_b"))
-    return x.join(y, "group_name").where(F.col("name_a") < F.col("name_b")).select("name_a", "name_b").distinct()
-
-
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """node, component (the smallest node of its component) by min-label
-    propagation; the label table is checkpointed after every round so long chains
-    never grow the plan."""
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    edges = links.select(F.col("name_a").alias("src"), F.col("name_b").alias("dst")).unionByName(
-        links.select(F.col("name_b").alias("src"), F.col("name_a").alias("dst"))
-    ).distinct().checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
-        offers = labels.join(edges, labels["node"] == edges["src"]).select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        nxt = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        ).checkpoint()
-        if nxt.where("changed").limit(1).count() == 0:
-            return nxt.select("node", F.col("label").alias("component"))
-        labels = nxt.select("node", "label")
-    raise RuntimeError("label propagation did not converge")
+    firsts = present.groupBy("group_name").agg(F.min("key").alias("name_a"))
+    return present.join(firsts, "group_name").where("name_a < key").select("name_a", F.col("key").alias("name_b")).distinct()
 
 
 def cluster_names(records: DataFrame, aliases: DataFrame, threshold: int = PAIR_THRESHOLD) -> DataFrame:
     """equipment_name, name_key and cluster (smallest key of its component)."""
     keys = name_keys(records).cache()
     links = similar_pairs(keys, threshold).select("name_a", "name_b").unionByName(alias_links(keys, aliases))
-    comps = connected_components(keys.select(F.col("name_key").alias("node")), links)
-    return keys.join(comps, keys["name_key"] == comps["node"]).select(
-        "equipment_name", "name_key", F.col("component").alias("cluster")
+    comps = connected_components(links.select(F.col("name_a").alias("a"), F.col("name_b").alias("b")))
+    return keys.join(comps, keys["name_key"] == comps["node"], "left").select(
+        "equipment_name", "name_key", F.coalesce("component", "name_key").alias("cluster")
     )
 
 

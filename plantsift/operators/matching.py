@@ -33,7 +33,7 @@ from plantsift.constants import (
 from plantsift.functions.sizing import bounded_broadcast, collect_bounded
 from plantsift.operators.catalog import member_lookup
 
-# Catalogues with more candidates than this are matched by classify_names_blocked.
+# Candidates that one array may hold; larger catalogues are compared block by block.
 MAX_INLINE_CANDIDATES = 20_000
 
 
@@ -167,7 +167,7 @@ def _settle(names: DataFrame, best: Column) -> DataFrame:
     with_best = names.withColumn("_best", F.when(F.spark_partition_id() >= 0, best))
     score = -F.col("_best.neg_score")
     ok = (score >= MATCH_THRESHOLD) & (F.length(norm_name(F.col("equipment_name"))) > 0)
-    keep = [c for c in names.columns if c not in ("_n", "_runs", "group_name", "member", "score")]
+    keep = [c for c in names.columns if c not in ("_n", "_runs", "_top", "group_name", "member", "score")]
     return with_best.select(
         *keep,
         F.when(ok, F.col("_best.group_name")).alias("group_name"),
@@ -176,9 +176,30 @@ def _settle(names: DataFrame, best: Column) -> DataFrame:
     )
 
 
+def _best_by_block(names: DataFrame, cands: DataFrame) -> tuple[DataFrame, Column]:
+    """Names with their best candidate out of a catalogue of any size.
+
+    Every name meets every block of at most about MAX_INLINE_CANDIDATES candidates, and the
+    best of its blocks wins; the rank key makes that the same match as over one array.
+    """
+    blocks = -(-2 * cands.count() // MAX_INLINE_CANDIDATES)
+    fields = ("group_name", "cand", "cand_norm", "cand_len")
+    arrays = cands.groupBy(F.pmod(F.xxhash64("cand", "group_name"), F.lit(blocks)).alias("_block")).agg(
+        F.collect_list(F.struct(*fields)).alias("_cands")
+    )
+    lo, hi = _run_bounds(*cands.agg(F.min("cand_len"), F.max("cand_len")).first())
+    prepared = names.withColumn("_n", norm_name(F.col("equipment_name"))).withColumn("_runs", word_runs(F.col("_n"), lo, hi))
+    met = prepared.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"))).join(arrays, "_block")
+    best = met.groupBy("equipment_name").agg(F.min(best_match(F.col("_n"), F.col("_runs"), F.col("_cands"))).alias("_top"))
+    return names.join(best, "equipment_name"), F.col("_top")
+
+
 def classify_distinct(names: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
     """Match each row of ``names`` (column equipment_name, distinct, non-null)."""
-    arr, lo, hi = _candidate_array(candidates(catalog, aliases))
+    cands = candidates(catalog, aliases)
+    if cands.count() > MAX_INLINE_CANDIDATES:
+        return _settle(*_best_by_block(names, cands))
+    arr, lo, hi = _candidate_array(cands)
     lo, hi = _run_bounds(lo, hi)
     spark = names.sparkSession
     # Scoring is CPU-bound per name: spread names over every core, whatever size

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantsift.constants import CRITERIA, GATE_THRESHOLD
 from plantsift.functions.sizing import bounded_broadcast
 from plantsift.operators.catalog import member_lookup
-from plantsift.operators.records import forward_fill, join_members, with_codes
+from plantsift.operators.records import RECORD_KEYS, forward_fill, join_members, with_codes
 
 
 def _shares(coded: DataFrame, key: str, with_count: bool = True) -> DataFrame:
@@ -60,8 +60,12 @@ def profiles_from_enriched(enriched: DataFrame) -> DataFrame:
 
 
 def build_profiles(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per-group shares after the member join and the forward fill."""
-    return profiles_from_enriched(enriched_records(records, catalog))
+    """Per-group shares after the member join and the forward fill.
+
+    Columns fill independently of each other, so only those that the shares read are filled.
+    """
+    needed = join_members(records.select(*RECORD_KEYS, "equipment_name", *CRITERIA), catalog).drop("equipment_name")
+    return profiles_from_enriched(with_codes(forward_fill(needed)))
 
 
 def majority_gate(profiles: DataFrame, threshold: float = GATE_THRESHOLD) -> DataFrame:

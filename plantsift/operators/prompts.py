@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantsift.functions.scan import global_rank
-from plantsift.functions.sizing import collect_bounded
+from plantsift.functions.sizing import collect_bounded, shared_dir
 from plantsift.operators import replies as rep
 from plantsift.operators.replies import match_reply_columns
 from plantsift.operators.catalog import catalog_context
@@ -146,7 +146,9 @@ def model_inference(prompts: DataFrame, model: Callable[[str], str], retries: in
 def group_with_model(records: DataFrame, model: Callable[[str], str], size: int = 500) -> DataFrame:
     """A catalogue proposed by the model: group_name, members, blocks."""
     prompts = grouping_prompts(name_list(records, size))
-    answered = prompts.join(model_inference(prompts, model), "prompt")
+    # Written once: what follows reads the replies more than once, and each call may cost money.
+    shared_dir(records.sparkSession)
+    answered = prompts.join(model_inference(prompts, model).checkpoint(), "prompt")
     as_replies = answered.select(
         F.monotonically_increasing_id().alias("reply_id"),
         F.col("input_key").cast("long").alias("block_id"),
@@ -160,8 +162,9 @@ def classify_with_model(requests: DataFrame, catalog: DataFrame, model: Callable
     """Per request: the model's group, echoed name and score; error is the reply
     validation error, 'model_error' when every call failed, or 'unknown_group'
     for a group outside the catalogue."""
+    shared_dir(requests.sparkSession)
     prompts = matching_prompts(requests, catalog)
-    answered = prompts.join(model_inference(prompts, model), "prompt")
+    answered = prompts.join(model_inference(prompts, model).checkpoint(), "prompt")
     per_name = answered.select(
         F.col("input_key").alias("equipment_name"),
         F.col("error").alias("call_error"),

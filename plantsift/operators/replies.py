@@ -30,6 +30,18 @@ def unwrap(reply: Column) -> Column:
     return F.when(fenced, F.regexp_replace(inner, r"(?U)^\s+|\s+$", "")).otherwise(stripped)
 
 
+def _parse(reply: Column) -> Column:
+    """The reply as a variant, or null unless it is one whole JSON value.
+
+    The parser ends at the first complete value and ignores what follows. Inside a list
+    that closes with a marker, anything after the value breaks the list or moves the marker.
+    """
+    marker = "end of the reply"
+    listed = F.try_parse_json(F.concat(F.lit("["), unwrap(reply), F.lit(f',"{marker}"]')))
+    closed = F.coalesce(F.try_variant_get(listed, "$[1]", "string") == marker, F.lit(False))
+    return F.when(closed, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def _type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -52,13 +64,13 @@ def match_reply_columns(reply: Column) -> list[Column]:
     Valid: string equipment_group_name and new_equipment, and classification_score
     absent (0), an integer, or a string of decimal digits, within 0..100.
     """
-    v = F.try_parse_json(unwrap(reply))
+    v = _parse(reply)
     name = _field(v, "equipment_group_name")
     echo = _field(v, "new_equipment")
     score_v = _field(v, "classification_score")
     score_t = _type(score_v)
     score_text = F.try_variant_get(score_v, "$", "string")
-    digits = F.when((score_t == "STRING") & score_text.rlike("^[0-9]+$"), score_text)
+    digits = F.when((score_t == "STRING") & score_text.rlike(r"\A[0-9]+\z"), score_text)
     score = F.coalesce(
         F.when(score_v.isNull(), F.lit(0).cast("decimal(38,0)")),
         F.when(score_t.isin("TINYINT", "SMALLINT", "INT", "BIGINT"),
@@ -91,7 +103,7 @@ def parse_group_replies(replies: DataFrame) -> DataFrame:
     Valid: an object whose equipment_groups is a list of objects, each with a
     string equipment_group_name and a list of strings equipments.
     """
-    v = F.try_parse_json(unwrap(F.col("reply")))
+    v = _parse(F.col("reply"))
     groups = F.try_variant_get(v, "$.equipment_groups", "array<variant>")
 
     def entry_ok(e: Column) -> Column:

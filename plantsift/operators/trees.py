@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantsift.constants import END_NODE, FIRST_QUESTION, QUESTION_END, QUESTIONS_DONE_TEXT
-from plantsift.functions.sizing import collect_bounded
+from plantsift.functions.sizing import collect_bounded, shared_dir
 
 # Trees are configuration; a tree with more edges than this is refused.
 MAX_TREE_EDGES = 10_000
@@ -41,28 +41,21 @@ def next_question(edges: DataFrame, questions: DataFrame) -> DataFrame:
     )
 
 
-def _closure(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _closure(links: DataFrame) -> DataFrame:
     """All (tree_id, src, dst) connected by a path of one or more links.
 
-    Semi-naive iteration: each round extends only the pairs found in the round
-    before, and stops when a round adds nothing.
+    Each round joins the paths found so far end to end, which doubles their reach, and
+    checkpoints them; the rounds end when no path is new.
     """
-    links = links.select("tree_id", "src", "dst").distinct().cache()
-    total = links
-    frontier = links
-    for _ in range(max_rounds):
-        step = (
-            frontier.alias("p")
-            .join(links.alias("e"), (F.col("p.tree_id") == F.col("e.tree_id")) & (F.col("p.dst") == F.col("e.src")))
-            .select(F.col("p.tree_id"), F.col("p.src"), F.col("e.dst"))
-            .distinct()
-        )
-        fresh = step.join(total, ["tree_id", "src", "dst"], "left_anti").cache()
-        if fresh.limit(1).count() == 0:
-            break
-        total = total.unionByName(fresh).cache()
-        frontier = fresh
-    return total
+    shared_dir(links.sparkSession)
+    paths = links.select("tree_id", "src", "dst").distinct().checkpoint()
+    known, found = 0, paths.count()
+    while found > known:
+        onward = paths.select("tree_id", F.col("src").alias("dst"), F.col("dst").alias("_end"))
+        longer = paths.join(onward, ["tree_id", "dst"]).select("tree_id", "src", F.col("_end").alias("dst"))
+        paths = paths.union(longer).distinct().checkpoint()
+        known, found = found, paths.count()
+    return paths
 
 
 def tree_check(edges: DataFrame, questions: DataFrame) -> DataFrame:
