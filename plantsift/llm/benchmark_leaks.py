@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantsift.llm.words import folding, read_words, slices
+from plantsift.llm.words import distinct, folding, read_words, slices
 
 FEATURES = 1 << 16
 RANK = 256
 SEGMENT, SEGMENTS = 16, 4
 PASSAGE = 48
 LEAST_WORDS = 8
+# Words in more than this share of the documents, and in over 20, carry no weight.
+COMMON = 0.05
 BLOCK_ITEMS = 2000
 
 _FOLD = folding(r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~""")
@@ -46,7 +48,7 @@ def document_frequency(docs: DataFrame) -> tuple[np.ndarray, int]:
             for start, end in slices(batch["text"]):
                 words = read_words(batch["text"].slice(start, end - start), _FOLD)
                 text = np.repeat(np.arange(end - start), np.diff(words.first))
-                own = np.unique(text * FEATURES + feature(words.hashes))
+                own = distinct(text * FEATURES + feature(words.hashes))
                 seen += np.bincount(own % FEATURES, minlength=FEATURES)
         yield pa.record_batch({"seen": pa.array([np.append(seen, n).tobytes()], pa.binary())})
 
@@ -117,6 +119,8 @@ def common_subsequence(item: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def is_leak(item: Item, words: np.ndarray, most: float = 0.8, part: float = 0.6) -> float | None:
     """Share of the item in ``words`` in its order, if it is at least ``most``, or ``part`` with the answer whole."""
+    if np.isin(item.words, words).mean() < part:
+        return None
     share = common_subsequence(item.words, words).mean()
     if share >= most:
         return float(share)
@@ -133,7 +137,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.5)
     with all documents in blocks of BLOCK_ITEMS, one pass over the documents each.
     """
     seen, n = document_frequency(docs)
-    weight = np.where(seen > 0.2 * n, 0.0, np.log((n + 1) / np.maximum(seen, 1)))
+    weight = np.where(seen > max(COMMON * n, 20), 0.0, np.log((n + 1) / np.maximum(seen, 1)))
     features, basis = latent_space(benchmark, weight)
     row = np.full(FEATURES, -1)
     row[features] = np.arange(len(features))
@@ -150,7 +154,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.5)
         size = np.linalg.norm(latent, axis=1)
         owner, latent, size = owner[size > 0], latent[size > 0], size[size > 0]
         latent = (latent / size[:, None]).T
-        faint = 0.3 * size.min(initial=np.inf)
+        # A window that holds an item has at least half of its weight.
+        faint = 0.5 * size
 
         def leaks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row, table = shared.value
@@ -172,8 +177,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.5)
                     sums[used] = np.add.reduceat(table[rows[at]], begin)
                     windows = reduce(np.add, (sums[k : k + first[-1]] for k in range(SEGMENTS)))
                     length = np.linalg.norm(windows, axis=1)
-                    strong = np.flatnonzero(length >= faint)
-                    window, passage = np.nonzero(windows[strong] @ latent >= least_cosine * length[strong, None])
+                    strong = np.flatnonzero(length >= faint.min(initial=np.inf))
+                    along = windows[strong] @ latent
+                    window, passage = np.nonzero((along >= least_cosine * length[strong, None]) & (along >= faint))
                     text = np.searchsorted(first, strong[window], "right") - 1
                     done = set()
                     for t, w, k in zip(text.tolist(), (strong[window] - first[text]).tolist(), owner[passage].tolist(), strict=True):

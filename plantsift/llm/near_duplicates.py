@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from plantsift.functions.components import connected_components
 from plantsift.functions.sizing import shared_dir
-from plantsift.llm.words import folding, mix, read_words, slices, window_hashes
+from plantsift.llm.words import distinct, folding, mix, read_words, slices, window_hashes
 
 SHINGLE_WORDS = 5
 TREES = 8
@@ -37,7 +37,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         runs = window_hashes(words.hashes, SHINGLE_WORDS)
         for first, last in zip(words.first[:-1], words.first[1:], strict=True):
             if last - first >= SHINGLE_WORDS:
-                yield np.unique(runs[first : last - SHINGLE_WORDS + 1])
+                yield distinct(runs[first : last - SHINGLE_WORDS + 1])
             else:
                 yield window_hashes(words.hashes[first:last], last - first) if last > first else np.zeros(0, np.uint64)
 

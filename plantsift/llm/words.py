@@ -51,6 +51,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; sorting is faster here than numpy's hashing."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=values[:1] - np.ones(1, values.dtype)) != 0]
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each ``values[start:end]``, equal for equal contents wherever they stand."""
     power, inverse = _powers_of_base(len(values) + 1)
