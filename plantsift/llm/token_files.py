@@ -96,7 +96,13 @@ def train_dictionary(docs: DataFrame, file: str, end_id: int, by_word: bool = Fa
     of the ``documents`` documents with the smallest id hashes. Too small a sample for training
     serves as it is; without documents the dictionary is empty."""
     sample = docs.select(F.xxhash64("doc_id").alias("h"), F.substring("text", 1, chars).alias("text")).orderBy("h", "text").limit(documents)
-    arrays = [encode_text((row.text or "").encode(), file, end_id, by_word) for row in sample.collect()]
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            arrays = [encode_text((text or "").encode(), file, end_id, by_word) for text in batch["text"].to_pylist()]
+            yield pa.record_batch({"ids": pa.array(arrays, pa.binary())})
+
+    arrays = [bytes(row.ids) for row in sample.mapInArrow(encode, "ids binary").collect()]
     try:
         return zstandard.train_dictionary(size, arrays).as_bytes()
     except zstandard.ZstdError:
