@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Lookup tables (catalogue members, aliases, profiles, question trees) are
-# broadcast only when they have at most this many rows.
-BROADCAST_ROWS = 2_000_000
+# broadcast only when their rows take at most this many bytes as text.
+BROADCAST_BYTES = 64 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Return ``df`` marked for broadcast when its rows take at most ``max_bytes`` as JSON text.
 
     Larger inputs are returned unmarked, so the planner uses a shuffled join (with
     adaptive skew handling) instead of shipping an unbounded table to every task.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
