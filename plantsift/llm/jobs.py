@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantsift.functions.sizing import shared_dir
+from plantsift.functions.sizing import bounded_broadcast, shared_dir
 from plantsift.llm import benchmark_leaks, near_duplicates, personal_data, quality_rules, repeated_passages, source_mixing, token_files, url_templates, warc
 
 SITE_RULES = {
@@ -79,7 +79,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = source_mixing.source_targets(sizes.join(weights, "source_key"), 1.5, 2.0)
     taken = source_mixing.mix_sources(docs, weights, 1.5, 2.0).groupBy("doc_id").agg(F.sum("words").alias("taken"))
     return (
-        docs.join(targets, "source_key").join(taken, "doc_id", "left")
+        docs.join(bounded_broadcast(targets), "source_key").join(taken, "doc_id", "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
     )
 

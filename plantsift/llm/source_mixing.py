@@ -132,10 +132,8 @@ def pack_blocks(docs: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     Documents are dealt over chunks by the hash of their id, so that no source's running sum
     stands in one task.
     """
-    chunks = F.greatest(F.ceil(F.col("documents") / CHUNK_DOCUMENTS), F.lit(1))
-    counts = docs.groupBy("source_key").agg(F.count("*").alias("documents")).withColumn("chunks", chunks).drop("documents")
-    # One short row per source.
-    dealt = docs.filter("size > 0").join(counts, "source_key").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "chunks"))
+    chunks = docs.count() // CHUNK_DOCUMENTS + 1
+    dealt = docs.filter("size > 0").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
     sums = dealt.groupBy("source_key", "chunk").agg(F.sum("size").alias("words"))
     past = Window.partitionBy("source_key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     bases = sums.select("source_key", "chunk", F.coalesce(F.sum("words").over(past), F.lit(0)).alias("base"))
