@@ -10,17 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantsift.llm.expressions import let
+
 QUOTE = r"\A(?:[ \t]*+>)*+"
 
 
-def _level(line: Column) -> Column:
-    return F.length(F.regexp_replace(F.regexp_extract(line, QUOTE, 0), "[^>]", ""))
+def _read_line(line: Column) -> Column:
+    """Quote level of a line and its text without the marks."""
+    level = F.length(F.regexp_replace(F.regexp_extract(line, QUOTE, 0), "[^>]", ""))
+    return let(level, lambda k: F.struct(k.alias("level"), F.when(k == 0, line).otherwise(F.regexp_replace(line, QUOTE + "[ ]?", "")).alias("text")))
 
 
 def _passage(lines: Column, level: int) -> Column:
-    """Text of the lines at one quote level, without the marks."""
-    own = F.filter(lines, lambda line: _level(line) == level)
-    return F.array_join(F.transform(own, lambda line: F.regexp_replace(line, QUOTE + ("[ ]?" if level else ""), "")), "\n")
+    """Text of the lines at one quote level."""
+    return F.array_join(F.transform(F.filter(lines, lambda line: line["level"] == level), lambda line: line["text"]), "\n")
 
 
 def _key(*passages: str) -> Column:
@@ -34,7 +37,7 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
 
     Null texts are empty. A message without text of its own, or without a quote, has a null key there.
     """
-    lines = F.split(F.coalesce("text", F.lit("")), r"\r?\n")
+    lines = F.transform(F.split(F.coalesce("text", F.lit("")), r"\r?\n"), _read_line)
     cut = messages.withColumn("_lines", lines).select(
         *(c for c in messages.columns if c != "text"), *(_passage(F.col("_lines"), k).alias(name) for k, name in enumerate(("text", "_one", "_two"))),
     )
@@ -60,17 +63,17 @@ def build_conversations(messages: DataFrame) -> DataFrame:
 
     ``messages`` has a unique ``message_id`` that grows with time, ``text``, and any other columns, which stay.
     A conversation is named by its first message; in the order of depth and id every message
-    follows the one it answers. Pointers to ancestors double their reach each round.
+    follows the one it answers. Pointers to ancestors double their reach each round, and only
+    messages that haven't reached their first one take part.
     """
-    linked = link_replies(parse_quotes(messages)).checkpoint()
+    linked = link_replies(parse_quotes(messages).checkpoint()).checkpoint()
+    first = F.col("parent_id").isNull()
     chain = linked.filter("message_id = copy_of").select(
-        F.col("message_id").alias("node"), F.coalesce("parent_id", "message_id").alias("up"), F.col("parent_id").isNotNull().cast("long").alias("depth"),
+        F.col("message_id").alias("node"), F.coalesce("parent_id", "message_id").alias("up"), (~first).cast("long").alias("depth"), first.alias("done"),
     ).checkpoint()
-    while True:
-        above = chain.select(F.col("node").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more"))
-        chain = chain.join(above, "up").select("node", F.col("further").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("up") != F.col("further")).alias("moved")).checkpoint()
-        if chain.filter("moved").isEmpty():
-            break
-        chain = chain.drop("moved")
+    while not chain.filter("NOT done").isEmpty():
+        above = chain.select(F.col("node").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more"), F.col("done").alias("reached"))
+        moved = chain.filter("NOT done").join(above, "up").select("node", F.col("further").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("reached").alias("done"))
+        chain = chain.filter("done").union(moved).checkpoint()
     roots = chain.select(F.col("node").alias("copy_of"), F.col("up").alias("conversation_id"), "depth")
     return linked.join(roots, "copy_of")
