@@ -57,12 +57,10 @@ _BATCH_ROWS = 5000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """List a delivery folder recursively as (path, modification_time, length,
-    content), with paths relative to ``folder``."""
+def relative_listing(files: DataFrame, folder: str) -> DataFrame:
+    """Binary files as (path, modification_time, length, content), with paths relative to ``folder``."""
     root = folder.rstrip("/") + "/"
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return listing.select(
+    return files.select(
         F.regexp_replace(F.col("path"), "^.*?" + re.escape(root.split("://")[-1]), "").alias("path"),
         F.col("modificationTime").alias("modification_time"),
         "length",
@@ -70,6 +68,11 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """List a delivery folder recursively, with paths relative to ``folder``."""
+    return relative_listing(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder), folder)
+
+
 def workbook_discovery(files: DataFrame) -> DataFrame:
     """Workbooks the loader reads: paths 'raw/<folder>/<name>' (nothing deeper),
     names ending exactly in '.xlsx', no lock files ('~$'), not the merged table."""
@@ -180,12 +183,14 @@ def _decode_rows(path: str, content: bytes) -> Iterator[dict]:
         shared = _shared_strings(zf)
         part = _first_sheet_part(zf)
         header: dict[int, str] = {}
+        row_no = 0
         with zf.open(part) as sheet:
             for _, row in ElementTree.iterparse(sheet, events=("end",)):
                 if row.tag != _M + "row":
                     continue
                 cells = row.findall("m:c", _NS)
-                row_no = int(row.get("r"))
+                # The row number is optional; without one, the row follows the last.
+                row_no = int(row.get("r") or row_no + 1)
                 values: dict[int, str | None] = {}
                 for pos, c in enumerate(cells):
                     ref = c.get("r")

@@ -1,20 +1,16 @@
 """Workbook ingest and live group profiles as a file stream.
 
-New deliveries arrive as listing rows (path, modification_time, length, content)
-in a folder.  Every micro-batch decodes its workbooks on the executors and
-upserts them by file name into the records table: the table is partitioned by
-source_file and written with dynamic partition overwrite, so a re-delivered file
-replaces exactly its own earlier rows, and a replayed batch rewrites the same
-partitions.  Per-file partial sums of the coded criteria are kept the same way,
-so the profiles after each batch are a sum over files in which a replaced version
-no longer counts, without rescanning the records.
+Every micro-batch decodes its workbooks once, on the executors, and adds their rows,
+per-file sums of the coded criteria and versions under its own batch folder, so a
+replayed batch rewrites only itself.  Readers take the rows of each file name's latest
+readable version; a re-delivery therefore replaces all earlier rows and sums, even
+when it has none of its own.  Replaced versions stay in storage.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plantsift.constants import CRITERIA
 from plantsift.operators.records import join_members, with_codes
@@ -22,8 +18,9 @@ from plantsift.sources.tables import SCHEMAS
 from plantsift.sources.workbooks import (
     SCAN_COLUMNS,
     decode_workbooks,
-    ingest_latest,
     quarantine_files,
+    relative_listing,
+    scanned_rows,
     workbook_discovery,
 )
 
@@ -38,22 +35,26 @@ def read_delivery_stream(spark: SparkSession, listing_dir: str) -> DataFrame:
     )
 
 
+def read_folder_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing rows of the files that arrive in a delivery folder, paths relative to it."""
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+    )
+    return relative_listing(files, folder)
+
+
 def _partials(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per file and group: sums of the coded criteria and the row count (exact
     member match, rows with an invalid criterion left out)."""
     coded = with_codes(join_members(records, catalog).where(F.col("group_name").isNotNull())).where("valid")
-    return coded.groupBy("source_file", "group_name").agg(
+    return coded.groupBy("source_path", "group_name").agg(
         *[F.sum(c).alias(c) for c in CRITERIA], F.count(F.lit(1)).alias("records")
     )
 
 
-PARTIALS_SCHEMA = T.StructType(
-    [T.StructField("group_name", T.StringType())]
-    + [T.StructField(c, T.LongType()) for c in CRITERIA]
-    + [T.StructField("records", T.LongType()), T.StructField("source_file", T.StringType())]
-)
-
-
 def profiles_from_partials(partials: DataFrame) -> DataFrame:
     """Group shares from per-file partial sums."""
     total = partials.groupBy("group_name").agg(
@@ -65,61 +66,58 @@ def profiles_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+def _current(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """Rows of the table ``name`` that belong to the latest version of every file name."""
+    versions = spark.read.parquet(f"{out}/versions").groupBy("source_file").agg(
+        F.max(F.struct("modification_time", "path", "batch_id")).alias("v")
+    ).select(F.col("v.path").alias("source_path"), F.col("v.batch_id").alias("batch_id"))
+    return spark.read.parquet(f"{out}/{name}").join(versions, ["source_path", "batch_id"], "left_semi")
+
+
 def start_ingest(
     listing: DataFrame, catalog: DataFrame, out_dir: str, checkpoint_dir: str
 ):
     """Start the ingest stream; it processes what is available and stops.
 
-    Folders under ``out_dir``: records (partitioned by source_file), versions
-    (the ingested version of every file name), partials, profiles (rewritten
-    after every batch) and quarantine.
+    Folders under ``out_dir``: records, partials, versions and quarantine (one part per
+    batch) and profiles (rewritten after every batch).
     """
     out = out_dir.rstrip("/")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def ingest(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        kept = batch.join(workbook_discovery(batch).select("path"), "path", "left_semi")
-        quarantine_files(decode_workbooks(kept)).withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "overwrite"
-        ).parquet(f"{out}/quarantine/batch_id={batch_id}")
-        rows = ingest_latest(kept)
-        versions = kept.join(rows.select(F.col("source_path").alias("path")).distinct(), "path", "left_semi")
-        fresh = versions.select(
-            F.element_at(F.split("path", "/"), -1).alias("source_file"), "path", "modification_time"
-        )
-        try:
-            known = spark.read.parquet(f"{out}/versions")
-            stale = fresh.join(
-                known.select("source_file", F.col("modification_time").alias("_t"), F.col("path").alias("_p")),
-                "source_file",
-            ).where(F.struct("_t", "_p") > F.struct("modification_time", "path")).select("source_file")
-        except Exception:  # no versions folder before the first batch
-            stale = fresh.limit(0).select("source_file")
-        rows = rows.join(stale, "source_file", "left_anti").cache()
-        writer = {"partitionOverwriteMode": "dynamic"}
-        rows.write.mode("overwrite").options(**writer).partitionBy("source_file").parquet(f"{out}/records")
-        fresh.join(stale, "source_file", "left_anti").write.mode("overwrite").options(**writer).partitionBy(
-            "source_file"
-        ).parquet(f"{out}/versions")
-        _partials(rows.drop("source_path"), catalog).write.mode("overwrite").options(**writer).partitionBy(
-            "source_file"
-        ).parquet(f"{out}/partials")
-        profiles_from_partials(spark.read.schema(PARTIALS_SCHEMA).parquet(f"{out}/partials")).write.mode("overwrite").parquet(
-            f"{out}/profiles"
-        )
-        rows.unpersist()
+
+        def add(rows: DataFrame, name: str) -> DataFrame:
+            path = f"{out}/{name}/batch_id={batch_id}"
+            rows.write.mode("overwrite").parquet(path)
+            return spark.read.parquet(path)
+
+        found = workbook_discovery(batch)
+        decoded = decode_workbooks(batch.join(found.select("path"), "path", "left_semi")).persist()
+        unreadable = add(quarantine_files(decoded), "quarantine")
+        records = add(scanned_rows(decoded), "records")
+        decoded.unpersist()
+        add(_partials(records, catalog), "partials")
+        readable = found.join(unreadable, "path", "left_anti")
+        add(readable.select(F.col("file_name").alias("source_file"), "path", "modification_time"), "versions")
+        profiles_from_partials(_current(spark, out, "partials")).write.mode("overwrite").parquet(f"{out}/profiles")
 
     return (
-        listing.writeStream.foreachBatch(upsert)
+        listing.writeStream.foreachBatch(ingest)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def ingest_folder(spark: SparkSession, folder: str, catalog: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+    """Ingest the workbooks that are new in ``folder`` since the last run with this checkpoint."""
+    start_ingest(read_folder_stream(spark, folder), catalog, out_dir, checkpoint_dir).awaitTermination()
+
+
 def ingested_records(spark: SparkSession, out_dir: str) -> DataFrame:
     """The records table as the ingest holds it now."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/records").select(*SCAN_COLUMNS)
+    return _current(spark, out_dir.rstrip("/"), "records").select(*SCAN_COLUMNS)
 
 
 def current_profiles(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,25 +1,27 @@
 import io
+import os
 import zipfile
 from datetime import datetime
 
 from plantsift.sources import csv_io, workbooks
 from plantsift.sources.tables import SCHEMAS
+from plantsift.streaming import workbooks as ingest
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
 
 
-def _xlsx() -> bytes:
+def _xlsx(rows: bool = True, name: str = " Mixer ") -> bytes:
     """A made-up two-sheet workbook whose first listed sheet is stored as sheet2.xml."""
-    shared = ["Equipment Group", "Criteria 1", "Site Name", " Mixer ", "Yes", "Notes"]
+    shared = ["Equipment Group", "Criteria 1", "Site Name", name, "Yes", "Notes"]
     sst = f'<sst {NS}>' + "".join(f"<si><t xml:space=\"preserve\">{s}</t></si>" for s in shared) + "</sst>"
     records = (
         f'<worksheet {NS}><sheetData>'
         '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c>'
         '<c r="D1" t="inlineStr"><is><t>Equipment Group ID</t></is></c></row>'
-        '<row r="2"><c r="A2" t="s"><v>3</v></c><c r="B2" t="s"><v>4</v></c><c r="D2"><v>7</v></c></row>'
-        '<row r="4"><c r="B4"><v>1</v></c></row>'
-        '</sheetData></worksheet>'
+        + ('<row r="2"><c r="A2" t="s"><v>3</v></c><c r="B2" t="s"><v>4</v></c><c r="D2"><v>7</v></c></row>'
+           '<row r="4"><c r="B4"><v>1</v></c></row>' if rows else "")
+        + '</sheetData></worksheet>'
     )
     notes = f'<worksheet {NS}><sheetData><row r="1"><c r="A1" t="s"><v>5</v></c></row></sheetData></worksheet>'
     book = (f'<workbook {NS} {RNS}><sheets><sheet name="Records" sheetId="1" r:id="rId2"/>'
@@ -63,6 +65,26 @@ def test_decode_first_sheet_and_quarantine(spark):
     assert [r["path"] for r in bad] == ["raw/2024-01-01/S4.xlsx"]
 
 
+def test_folder_ingest_replaces_all_rows_of_a_redelivered_workbook(spark, tmp_path):
+    catalog = spark.createDataFrame([("Mixing", ["Mixer"])], SCHEMAS["group_catalog"])
+    out = str(tmp_path / "out")
+
+    def deliver(day: int, content: bytes) -> list[tuple[str, int]]:
+        path = tmp_path / "in" / "raw" / f"2024-01-0{day}" / "S1.xlsx"
+        path.parent.mkdir(parents=True)
+        path.write_bytes(content)
+        os.utime(path, (1_700_000_000 + day, 1_700_000_000 + day))
+        ingest.ingest_folder(spark, str(tmp_path / "in"), catalog, out, str(tmp_path / "checkpoint"))
+        return sorted((r["source_path"], r["source_row"]) for r in ingest.ingested_records(spark, out).collect())
+
+    assert deliver(2, _xlsx()) == [("raw/2024-01-02/S1.xlsx", 2), ("raw/2024-01-02/S1.xlsx", 4)]
+    # An older version that arrives late and an unreadable one replace nothing.
+    assert len(deliver(1, _xlsx(rows=False))) == 2
+    assert len(deliver(3, b"not a zip")) == 2
+    assert deliver(4, _xlsx(rows=False)) == []
+    assert ingest.current_profiles(spark, out).count() == 0
+
+
 def test_catalog_csv_round_trip(spark, tmp_path):
     rows = [("G", ["a", " b ", "it's"]), ("E", []), ("N", None), ("G", ["a"])]
     catalog = spark.createDataFrame(rows, SCHEMAS["group_catalog"])
