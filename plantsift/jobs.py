@@ -350,18 +350,18 @@ def workbook_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excel_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the first sheet of every discovered workbook."""
-    return wb.excel_scan(_files(spark, data_dir))
+    return wb.excel_scan(_files(spark, data_dir), fresh_dir(spark, "workbook-scan"))
 
 
 def union_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scanned site records stacked with freshly decoded workbook rows."""
-    decoded = wb.excel_scan(_files(spark, data_dir))
+    decoded = excel_scan(spark, data_dir)
     return rec.union_sites(_records(spark, data_dir), decoded).select(*wb.SCAN_COLUMNS)
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records table holding the latest readable version of every workbook."""
-    return wb.ingest_latest(_files(spark, data_dir))
+    return wb.ingest_latest(_files(spark, data_dir), fresh_dir(spark, "workbook-scan"))
 
 
 def records_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,8 +412,8 @@ def build_profiles_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-group shares assigning unmatched names by fuzzy matching, no filling."""
     out = fresh_dir(spark, "classify-build")
     result = prof.profiles_by_matching(_records(spark, data_dir), _catalog(spark, data_dir), _aliases(spark, data_dir))
-    result["rejects"].write.mode("overwrite").parquet(f"{out}/rejects")
-    result["profiles"].write.mode("overwrite").parquet(f"{out}/profiles")
+    result["rejects"].write.parquet(f"{out}/rejects")
+    result["profiles"].write.parquet(f"{out}/profiles")
     return spark.read.parquet(f"{out}/profiles")
 
 

@@ -3,11 +3,12 @@
 Spelling variants are found by an exact similarity join: two distinct keys
 (normalised names) with sim >= threshold differ by at most
 tau = floor((100 - threshold) * m / 100) edits (m the longer length).  One edit
-changes at most two bigram occurrences, so such keys share at least
-m - 1 - 2 * tau bigrams, which is positive for every m once the threshold is 67
-or more; keys are therefore joined on shared bigrams, filtered by length, and
-only then scored.  Clusters are the connected
-components of these links plus alias links.
+changes at most two bigrams, an insertion only one of the shorter key, so such keys
+share a bigram once the threshold is 67 or more, and at most 2 * tau + 1 bigrams of
+either key are missing from the other, tau taken at its own length.  In one common
+order, the first shared bigram is therefore among the first 2 * tau + 2 of both.
+Ordered from rare to frequent, this keeps the frequent ones out of the join.
+Clusters are the connected components of these links plus alias links.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from plantsift.constants import PAIR_THRESHOLD
 from plantsift.functions.components import connected_components
+from plantsift.functions.sizing import bounded_broadcast
 from plantsift.operators.matching import norm_name
 
 
@@ -33,13 +35,22 @@ def _bigrams(c: F.Column) -> F.Column:
     )
 
 
+def _rare_bigrams(keys: DataFrame, threshold: int) -> DataFrame:
+    """The rarest 2 * tau + 2 bigrams of every key, tau being the edits allowed at its length."""
+    grams = keys.select("key", "len", F.explode(_bigrams(F.col("key"))).alias("gram"))
+    counts = bounded_broadcast(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")))
+    ranked = grams.join(counts, "gram").groupBy("key", "len").agg(F.sort_array(F.collect_list(F.struct("n", "gram"))).alias("grams"))
+    tau = F.floor((100 - threshold) * F.col("len") / 100).cast("int")
+    return ranked.select("key", "len", F.explode(F.slice("grams", F.lit(1), 2 * tau + 2)["gram"]).alias("gram"))
+
+
 def similar_pairs(keys: DataFrame, threshold: int = PAIR_THRESHOLD) -> DataFrame:
     """All unordered pairs of distinct keys with sim >= threshold: name_a < name_b,
     score.  Exact for thresholds of 67 or more."""
     if threshold < 67:
         raise ValueError("the bigram join is exact only for thresholds of 67 or more")
     k = keys.select(F.col("name_key").alias("key")).distinct().withColumn("len", F.length("key"))
-    grams = k.select("key", "len", F.explode(_bigrams(F.col("key"))).alias("gram"))
+    grams = _rare_bigrams(k, threshold)
     a = grams.select(F.col("key").alias("name_a"), F.col("len").alias("len_a"), "gram")
     b = grams.select(F.col("key").alias("name_b"), F.col("len").alias("len_b"), "gram")
     m = F.greatest(F.col("len_a"), F.col("len_b"))

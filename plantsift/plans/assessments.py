@@ -1,8 +1,8 @@
 """Assessment runs: reports for a table of requests and for recorded chat turns.
 
 Both read their inputs with explicit schemas, keep failed items as error rows,
-and write their reports (Parquet, plus a CSV with the display labels for the
-finished session assessments) under an output folder.
+and write their reports as Parquet and as CSV with the display labels under a new
+output folder.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from plantsift.sources.tables import read_table
 
 
 def run_request_reports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """One report row per request (done, asking or error), written as Parquet."""
+    """One report row per request (done, asking or error), written as Parquet and as a
+    CSV with the display labels."""
     profiles = build_profiles(read_table(spark, data_dir, "site_records"),
                               read_table(spark, data_dir, "group_catalog")).cache()
     scored = matching.score_requests(
@@ -28,8 +29,10 @@ def run_request_reports(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     )
     reports = matching.assess_requests(scored)
     path = f"{out_dir.rstrip('/')}/request_reports"
-    reports.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    reports.write.parquet(path)
+    written = spark.read.parquet(path)
+    csv_io.report_csv_sink(written, f"{path}_csv")
+    return written
 
 
 def run_session_reports(spark: SparkSession, data_dir: str, out_dir: str, tree_id: str = "default") -> DataFrame:
@@ -44,7 +47,7 @@ def run_session_reports(spark: SparkSession, data_dir: str, out_dir: str, tree_i
     max_seq = int(turns.agg(F.max("seq")).first()[0] or 0)
     history = sessions.replay_history(turns, facts, trees.tree_states(edges, tree_id), max_seq)
     out = out_dir.rstrip("/")
-    sessions.assessments(history, profiles).write.mode("overwrite").parquet(f"{out}/session_reports")
+    sessions.assessments(history, profiles).write.parquet(f"{out}/session_reports")
     reports = spark.read.parquet(f"{out}/session_reports")
     csv_io.report_csv_sink(reports, f"{out}/session_reports_csv")
     return reports

@@ -1,9 +1,9 @@
 """The profile build: site records and catalogue in, three CSV exports out.
 
-Outputs under ``out_dir``: ``records`` (enriched, filled, coded records),
+Outputs under ``out_dir``, a new folder: ``records`` (enriched, filled, coded records),
 ``catalog`` and ``profiles`` as CSV; ``rejects`` (records with an invalid answer
 after the fill), ``unmatched_names`` and, for workbook input, ``quarantine``
-(undecodable files) as Parquet.  The enriched table is written once and every
+(undecodable files) as Parquet and ``stacked`` (all rows) as CSV.  The enriched table is written once and every
 output is derived from that written copy, so the forward fill runs once and a
 lost executor never forces it to be recomputed.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from plantsift.operators.profiles import enriched_records, profiles_from_enriched, unmatched_names
 from plantsift.sources import csv_io
 from plantsift.sources.tables import read_table
-from plantsift.sources.workbooks import decode_workbooks, ingest_latest, quarantine_files, workbook_discovery
+from plantsift.sources.workbooks import ingest_latest
 
 
 def run_profile_build(records: DataFrame, catalog: DataFrame, out_dir: str) -> DataFrame:
@@ -26,14 +26,14 @@ def run_profile_build(records: DataFrame, catalog: DataFrame, out_dir: str) -> D
     spark = records.sparkSession
     out = out_dir.rstrip("/")
     enriched_path = f"{out}/enriched"
-    enriched_records(records, catalog).write.mode("overwrite").parquet(enriched_path)
+    enriched_records(records, catalog).write.parquet(enriched_path)
     enriched = spark.read.parquet(enriched_path)
 
     rejects = enriched.where(~F.col("valid")).select(
         "source_file", "source_row", "equipment_name", "group_name", "raw_answers.*"
     )
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    unmatched_names(records, catalog).write.mode("overwrite").parquet(f"{out}/unmatched_names")
+    rejects.write.parquet(f"{out}/rejects")
+    unmatched_names(records, catalog).write.parquet(f"{out}/unmatched_names")
     csv_io.records_csv_sink(enriched, f"{out}/records")
     csv_io.catalog_csv_sink(catalog, f"{out}/catalog")
     return csv_io.profile_csv_sink(profiles_from_enriched(enriched), f"{out}/profiles")
@@ -42,12 +42,9 @@ def run_profile_build(records: DataFrame, catalog: DataFrame, out_dir: str) -> D
 def run_profile_build_from_workbooks(files: DataFrame, catalog: DataFrame, out_dir: str) -> DataFrame:
     """The profile build over the latest readable version of every workbook."""
     out = out_dir.rstrip("/")
-    kept = files.join(workbook_discovery(files).select("path"), "path", "left_semi")
-    quarantine_files(decode_workbooks(kept)).write.mode("overwrite").parquet(f"{out}/quarantine")
-    stacked = ingest_latest(files)
-    stacked.write.mode("overwrite").parquet(f"{out}/stacked")
-    records = files.sparkSession.read.parquet(f"{out}/stacked").drop("source_path")
-    return run_profile_build(records, catalog, out)
+    stacked = ingest_latest(files, out)
+    csv_io.write_csv(stacked, f"{out}/stacked")
+    return run_profile_build(stacked.drop("source_path"), catalog, out)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -50,8 +50,8 @@ PROFILE_CSV_SCHEMA = T.StructType(
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as CSV with a header (folders are created)."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    """Write ``df`` as CSV with a header into the new folder ``path``; an existing one is an error."""
+    df.write.options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -72,7 +72,7 @@ def display_report(reports: DataFrame) -> DataFrame:
 
 
 def report_csv_sink(reports: DataFrame, path: str) -> None:
-    """Write final reports as CSV with the display labels, overwriting."""
+    """Write final reports as CSV with the display labels."""
     write_csv(display_report(reports), path)
 
 
@@ -130,7 +130,7 @@ def profile_csv_sink(profiles: DataFrame, path: str) -> DataFrame:
         F.col("group_name").alias(GROUP_LABEL), *[F.col(c).alias(lbl) for c, lbl in zip(CRITERIA, CRITERIA_LABELS)]
     )
     # Profiles hold one row per group, so a single ordered file is small.
-    write_csv(out.orderBy(GROUP_LABEL).coalesce(1), path)
+    write_csv(out.repartition(1).sortWithinPartitions(GROUP_LABEL), path)
     return profile_csv_scan(profiles.sparkSession, path)
 
 

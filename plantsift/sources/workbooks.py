@@ -90,16 +90,6 @@ def workbook_discovery(files: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(files: DataFrame) -> DataFrame:
-    """Of every discovered file name, the delivery with the latest modification
-    time (ties: larger path), content included."""
-    kept = workbook_discovery(files).select("path", "file_name", "modification_time")
-    latest = kept.groupBy("file_name").agg(
-        F.max(F.struct("modification_time", "path")).alias("v")
-    ).select(F.col("v.path").alias("path"))
-    return files.join(latest, "path", "left_semi")
-
-
 # ---------------------------------------------------------------------------
 # Decoding
 # ---------------------------------------------------------------------------
@@ -259,25 +249,28 @@ def quarantine_files(decoded: DataFrame) -> DataFrame:
     )
 
 
-def excel_scan(files: DataFrame) -> DataFrame:
-    """The rows of every discovered workbook, every delivered version included."""
+def decode_once(files: DataFrame, out_dir: str) -> DataFrame:
+    """Decode every discovered workbook once, into the new folder ``out_dir``: rows in
+    ``decoded``, which is returned, and undecodable files with their reason in ``quarantine``."""
+    spark = files.sparkSession
     kept = files.join(workbook_discovery(files).select("path"), "path", "left_semi")
-    return scanned_rows(decode_workbooks(kept))
+    decode_workbooks(kept).write.parquet(f"{out_dir}/decoded")
+    decoded = spark.read.parquet(f"{out_dir}/decoded")
+    quarantine_files(decoded).write.parquet(f"{out_dir}/quarantine")
+    return decoded
+
 
+def excel_scan(files: DataFrame, out_dir: str) -> DataFrame:
+    """The rows of every discovered workbook, every delivered version included; see decode_once."""
+    return scanned_rows(decode_once(files, out_dir))
 
-def ingest_latest(files: DataFrame) -> DataFrame:
-    """The records table: rows of the latest readable version of every file name.
+
+def ingest_latest(files: DataFrame, out_dir: str) -> DataFrame:
+    """The records table: rows of the latest readable version of every file name; see decode_once.
 
     A delivery that cannot be decoded does not replace an earlier readable one.
     """
-    kept = files.join(workbook_discovery(files).select("path"), "path", "left_semi")
-    decoded = decode_workbooks(kept)
-    readable = kept.join(
-        decoded.where(F.col("scan_error").isNotNull()).select(F.col("source_path").alias("path")).distinct(),
-        "path",
-        "left_anti",
-    ).select("path", "modification_time", "length", F.lit(b"").alias("content"))
-    latest = latest_versions(readable).select("path")
-    rows = scanned_rows(decoded)
-    return rows.join(latest.withColumnRenamed("path", "source_path"), "source_path", "left_semi")
-
+    decoded = decode_once(files, out_dir)
+    readable = workbook_discovery(files).join(quarantine_files(decoded), "path", "left_anti")
+    latest = readable.groupBy("file_name").agg(F.max(F.struct("modification_time", "path")).alias("v"))
+    return decoded.select(*SCAN_COLUMNS).join(latest.select(F.col("v.path").alias("source_path")), "source_path", "left_semi")

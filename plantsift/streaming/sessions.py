@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import dataclasses
 import sys
+import uuid
 from collections.abc import Iterator
 from types import SimpleNamespace
 
@@ -198,10 +199,11 @@ def start_session_stream(
         GroupStateTimeout.NoTimeout,
     )
 
+    run = f"run-{uuid.uuid4().hex}"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{sessions_dir.rstrip('/')}/batch_id={batch_id}"
-        )
+        # A batch that runs again after a stop gives the same rows, which latest_sessions merges.
+        batch.write.parquet(f"{sessions_dir.rstrip('/')}/batch_id={batch_id}/run={run}")
 
     return (
         updates.writeStream.outputMode("update").foreachBatch(write)

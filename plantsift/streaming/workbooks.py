@@ -1,14 +1,16 @@
 """Workbook ingest and live group profiles as a file stream.
 
 Every micro-batch decodes its workbooks once, on the executors, and adds their rows,
-per-file sums of the coded criteria and versions under its own batch folder, so a
-replayed batch rewrites only itself.  Readers take the rows of each file name's latest
+per-file sums of the coded criteria and versions under a folder of its batch and run.
+Versions come last and name the run, so what a stopped run left of a batch never counts.  Readers take the rows of each file name's latest
 readable version; a re-delivery therefore replaces all earlier rows and sums, even
 when it has none of its own.  Replaced versions stay in storage.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,9 +71,9 @@ def profiles_from_partials(partials: DataFrame) -> DataFrame:
 def _current(spark: SparkSession, out: str, name: str) -> DataFrame:
     """Rows of the table ``name`` that belong to the latest version of every file name."""
     versions = spark.read.parquet(f"{out}/versions").groupBy("source_file").agg(
-        F.max(F.struct("modification_time", "path", "batch_id")).alias("v")
-    ).select(F.col("v.path").alias("source_path"), F.col("v.batch_id").alias("batch_id"))
-    return spark.read.parquet(f"{out}/{name}").join(versions, ["source_path", "batch_id"], "left_semi")
+        F.max(F.struct("modification_time", "path", "batch_id", "run")).alias("v")
+    ).select(F.col("v.path").alias("source_path"), "v.batch_id", "v.run")
+    return spark.read.parquet(f"{out}/{name}").join(versions, ["source_path", "batch_id", "run"], "left_semi")
 
 
 def start_ingest(
@@ -79,17 +81,17 @@ def start_ingest(
 ):
     """Start the ingest stream; it processes what is available and stops.
 
-    Folders under ``out_dir``: records, partials, versions and quarantine (one part per
-    batch) and profiles (rewritten after every batch).
+    Folders under ``out_dir``: records, partials, versions and quarantine, one part per batch.
     """
     out = out_dir.rstrip("/")
+    run = f"run-{uuid.uuid4().hex}"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
 
         def add(rows: DataFrame, name: str) -> DataFrame:
-            path = f"{out}/{name}/batch_id={batch_id}"
-            rows.write.mode("overwrite").parquet(path)
+            path = f"{out}/{name}/batch_id={batch_id}/run={run}"
+            rows.write.parquet(path)
             return spark.read.parquet(path)
 
         found = workbook_discovery(batch)
@@ -100,7 +102,6 @@ def start_ingest(
         add(_partials(records, catalog), "partials")
         readable = found.join(unreadable, "path", "left_anti")
         add(readable.select(F.col("file_name").alias("source_file"), "path", "modification_time"), "versions")
-        profiles_from_partials(_current(spark, out, "partials")).write.mode("overwrite").parquet(f"{out}/profiles")
 
     return (
         listing.writeStream.foreachBatch(ingest)
@@ -121,5 +122,5 @@ def ingested_records(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def current_profiles(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The profiles written after the last batch."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/profiles")
+    """Group shares over the workbooks ingested so far, from the sums per file."""
+    return profiles_from_partials(_current(spark, out_dir.rstrip("/"), "partials"))

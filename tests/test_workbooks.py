@@ -55,13 +55,12 @@ def test_discovery_skips_decoys(spark):
     assert kept == {"raw/2024-01-01/S1.xlsx", "raw/2024-01-01/S4.xlsx"}
 
 
-def test_decode_first_sheet_and_quarantine(spark):
+def test_decode_first_sheet_and_quarantine(spark, tmp_path):
     files = _files(spark)
-    rows = workbooks.excel_scan(files).collect()
+    rows = workbooks.excel_scan(files, str(tmp_path / "scan")).collect()
     assert [(r["source_row"], r["equipment_name"], r["criteria_1"], r["record_id"], r["site_name"]) for r in
             sorted(rows, key=lambda r: r["source_row"])] == [(2, " Mixer ", "Yes", 7, None), (4, None, "1", None, None)]
-    kept = files.join(workbooks.workbook_discovery(files).select("path"), "path", "left_semi")
-    bad = workbooks.quarantine_files(workbooks.decode_workbooks(kept)).collect()
+    bad = spark.read.parquet(str(tmp_path / "scan" / "quarantine")).collect()
     assert [r["path"] for r in bad] == ["raw/2024-01-01/S4.xlsx"]
 
 
