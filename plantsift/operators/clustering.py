@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from plantsift.constants import PAIR_THRESHOLD
 from plantsift.functions.components import connected_components
-from plantsift.functions.sizing import bounded_broadcast
+from plantsift.functions.sizing import bounded_broadcast, shared_dir
 from plantsift.operators.matching import norm_name
 
 
@@ -49,7 +49,9 @@ def similar_pairs(keys: DataFrame, threshold: int = PAIR_THRESHOLD) -> DataFrame
     score.  Exact for thresholds of 67 or more."""
     if threshold < 67:
         raise ValueError("the bigram join is exact only for thresholds of 67 or more")
-    k = keys.select(F.col("name_key").alias("key")).distinct().withColumn("len", F.length("key"))
+    shared_dir(keys.sparkSession)
+    # Read five times below; the records behind it are read once.
+    k = keys.select(F.col("name_key").alias("key")).distinct().withColumn("len", F.length("key")).checkpoint()
     grams = _rare_bigrams(k, threshold)
     a = grams.select(F.col("key").alias("name_a"), F.col("len").alias("len_a"), "gram")
     b = grams.select(F.col("key").alias("name_b"), F.col("len").alias("len_b"), "gram")
