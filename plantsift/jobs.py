@@ -20,7 +20,7 @@ from plantsift.operators import replies as rep
 from plantsift.operators import sessions as sess
 from plantsift.operators import trees
 from plantsift.functions.sizing import fresh_dir
-from plantsift.plans import profile_build
+from plantsift.plans import assessments, profile_build
 from plantsift.sources import csv_io
 from plantsift.sources import workbooks as wb
 from plantsift.sources.tables import read_table
@@ -336,6 +336,11 @@ def catalog_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.catalog_from_replies(parse_group_replies(spark, data_dir))
 
 
+def reply_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded names that the catalogue from the grouping replies leaves out, invents or repeats."""
+    return rep.catalog_problems(_records(spark, data_dir), catalog_from_replies(spark, data_dir))
+
+
 # -- workbooks and exports -------------------------------------------------------
 
 
@@ -417,6 +422,16 @@ def build_profiles_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/profiles")
 
 
+def assess_requests_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of every request as exported, with display labels."""
+    return csv_io.display_report(assessments.run_request_reports(spark, data_dir, fresh_dir(spark, "request-reports")))
+
+
+def session_reports_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of every finished assessment as exported, with display labels."""
+    return csv_io.display_report(assessments.run_session_reports(spark, data_dir, fresh_dir(spark, "session-reports")))
+
+
 # -- clustering ------------------------------------------------------------------
 
 

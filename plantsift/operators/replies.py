@@ -179,6 +179,27 @@ def catalog_from_replies(parsed: DataFrame) -> DataFrame:
     )
 
 
+def catalog_problems(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Names that a proposed catalogue leaves out, invents or lists under several groups:
+    equipment_name, problem, groups (sorted) and records.  Names are compared exactly."""
+    listed = catalog.select("group_name", F.explode("members").alias("equipment_name")).groupBy("equipment_name").agg(
+        F.array_sort(F.collect_set("group_name")).alias("groups")
+    )
+    recorded = records.where(F.col("equipment_name").isNotNull()).groupBy("equipment_name").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    problems = F.array_compact(F.array(
+        F.when(F.col("groups").isNull(), "left_out"),
+        F.when(F.col("records").isNull(), "invented"),
+        F.when(F.size("groups") > 1, "several_groups"),
+    ))
+    return listed.join(recorded, "equipment_name", "full").select(
+        "equipment_name", F.explode(problems).alias("problem"),
+        F.coalesce("groups", F.array().cast("array<string>")).alias("groups"),
+        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+    )
+
+
 PARSE_MATCH_REPLIES_SQL = r"""
 WITH s AS (
   SELECT reply_id, request_id, attempt, reply,

@@ -1,3 +1,5 @@
+from conftest import rows_of
+
 from plantsift.operators import replies
 from plantsift.sources.tables import SCHEMAS
 
@@ -38,3 +40,12 @@ def test_group_replies(spark):
     assert got[(2, None)] == (None, None, None)
     assert got[(3, None)][2] == "invalid_reply" and got[(4, None)][2] == "invalid_reply"
     assert got[(5, None)][2] == "no_reply"
+
+
+def test_problems_of_a_proposed_catalogue(spark):
+    records = spark.createDataFrame([("Pump",), ("Pump",), ("Fan",), ("Kiln",), (None,)], "equipment_name string")
+    catalog = spark.createDataFrame([("B", ["Pump", "Robot"]), ("A", ["Pump", "Fan", "Robot"]), ("E", [])], "group_name string, members array<string>")
+    assert rows_of(replies.catalog_problems(records, catalog)) == [
+        ("Kiln", "left_out", (), 1), ("Pump", "several_groups", ("A", "B"), 2),
+        ("Robot", "invented", ("A", "B"), 0), ("Robot", "several_groups", ("A", "B"), 0),
+    ]
