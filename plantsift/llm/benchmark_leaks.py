@@ -24,8 +24,6 @@ RANK = 256
 SEGMENT, SEGMENTS = 16, 4
 PASSAGE = 48
 LEAST_WORDS = 8
-# Words in more than this share of the documents, and in over 20, carry no weight.
-COMMON = 0.05
 BLOCK_ITEMS = 2000
 
 _FOLD = folding(r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~""")
@@ -39,8 +37,8 @@ class Item(NamedTuple):
     answer: int
 
 
-def document_frequency(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """How many documents have each hashed word, and how many there are. The counts have a fixed size."""
+def text_frequency(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """How many texts have each hashed word, and how many there are. The counts have a fixed size."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, n = np.zeros(FEATURES, np.int64), 0
         for batch in batches:
@@ -52,7 +50,7 @@ def document_frequency(docs: DataFrame) -> tuple[np.ndarray, int]:
                 seen += np.bincount(own % FEATURES, minlength=FEATURES)
         yield pa.record_batch({"seen": pa.array([np.append(seen, n).tobytes()], pa.binary())})
 
-    counted = docs.select("text").mapInArrow(count, "seen binary").rdd.map(lambda row: np.frombuffer(row.seen, np.int64))
+    counted = texts.select("text").mapInArrow(count, "seen binary").rdd.map(lambda row: np.frombuffer(row.seen, np.int64))
     seen = counted.treeAggregate(np.zeros(FEATURES + 1, np.int64), np.add, np.add, depth=3)
     return seen[:-1], int(seen[-1])
 
@@ -136,12 +134,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.5)
     Case and punctuation don't count. Null and empty texts contain nothing. The items are matched
     with all documents in blocks of BLOCK_ITEMS, one pass over the documents each.
     """
-    seen, n = document_frequency(docs)
-    weight = np.where(seen > max(COMMON * n, 20), 0.0, np.log((n + 1) / np.maximum(seen, 1)))
+    # Weights come from the benchmark alone: an item's words keep theirs however many documents it leaked into.
+    seen, n = text_frequency(benchmark)
+    weight = np.log((n + 1) / np.maximum(seen, 1))
     features, basis = latent_space(benchmark, weight)
     row = np.full(FEATURES, -1)
     row[features] = np.arange(len(features))
-    row[weight == 0] = -1
     table = (basis * weight[features, None]).astype(np.float32)
     shared = docs.sparkSession.sparkContext.broadcast((row, table))
 

@@ -129,3 +129,16 @@ def test_benchmark_leaks(spark, docs):
     assert benchmark_leaks.find_leaks(texts, benchmark.limit(0)).count() == 0
 
 
+
+
+def test_widespread_leaks(spark):
+    """Items that a third of the documents hold, or whose words all documents use, are found everywhere."""
+    rng = random.Random(3)
+    item = "Which metal melts in a warm hand, shines like silver and sinks in water? The answer is gallium metal."
+    everyday = "The man and the boy went to the house by the river and had a good day."
+    used = everyday.lower().replace(".", "").split()
+    texts = [" ".join(rng.sample(used, len(used)) + [f"w{rng.randrange(500)}" for _ in range(80)]) + (f" {item}" if k % 3 == 0 else "") for k in range(90)]
+    rows = [*enumerate(texts), (90, f"{texts[1]} {everyday}")]
+    benchmark = spark.createDataFrame([(1, item), (2, everyday)], "item_id long, text string")
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [*((k, 1) for k in range(0, 90, 3)), (90, 2)]
