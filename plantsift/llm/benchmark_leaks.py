@@ -1,9 +1,10 @@
 """Find documents that contain benchmark items, reworded ones included.
 
-Benchmark passages span a latent space: the right singular vectors of their TF-IDF matrix,
-from a distributed randomised SVD. All windows of all documents are projected into it, and
-those with a high cosine to a passage are candidates. A candidate is a leak if its words
-hold most of the item as a common subsequence, or a good part of it with the whole answer.
+Each block of benchmark passages spans a latent space: the right singular vectors of its TF-IDF
+matrix, from a distributed randomised SVD of a rank that covers every passage of the block. All
+windows of all documents are projected into it, and those with a high cosine to a passage are
+candidates. A candidate is a leak if its words hold most of the item as a common subsequence, or
+a good part of it with the whole answer.
 """
 
 from __future__ import annotations
@@ -20,11 +21,10 @@ from pyspark.sql import functions as F
 from plantsift.llm.words import distinct, folding, read_words, slices
 
 FEATURES = 1 << 16
-RANK = 256
 SEGMENT, SEGMENTS = 16, 4
 PASSAGE = 48
 LEAST_WORDS = 8
-BLOCK_ITEMS = 2000
+BLOCK_PASSAGES = 256
 
 _FOLD = folding(r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~""")
 
@@ -78,15 +78,17 @@ def passages(items: list[Item], weight: np.ndarray) -> Iterator[tuple[int, np.nd
             yield k, features, counts * weight[features]
 
 
-def latent_space(benchmark: DataFrame, weight: np.ndarray, rank: int = RANK, turns: int = 3) -> tuple[np.ndarray, np.ndarray]:
+def latent_space(benchmark: DataFrame, weight: np.ndarray, turns: int = 3) -> tuple[np.ndarray, np.ndarray]:
     """The features that benchmark passages use, and their coordinates in the latent space.
 
     Randomised SVD: a random start is multiplied by the Gram matrix of all passages, summed over
-    Spark's partitions, and made orthogonal again, ``turns`` times. The matrix has a fixed size.
+    Spark's partitions, and made orthogonal again, ``turns`` times. It has a column for every passage,
+    so that each lies in the space whole.
     """
     rows = benchmark.select("item_id", "text").rdd.mapPartitions(lambda part: [[(f, w) for _, f, w in passages(read_items(part), weight)]])
     used = rows.map(lambda part: np.unique(np.concatenate([np.zeros(0, np.int64), *(f for f, _ in part)])))
     features = used.treeAggregate(np.zeros(0, np.int64), np.union1d, np.union1d)
+    rank = rows.map(len).sum()
     basis = np.random.default_rng(1).standard_normal((len(features), min(rank, len(features))))
 
     def gram(part: list) -> np.ndarray:
@@ -132,18 +134,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.5)
     """``doc_id``, ``item_id`` and ``share`` for every document and benchmark item that it contains.
 
     Case and punctuation don't count. Null and empty texts contain nothing. The items are matched
-    with all documents in blocks of BLOCK_ITEMS, one pass over the documents each.
+    with all documents in blocks of about BLOCK_PASSAGES passages, one pass over the documents each.
     """
     # Weights come from the benchmark alone: an item's words keep theirs however many documents it leaked into.
     seen, n = text_frequency(benchmark)
     weight = np.log((n + 1) / np.maximum(seen, 1))
-    features, basis = latent_space(benchmark, weight)
-    row = np.full(FEATURES, -1)
-    row[features] = np.arange(len(features))
-    table = (basis * weight[features, None]).astype(np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast((row, table))
 
-    def search(items: list[Item]) -> DataFrame:
+    def search(block: DataFrame) -> DataFrame:
+        items = read_items(block.collect())
+        features, basis = latent_space(block, weight)
+        row = np.full(FEATURES, -1)
+        row[features] = np.arange(len(features))
+        table = (basis * weight[features, None]).astype(np.float32)
+        shared = docs.sparkSession.sparkContext.broadcast((row, table))
         owner, latent = [], []
         for k, found, weights in passages(items, weight):
             owner.append(k)
@@ -194,9 +197,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.5)
 
         return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(leaks, "doc_id long, item_id long, share double")
 
-    blocks = max(1, -(-benchmark.count() // BLOCK_ITEMS))
-    parts = []
-    for k in range(blocks):
-        block = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).select("item_id", "text").collect()
-        parts.append(search(read_items(block)))
-    return reduce(DataFrame.union, parts)
+    n_passages = benchmark.agg(F.sum(F.ceil(F.regexp_count("text", F.lit(r"\S+")) / PASSAGE))).first()[0] or 0
+    blocks = max(1, round(n_passages / BLOCK_PASSAGES))
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return reduce(DataFrame.union, [search(benchmark.filter(number == k).select("item_id", "text")) for k in range(blocks)])

@@ -142,3 +142,11 @@ def test_widespread_leaks(spark):
     benchmark = spark.createDataFrame([(1, item), (2, everyday)], "item_id long, text string")
     found = benchmark_leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [*((k, 1) for k in range(0, 90, 3)), (90, 2)]
+
+
+def test_leaks_of_many_items(spark):
+    """An item is found among words of hundreds of others that weigh more."""
+    item = " ".join(f"own{k}" for k in range(30))
+    benchmark = spark.createDataFrame([*((k, f"heavy{k} " * 20) for k in range(300)), (300, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"heavy1 heavy2 heavy3 {item} heavy4 heavy5 heavy6")], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()] == [(1, 300)]
