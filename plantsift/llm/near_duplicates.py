@@ -2,9 +2,11 @@
 
 Every document has minwise tokens: the smallest shingle hashes in equal parts of the hash
 range. Each tree first parts the documents by one token. Nodes that are still large branch on:
-each member follows two more tokens into child nodes, so similar documents stay together in
+each member follows BRANCHES more tokens into child nodes, so similar documents stay together in
 some branch while unrelated ones part. Small nodes are compared exhaustively on the full
-sets. Independent trees repeat this, so that a link is missed about once in a million.
+sets. Trees repeat this. No token of a branch is used twice, so even a link whose nodes stay large
+in all trees is missed less than once in a million at a similarity of 85 percent, and about
+five times at 80.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ SHINGLE_WORDS = 5
 TREES = 8
 NODE = 2000
 COLUMNS = 2048
-LEVELS = 4
+LEVELS, BRANCHES = 3, 3
 
 _LOWER = folding()
 
@@ -72,26 +74,41 @@ def sign(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(signed, "doc_id long, n_shingles long, same string, tokens array<long>")
 
 
-def branch(signed: DataFrame) -> DataFrame:
+def fresh_tokens(docs: DataFrame, depth: int) -> DataFrame:
+    """``doc_id`` and ``fresh``, BRANCHES tokens for each tree: the least shingles in as many random orders of their own."""
+    orders = np.random.default_rng(depth).integers(1, 2**63, TREES * BRANCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def least(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = [np.array([mix(shingles * order).min() for order in orders]).view(np.int64) for shingles in shingle_sets(batch["text"])]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "fresh": pa.array(tokens, pa.list_(pa.int64()))})
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(least, "doc_id long, fresh array<long>")
+
+
+def branch(signed: DataFrame, docs: DataFrame) -> DataFrame:
     """Small nodes of all trees as ``node``, ``doc_id``; of nodes with the same members, one.
 
     Nodes that stay large to the end are cut into blocks, and each pair of blocks is a node, so
     nothing is left out.
     """
-    level = signed.select(F.posexplode("tokens").alias("tree", "node"), "doc_id", "tokens")
+    level = signed.select(F.posexplode("tokens").alias("tree", "node"), "doc_id")
     leaves = []
     for depth in range(LEVELS + 1):
         sizes = level.groupBy("node").agg(F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("doc_id"), 24)).alias("members")).filter("n > 1").checkpoint()
         small = sizes.filter(F.col("n") <= NODE).groupBy("n", "members").agg(F.min("node").alias("node")).select("node")
         leaves.append(level.select("node", "doc_id").join(small, "node"))
-        large = sizes.filter(F.col("n") > NODE).select("node", "n")
+        large = sizes.filter(F.col("n") > NODE)
+        if depth == LEVELS:
+            large = large.groupBy("n", "members").agg(F.min("node").alias("node"))
+        large = large.select("node", "n")
         if large.isEmpty():
             break
         level = level.join(large, "node")
         if depth < LEVELS:
-            chosen = [F.get("tokens", (F.col("tree") + 2 * depth + k) % TREES) for k in (1, 2)]
-            children = F.array(*(F.xxhash64("node", F.lit(k), token) for k, token in enumerate(chosen)))
-            level = level.select("tree", F.explode(children).alias("node"), "doc_id", "tokens").checkpoint()
+            fresh = fresh_tokens(docs.join(level.select("doc_id").distinct(), "doc_id", "left_semi"), depth)
+            children = F.transform(F.slice("fresh", F.col("tree") * BRANCHES + 1, BRANCHES), lambda token, k: F.xxhash64("node", k, token))
+            level = level.join(fresh, "doc_id").select("tree", F.explode(children).alias("node"), "doc_id").checkpoint()
         else:
             blocks = F.ceil(2 * F.col("n") / NODE)
             cut = level.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
@@ -158,6 +175,6 @@ def near_duplicates(docs: DataFrame, least_percent: int = 85) -> DataFrame:
     firsts = signed.filter("same IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("first_id"))
     known = signed.select("doc_id", "n_shingles", "same").join(firsts, "same", "left")
     distinct = signed.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "tokens")
-    nodes = branch(distinct).checkpoint()
+    nodes = branch(distinct, docs).checkpoint()
     components = connected_components(find_links(nodes, docs, least_percent)).select(F.col("node").alias("first_id"), "component")
     return known.join(components, "first_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))

@@ -150,3 +150,17 @@ def test_leaks_of_many_items(spark):
     benchmark = spark.createDataFrame([*((k, f"heavy{k} " * 20) for k in range(300)), (300, item)], "item_id long, text string")
     docs = spark.createDataFrame([(1, f"heavy1 heavy2 heavy3 {item} heavy4 heavy5 heavy6")], "doc_id long, text string")
     assert [(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()] == [(1, 300)]
+
+
+def test_separate_pairs_with_shared_boilerplate(spark, monkeypatch):
+    """Pairs just above the limit are all found when most documents share a large node."""
+    monkeypatch.setattr(near_duplicates, "NODE", 50)
+    rng = random.Random(6)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    boilerplate, texts = prose(150), []
+    for _ in range(700):
+        own = prose(80)
+        texts += [" ".join(boilerplate + own + prose(20)), " ".join(boilerplate + own + prose(20))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, least_percent=80)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {k: k - k % 2 for k in range(1400)}
