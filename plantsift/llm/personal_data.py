@@ -76,7 +76,9 @@ def _spans(text: Column, order: int, kind: Kind) -> Column:
     def cut(parts: Column) -> Column:
         def span(start: Column, k: Column) -> Column:
             found = F.get(parts, k)
-            near = F.lower(F.right(F.get(parts, k - 1), F.lit(NEAR))).rlike(rf"\b(?:{kind.context})")
+            # Of two parts one is a match and has text, so these hold the NEAR characters before the span.
+            before = F.array_join(F.slice(parts, F.greatest(k - 2 * NEAR, F.lit(0)) + 1, F.least(k, F.lit(2 * NEAR))), "")
+            near = F.lower(F.right(before, F.lit(NEAR))).rlike(rf"\b(?:{kind.context})")
             score = F.lit(kind.score) + F.when(near, 0.3).otherwise(0.0)
             return F.when((k % 2 == 1) & _valid(kind.name, found), F.struct(
                 start.alias("start"), F.lit(order).alias("order"), (start + F.length(found)).alias("end"),
