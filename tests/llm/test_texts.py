@@ -110,6 +110,7 @@ def test_personal_data(spark):
     texts = {
         "a@b.c_x@d.e, me@x.org.": "email:0:5,email:5:11,email:13:21", "é 10.0.0.255 1.2.3.256 1.2.3.4.5.6.7.8": "ip:2:12,ip:23:30,ip:31:38",
         "4111 1111-1111 1111": "card:0:19", "4111 1111 1111 1112": "", "+1 (555) 010-9999 x": "phone:0:17", "DE89 3704 0044 0532 0130 00": "iban:0:27",
+        "DE89 3704 0044 0532 0130 00 BIC": "iban:0:27", "GB82WEST12345698765432 2024 EUR": "iban:0:22",
         "call 555-010-9999 or 555-010-8888, 555-010-7777": "local_phone:5:17,local_phone:21:33,local_phone:35:47",
         "call 555-010-9999": "local_phone:5:17", "part 555-010-9999": "", "": "", None: "", "7" * 30_000: "", "﷐a@b.cd": "email:1:7",
     }
