@@ -2,7 +2,8 @@
 
 A message's lines have a quote level, the number of ``>`` before them. What a reply quotes is
 the text of the message it answers, together with what that one quoted. Normalised and
-hashed, both sides are the same key, which links replies to originals.
+hashed, both sides are the same key, which links replies to originals. Replies that quote only parts,
+or answer between them, are linked by single lines instead.
 """
 
 from __future__ import annotations
@@ -26,9 +27,14 @@ def _passage(lines: Column, level: int) -> Column:
     return F.array_join(F.transform(F.filter(lines, lambda line: line["level"] == level), lambda line: line["text"]), "\n")
 
 
+def _plain(text: str | Column) -> Column:
+    """Text without regard to case, white space or punctuation."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[\s\p{Punct}]+", " "))
+
+
 def _key(*passages: str) -> Column:
-    """Hash of passages without regard to case, white space or punctuation; null if the first is blank."""
-    plain = [F.trim(F.regexp_replace(F.lower(p), r"[\s\p{Punct}]+", " ")) for p in passages]
+    """Hash of passages in plain form; null if the first is blank."""
+    plain = [_plain(p) for p in passages]
     return F.when(plain[0] != "", F.sha2(F.concat_ws("\n", *plain), 256))
 
 
@@ -45,17 +51,34 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
-    """Add ``copy_of`` and ``parent_id`` to parsed messages.
+    """Add ``copy_of``, ``parent_id`` and ``unmatched`` (has a quote, but no parent) to parsed messages.
 
     Messages with the same text and quotes are copies of the one with the smallest ``message_id``. A
-    reply's parent is the first message with what it quotes, if that came before; else it starts a
-    conversation.
+    reply's parent is the first message with all that it quotes, if that came before.
     """
     firsts = messages.filter("key IS NOT NULL").groupBy("key").agg(F.min("message_id").alias("first_id"))
     copies = messages.join(firsts, "key", "left").withColumn("copy_of", F.coalesce("first_id", "message_id")).drop("first_id")
     parents = firsts.select(F.col("key").alias("quoted_key"), F.col("first_id").alias("parent_id"))
     earlier = F.when(F.col("parent_id") < F.col("copy_of"), F.col("parent_id"))
-    return copies.join(parents, "quoted_key", "left").withColumn("parent_id", earlier).drop("key", "quoted_key")
+    return copies.join(parents, "quoted_key", "left").withColumn("parent_id", earlier).withColumn("unmatched", F.expr("quoted_key IS NOT NULL AND parent_id IS NULL")).drop("key", "quoted_key")
+
+
+def match_lines(replies: DataFrame, originals: DataFrame) -> DataFrame:
+    """``copy_of`` and ``line_parent``, the earlier message that has most of the lines that a reply quotes.
+
+    ``replies`` have their whole ``text``, ``originals`` their own. Each quoted line proposes the first
+    message that has it; of equal ones the latest is the parent.
+    """
+    plain = lambda lines: F.array_distinct(F.filter(F.transform(lines, _plain), lambda line: line != ""))
+    read = F.filter(F.transform(F.split("text", r"\r?\n"), _read_line), lambda line: line["level"] == 1)
+    quoted = replies.select(F.col("message_id").alias("copy_of"), plain(F.transform(read, lambda line: line["text"])).alias("quoted")).checkpoint()
+    own = originals.select("message_id", plain(F.split("text", "\n")).alias("own"))
+    asked = quoted.select("copy_of", F.explode("quoted").alias("line"))
+    owners = own.select("message_id", F.explode("own").alias("line")).join(asked.select("line").distinct(), "line", "left_semi").groupBy("line").agg(F.min("message_id").alias("message_id"))
+    proposed = asked.join(owners, "line").filter("message_id < copy_of").select("copy_of", "message_id").distinct()
+    matched = F.size(F.array_intersect("quoted", "own"))
+    best = proposed.join(quoted, "copy_of").join(own, "message_id").groupBy("copy_of").agg(F.max(F.struct(matched.alias("n"), "message_id")).alias("best"))
+    return best.select("copy_of", F.col("best.message_id").alias("line_parent"))
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
@@ -67,6 +90,11 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     messages that haven't reached their first one take part.
     """
     linked = link_replies(parse_quotes(messages).checkpoint()).checkpoint()
+    unmatched = linked.filter("unmatched AND message_id = copy_of").select("message_id")
+    if not unmatched.isEmpty():
+        parents = match_lines(messages.select("message_id", "text").join(unmatched, "message_id", "left_semi"), linked.filter("message_id = copy_of")).checkpoint()
+        linked = linked.join(parents, "copy_of", "left").withColumn("parent_id", F.coalesce("parent_id", "line_parent")).drop("line_parent")
+    linked = linked.drop("unmatched")
     first = F.col("parent_id").isNull()
     chain = linked.filter("message_id = copy_of").select(
         F.col("message_id").alias("node"), F.coalesce("parent_id", "message_id").alias("up"), (~first).cast("long").alias("depth"), first.alias("done"),

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plantsift.llm import benchmark_leaks, near_duplicates, personal_data, quality_rules, repeated_passages
+from plantsift.llm import benchmark_leaks, near_duplicates, personal_data, quality_rules, quoted_threads, repeated_passages
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -166,3 +166,15 @@ def test_separate_pairs_with_shared_boilerplate(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = near_duplicates.near_duplicates(docs, least_percent=80)
     assert {r.doc_id: r.component_id for r in found.collect()} == {k: k - k % 2 for k in range(1400)}
+
+
+def test_partial_quotes(spark):
+    """Replies find what they answer by one paragraph, by lines they answer between, and without older quotes. The messages are made up."""
+    texts = {
+        1: "The pump leaks.\n\nThe valve is stuck.\nThanks", 2: "Another matter\nThanks", 3: "Since when?\n> The valve is stuck.",
+        4: "> The pump leaks.\nBadly?\n> Thanks\nWelcome", 5: "Since May.\n> Since when?", 6: "No idea\n> never written",
+    }
+    found = quoted_threads.build_conversations(spark.createDataFrame(list(texts.items()), "message_id long, text string")).collect()
+    assert {r.message_id: (r.parent_id, r.conversation_id, r.depth) for r in found} == {
+        1: (None, 1, 0), 2: (None, 2, 0), 3: (1, 1, 1), 4: (1, 1, 1), 5: (3, 1, 2), 6: (None, 6, 0),
+    }
