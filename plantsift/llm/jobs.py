@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantsift.functions.sizing import bounded_broadcast, shared_dir
-from plantsift.llm import benchmark_leaks, near_duplicates, personal_data, quality_rules, repeated_passages, source_mixing, token_files, url_templates, warc
+from plantsift.llm import (
+    benchmark_leaks, exact_duplicates, near_duplicates, personal_data, quality_rules, repeated_passages, source_divergence, source_mixing,
+    token_files, url_templates, warc,
+)
 
 SITE_RULES = {
     "org/": "allow",
@@ -107,3 +110,17 @@ def write_and_list_tokens(spark: SparkSession, docs: DataFrame, tokenizer_dir: s
 def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token files of all documents, with the tokenizer in the folder that TOKENIZER_DIR names."""
     return write_and_list_tokens(spark, table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def exact_duplicates_of_new_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact duplicates among all documents, added to an index that is made for them."""
+    path = new_folder(spark, "digests")
+    exact_duplicates.create_index(spark, path)
+    return exact_duplicates.add_documents(table(spark, data_dir, "documents"), path).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"),
+    )
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words, over all documents."""
+    return source_divergence.compare_sources(table(spark, data_dir, "documents"))
