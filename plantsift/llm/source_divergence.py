@@ -80,7 +80,7 @@ def _ranges(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Uses and documents of every term in every language and source, and one row with an empty term for each source."""
+    """Uses and documents of every term in every language and source."""
     texts = pc.fill_null(batch["text"].cast(pa.large_string()), "")
     ended = pc.binary_join_element_wise(texts, *(pa.scalar(s, pa.large_string()) for s in ("", " ")))
     offsets = np.frombuffer(ended.buffers()[1], np.int64)[: len(ended) + 1]
@@ -104,19 +104,15 @@ def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
     docs = np.add.reduceat(new_row.astype(np.int64), runs) if len(runs) else runs
     body = data.tobytes()
     terms = [body[s:e] for s, e in zip(starts[order[runs]].tolist(), ends[order[runs]].tolist())]
-
-    seen = np.unique(groups)
-    group, none = np.append(group[runs], seen), np.zeros(len(seen), np.int64)
     return pa.record_batch({
-        "lang": langs.dictionary.take(pa.array(group // len(sources.dictionary))),
-        "source": sources.dictionary.take(pa.array(group % len(sources.dictionary))),
-        "term": pa.array(terms + [b""] * len(seen), pa.binary()).cast(pa.string()),
-        "uses": np.append(uses, none), "docs": np.append(docs, none),
+        "lang": langs.dictionary.take(pa.array(group[runs] // len(sources.dictionary))),
+        "source": sources.dictionary.take(pa.array(group[runs] % len(sources.dictionary))),
+        "term": pa.array(terms, pa.binary()).cast(pa.string()), "uses": uses, "docs": docs,
     })
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``term``, its ``uses`` and ``docs``; an empty term stands for the source itself."""
+    """``lang``, ``source``, ``term``, its ``uses`` and ``docs``."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in _ranges(batch["text"]):
@@ -164,9 +160,8 @@ def compare_sources(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms: in
     ``top_terms`` terms that the source uses more than its language does.
     """
     shared_dir(docs.sparkSession)
-    counts = count_terms(docs).checkpoint()
     same = Window.partitionBy("lang", "term")
-    kept = counts.filter("term != ''").select(
+    kept = count_terms(docs).select(
         "lang", "source", "term", "uses", F.sum("uses").over(same).alias("lang_uses"), F.sum("docs").over(same).alias("lang_docs"),
         (F.col("source") == F.min("source").over(same)).alias("first"),
     ).filter(F.col("lang_docs") >= least_docs).checkpoint()
@@ -174,7 +169,8 @@ def compare_sources(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms: in
     sizes = kept.groupBy("lang", "source").agg(F.sum("uses").alias("n"), F.count_if("first").alias("v"), F.count("*").alias("rows"))
     whole = Window.partitionBy("lang")
     zero = lambda name: F.coalesce(name, F.lit(0))
-    groups = counts.filter("term = ''").select("lang", "source").join(sizes, ["lang", "source"], "left").select(
+    found = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source"))).distinct()
+    groups = found.join(sizes, ["lang", "source"], "left").select(
         "lang", "source", zero("n").alias("n"), F.sum(zero("n")).over(whole).alias("lang_n"), F.sum(zero("v")).over(whole).alias("terms"),
         (F.sum(zero("rows")).over(whole) / BUCKET_ROWS).cast("long").alias("last_bucket"),
     ).checkpoint()
