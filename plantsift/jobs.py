@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plantsift.operators import catalog as cat
 from plantsift.operators import clustering as clus
+from plantsift.operators import deliveries as dlv
 from plantsift.operators import matching as match
 from plantsift.operators import profiles as prof
 from plantsift.operators import prompts as prm
@@ -369,6 +370,28 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return wb.ingest_latest(_files(spark, data_dir), fresh_dir(spark, "workbook-scan"))
 
 
+def delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every delivered file is read, and what is wrong with its header, names and answers."""
+    return dlv.check_deliveries(_files(spark, data_dir), _catalog(spark, data_dir), fresh_dir(spark, "delivery-check"))
+
+
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that a site added, withdrew or altered when it delivered a workbook again."""
+    return dlv.record_changes(_files(spark, data_dir), fresh_dir(spark, "delivery-changes"))
+
+
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every group's shares and gate on every delivery day, and what the day changed."""
+    return dlv.profile_history(_files(spark, data_dir), _catalog(spark, data_dir), fresh_dir(spark, "profile-history"))
+
+
+def recheck_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests whose gate stood differently when they were made than it does now."""
+    path = fresh_dir(spark, "profile-history")
+    profile_history(spark, data_dir).write.parquet(path)
+    return dlv.recheck_requests(_requests(spark, data_dir), classify_names(spark, data_dir), spark.read.parquet(path))
+
+
 def records_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched records written as CSV and read back."""
     enriched = prof.enriched_records(_records(spark, data_dir), _catalog(spark, data_dir))

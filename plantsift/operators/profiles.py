@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantsift.constants import CRITERIA, GATE_THRESHOLD
@@ -28,6 +28,18 @@ def group_profiles(records: DataFrame, catalog: DataFrame) -> DataFrame:
     return _shares(with_codes(joined).where("valid"), "group_name")
 
 
+def profile_sums(records: DataFrame, catalog: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` and group: sums of the coded criteria and the rows behind them, by the rules
+    of group_profiles.  Sums of parts add up, and can be taken back when a part is replaced."""
+    coded = with_codes(join_members(records, catalog).where(F.col("group_name").isNotNull())).where("valid")
+    return coded.groupBy(key, "group_name").agg(*[F.sum(c).alias(c) for c in CRITERIA], F.count(F.lit(1)).alias("records"))
+
+
+def shares_of_sums() -> list[Column]:
+    """The shares of Yes from columns as in profile_sums."""
+    return [(F.col(c) / F.col("records")).cast("double").alias(c) for c in CRITERIA]
+
+
 def name_profiles(records: DataFrame) -> DataFrame:
     """Share of Yes per criterion per raw equipment name (exact text)."""
     named = records.where(F.col("equipment_name").isNotNull())

@@ -20,7 +20,7 @@ from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,9 +41,12 @@ SCAN_SCHEMA = T.StructType(
         T.StructField(c, T.LongType() if c in ("source_row", "record_id") else T.StringType(), True)
         for c in SCAN_COLUMNS
     ]
-    + [T.StructField("scan_error", T.StringType(), True)]
+    + [T.StructField("scan_error", T.StringType(), True), T.StructField("missing_labels", T.ArrayType(T.StringType()), True)]
 )
 
+# Labels that a complete header row has.
+REQUIRED_LABELS = set(WORKBOOK_LABELS) - {"Inspector Note"}
+
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -73,19 +76,25 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     return relative_listing(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder), folder)
 
 
-def workbook_discovery(files: DataFrame) -> DataFrame:
-    """Workbooks the loader reads: paths 'raw/<folder>/<name>' (nothing deeper),
-    names ending exactly in '.xlsx', no lock files ('~$'), not the merged table."""
-    parts = F.split(F.col("path"), "/")
+def is_workbook(path: Column) -> Column:
+    """Whether the loader reads a file: 'raw/<folder>/<name>' (nothing deeper), a name
+    ending exactly in '.xlsx', no lock file ('~$'), not the merged table."""
+    parts = F.split(path, "/")
     name = F.element_at(parts, -1)
-    kept = (
+    return (
         (F.size(parts) == 3)
         & (F.element_at(parts, 1) == "raw")
         & name.endswith(WORKBOOK_SUFFIX)
         & ~name.contains(LOCK_MARK)
         & (name != MERGED_TABLE_NAME)
     )
-    return files.where(kept).select(
+
+
+def workbook_discovery(files: DataFrame) -> DataFrame:
+    """The workbooks that the loader reads; see is_workbook."""
+    parts = F.split(F.col("path"), "/")
+    name = F.element_at(parts, -1)
+    return files.where(is_workbook(F.col("path"))).select(
         "path", name.alias("file_name"), F.element_at(parts, 2).alias("folder"), "modification_time", "length"
     )
 
@@ -167,12 +176,14 @@ def _cell_value(c: ElementTree.Element, shared: list[str]) -> str | None:
 
 
 def _decode_rows(path: str, content: bytes) -> Iterator[dict]:
-    """Yield one dict per data row of the first sheet of one workbook."""
+    """Yield one dict per data row of the first sheet of one workbook, and a last one
+    that only names the labels its header row lacks."""
     file_name = path.rsplit("/", 1)[-1]
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = _shared_strings(zf)
         part = _first_sheet_part(zf)
         header: dict[int, str] = {}
+        missing = sorted(REQUIRED_LABELS)
         row_no = 0
         with zf.open(part) as sheet:
             for _, row in ElementTree.iterparse(sheet, events=("end",)):
@@ -188,10 +199,11 @@ def _decode_rows(path: str, content: bytes) -> Iterator[dict]:
                 row.clear()
                 if row_no == 1:
                     header = {i: WORKBOOK_LABELS[v] for i, v in values.items() if v in WORKBOOK_LABELS}
+                    missing = sorted(REQUIRED_LABELS - set(values.values()))
                     continue
                 if not cells:
                     continue
-                rec = {c: None for c in SCAN_COLUMNS}
+                rec = dict.fromkeys(SCAN_SCHEMA.names)
                 rec.update(source_path=path, source_file=file_name, source_row=row_no)
                 for i, col in header.items():
                     rec[col] = values.get(i)
@@ -201,6 +213,7 @@ def _decode_rows(path: str, content: bytes) -> Iterator[dict]:
                     except ValueError:
                         rec["record_id"] = None
                 yield rec
+    yield dict.fromkeys(SCAN_SCHEMA.names) | {"source_path": path, "source_file": file_name, "missing_labels": missing}
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -215,7 +228,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         buf = []
             except Exception as exc:  # any undecodable upload is quarantined, not fatal
                 buf = []
-                err = {c: None for c in SCAN_COLUMNS}
+                err = dict.fromkeys(SCAN_SCHEMA.names)
                 err.update(source_path=path, source_file=path.rsplit("/", 1)[-1])
                 err["scan_error"] = f"{type(exc).__name__}: {exc}"[:500]
                 yield _frame([err])
@@ -225,21 +238,31 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=[*SCAN_COLUMNS, "scan_error"], dtype=object)
+    return pd.DataFrame(rows, columns=SCAN_SCHEMA.names, dtype=object)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode every given workbook into rows (columns SCAN_COLUMNS plus
-    scan_error).  A file that cannot be decoded gives one row with scan_error
+    """Decode every given workbook into rows (columns SCAN_COLUMNS, scan_error and
+    missing_labels).  A file that cannot be decoded gives one row with scan_error
     set, from which quarantine_files() lists it; partial rows of such a file
-    are dropped with it."""
+    are dropped with it.  Every other file gives one row with missing_labels set."""
     return files.select("path", "content").mapInPandas(_decode_batches, SCAN_SCHEMA)
 
 
+def record_rows(decoded: DataFrame) -> DataFrame:
+    """Rows that hold a record, those of half-read files included."""
+    return decoded.where(F.col("scan_error").isNull() & F.col("missing_labels").isNull()).select(*SCAN_COLUMNS)
+
+
+def read_files(decoded: DataFrame) -> DataFrame:
+    """path and missing_labels of every file that could be decoded to its end."""
+    return decoded.where(F.col("missing_labels").isNotNull()).select(F.col("source_path").alias("path"), "missing_labels")
+
+
 def scanned_rows(decoded: DataFrame) -> DataFrame:
     """Rows of the files that decoded cleanly."""
     bad = decoded.where(F.col("scan_error").isNotNull()).select("source_path").distinct()
-    return decoded.where(F.col("scan_error").isNull()).join(bad, "source_path", "left_anti").select(*SCAN_COLUMNS)
+    return record_rows(decoded).join(bad, "source_path", "left_anti")
 
 
 def quarantine_files(decoded: DataFrame) -> DataFrame:
@@ -273,4 +296,4 @@ def ingest_latest(files: DataFrame, out_dir: str) -> DataFrame:
     decoded = decode_once(files, out_dir)
     readable = workbook_discovery(files).join(quarantine_files(decoded), "path", "left_anti")
     latest = readable.groupBy("file_name").agg(F.max(F.struct("modification_time", "path")).alias("v"))
-    return decoded.select(*SCAN_COLUMNS).join(latest.select(F.col("v.path").alias("source_path")), "source_path", "left_semi")
+    return record_rows(decoded).join(latest.select(F.col("v.path").alias("source_path")), "source_path", "left_semi")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantsift.constants import CRITERIA
-from plantsift.operators.records import join_members, with_codes
+from plantsift.operators.profiles import profile_sums, shares_of_sums
 from plantsift.sources.tables import SCHEMAS
 from plantsift.sources.workbooks import (
     SCAN_COLUMNS,
@@ -48,24 +48,12 @@ def read_folder_stream(spark: SparkSession, folder: str) -> DataFrame:
     return relative_listing(files, folder)
 
 
-def _partials(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per file and group: sums of the coded criteria and the row count (exact
-    member match, rows with an invalid criterion left out)."""
-    coded = with_codes(join_members(records, catalog).where(F.col("group_name").isNotNull())).where("valid")
-    return coded.groupBy("source_path", "group_name").agg(
-        *[F.sum(c).alias(c) for c in CRITERIA], F.count(F.lit(1)).alias("records")
-    )
-
-
 def profiles_from_partials(partials: DataFrame) -> DataFrame:
     """Group shares from per-file partial sums."""
     total = partials.groupBy("group_name").agg(
         *[F.sum(c).alias(c) for c in CRITERIA], F.sum("records").alias("records")
     )
-    return total.select(
-        "group_name", *[(F.col(c) / F.col("records")).cast("double").alias(c) for c in CRITERIA],
-        F.col("records").cast("long").alias("records"),
-    )
+    return total.select("group_name", *shares_of_sums(), "records")
 
 
 def _current(spark: SparkSession, out: str, name: str) -> DataFrame:
@@ -99,7 +87,7 @@ def start_ingest(
         unreadable = add(quarantine_files(decoded), "quarantine")
         records = add(scanned_rows(decoded), "records")
         decoded.unpersist()
-        add(_partials(records, catalog), "partials")
+        add(profile_sums(records, catalog, "source_path"), "partials")
         readable = found.join(unreadable, "path", "left_anti")
         add(readable.select(F.col("file_name").alias("source_file"), "path", "modification_time"), "versions")
 

@@ -1,5 +1,9 @@
 """Small inputs built by the tests.  All names, sites and answers are made up."""
 
+import io
+import zipfile
+from datetime import datetime, timedelta
+
 from plantsift.constants import CRITERIA
 from plantsift.sources.tables import SCHEMAS
 
@@ -61,4 +65,32 @@ def questions(spark):
     return spark.createDataFrame(QUESTIONS, SCHEMAS["tree_questions"])
 
 
+LABELS = ["Equipment Group", *(f"Criteria {c}" for c in ["1", "2", "3", "4", "5", "6", "7", "8a", "8b"])]
+_MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+_REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+
+def workbook(rows, labels=tuple(LABELS)) -> bytes:
+    """An .xlsx file with one sheet: a header of ``labels`` and ``rows`` of texts, numbers or None."""
+    def cell(v):
+        if v is None:
+            return "<c/>"
+        return f"<c><v>{v}</v></c>" if isinstance(v, int) else f'<c t="inlineStr"><is><t xml:space="preserve">{v}</t></is></c>'
+
+    lines = "".join("<row>" + "".join(map(cell, row)) + "</row>" for row in [labels, *rows])
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("xl/workbook.xml", f'<workbook {_MAIN} xmlns:r="{_REL}"><sheets><sheet name="R" sheetId="1" r:id="a"/></sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                    '<Relationship Id="a" Target="worksheets/sheet1.xml"/></Relationships>')
+        zf.writestr("xl/worksheets/sheet1.xml", f"<worksheet {_MAIN}><sheetData>{lines}</sheetData></worksheet>")
+    return buf.getvalue()
+
+
+def delivered(spark, files):
+    """A listing of ``files``: (path, hour of modification, content)."""
+    rows = [(path, datetime(2024, 1, 1) + timedelta(hours=hour), len(content), content) for path, hour, content in files]
+    return spark.createDataFrame(rows, SCHEMAS["workbook_files"])
+
+
 __all__ = ["CRITERIA"]
