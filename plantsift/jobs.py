@@ -145,7 +145,7 @@ def classify_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_names_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """classify_names comparing only candidates sharing character trigrams."""
+    """classify_names by a similarity join, for catalogues too large to compare with every name."""
     return match.classify_names_blocked(
         _requests(spark, data_dir), _catalog(spark, data_dir), _aliases(spark, data_dir)
     )

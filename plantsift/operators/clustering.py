@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from plantsift.constants import PAIR_THRESHOLD
 from plantsift.functions.components import connected_components
+from plantsift.functions.similar import similar_texts
 from plantsift.functions.sizing import bounded_broadcast, shared_dir
 from plantsift.operators.matching import norm_name
 
@@ -46,12 +47,12 @@ def _rare_bigrams(keys: DataFrame, threshold: int) -> DataFrame:
 
 def similar_pairs(keys: DataFrame, threshold: int = PAIR_THRESHOLD) -> DataFrame:
     """All unordered pairs of distinct keys with sim >= threshold: name_a < name_b,
-    score.  Exact for thresholds of 67 or more."""
-    if threshold < 67:
-        raise ValueError("the bigram join is exact only for thresholds of 67 or more")
+    score.  Below a threshold of 67, where similar keys may share no bigram, they meet by shared pieces."""
     shared_dir(keys.sparkSession)
-    # Read five times below; the records behind it are read once.
+    # Read several times below; the records behind it are read once.
     k = keys.select(F.col("name_key").alias("key")).distinct().withColumn("len", F.length("key")).checkpoint()
+    if threshold < 67:
+        return similar_texts(k.select("key"), k.select("key"), threshold).where("a < b").toDF("name_a", "name_b", "score")
     grams = _rare_bigrams(k, threshold)
     a = grams.select(F.col("key").alias("name_a"), F.col("len").alias("len_a"), "gram")
     b = grams.select(F.col("key").alias("name_b"), F.col("len").alias("len_b"), "gram")

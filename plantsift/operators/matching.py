@@ -12,8 +12,8 @@ MATCH_THRESHOLD the name is unknown.
 
 Matching is row-local: the candidate list is a bounded lookup table, embedded as
 an array so each distinct name is scored inside one expression without a join.
-``classify_names_blocked`` serves catalogues too large for that, by joining names
-and candidates on shared character trigrams.
+Larger catalogues are first searched by a similarity join on shared pieces; only
+names without a close candidate are compared with the rest, block by block.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ from plantsift.constants import (
     RUN_THRESHOLD,
     UNKNOWN_EQUIPMENT,
 )
-from plantsift.functions.sizing import bounded_broadcast, collect_bounded
+from plantsift.functions.similar import sim_int, similar_texts
+from plantsift.functions.sizing import bounded_broadcast, collect_bounded, shared_dir
 from plantsift.operators.catalog import member_lookup
 
 # Candidates that one array may hold; larger catalogues are compared block by block.
@@ -42,34 +43,26 @@ def norm_name(c: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(c), r"(?U)\s+", " "))
 
 
-def _sim_int(a: Column, b: Column, a_len: Column | None = None, b_len: Column | None = None) -> Column:
-    """floor(100 * (m - d) / m) on normalised texts; 0 when both are empty."""
-    m = F.greatest(F.length(a) if a_len is None else a_len, F.length(b) if b_len is None else b_len)
-    return F.when(m == 0, F.lit(0)).otherwise(
-        F.floor((F.lit(100) * (m - F.levenshtein(a, b))) / m)
-    ).cast("int")
-
-
-def word_runs(normed: Column, min_len: int = 0, max_len: int | None = None) -> Column:
+def word_runs(normed: Column, min_len: int, max_len: int) -> Column:
     """Runs of consecutive words of a normalised name, shorter than the whole name.
 
-    Only runs whose length lies in [min_len, max_len] are kept: a run can reach
-    RUN_THRESHOLD against a candidate only if their lengths differ by at most
-    20%, so callers pass bounds derived from the candidate lengths.
+    Only distinct runs whose length lies in [min_len, max_len] are kept: a run can
+    reach RUN_THRESHOLD against a candidate only if their lengths differ by at most
+    20%, so callers pass bounds derived from the candidate lengths.  A run of k
+    words has at least 2k - 1 characters, so none is built from more words than fit.
     """
-    words = F.split(normed, " ")
-    n = F.size(words)
-    runs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), n),
-            lambda i: F.transform(
-                F.sequence(i, n),
-                lambda j: F.when(j - i + 1 < n, F.array_join(F.slice(words, i, j - i + 1), " ")),
-            ),
+    most = F.lit((max_len + 1) // 2)
+
+    def runs(words: Column) -> Column:
+        n = F.size(words)
+        from_word = lambda i: F.transform(
+            F.sequence(F.lit(1), F.least(most, n - i + 1, n - 1)), lambda k: F.array_join(F.slice(words, i, k), " ")
         )
-    )
-    upper = F.lit(10**9) if max_len is None else F.lit(max_len)
-    return F.filter(runs, lambda r: r.isNotNull() & (F.length(r) >= min_len) & (F.length(r) <= upper))
+        short = F.filter(F.flatten(F.transform(F.sequence(F.lit(1), n), from_word)), lambda r: F.length(r).between(min_len, max_len))
+        return F.when((n > 1) & (most > 0), F.array_distinct(short)).otherwise(F.array().cast("array<string>"))
+
+    # As the element of an array, the split name is computed once, not for every run.
+    return F.transform(F.array(F.split(normed, " ")), runs)[0]
 
 
 def _run_bounds(min_cand: int, max_cand: int) -> tuple[int, int]:
@@ -121,14 +114,14 @@ def _candidate_array(cands: DataFrame) -> tuple[Column, int, int]:
 def _candidate_score(name_norm: Column, runs: Column, c: Column) -> Column:
     """Score of one candidate struct for a name: whole-name sim, or a word run's
     sim where that reaches RUN_THRESHOLD."""
-    whole = _sim_int(name_norm, c["cand_norm"], b_len=c["cand_len"])
+    whole = sim_int(name_norm, c["cand_norm"])
     # A run can reach RUN_THRESHOLD only if its length is within 20% of the candidate's.
     close = F.filter(
         runs,
         lambda r: F.abs(F.length(r) - c["cand_len"]) * 100
         <= (100 - RUN_THRESHOLD) * F.greatest(F.length(r), c["cand_len"]),
     )
-    run_best = F.array_max(F.transform(close, lambda r: _sim_int(r, c["cand_norm"], b_len=c["cand_len"])))
+    run_best = F.array_max(F.transform(close, lambda r: sim_int(r, c["cand_norm"])))
     run_ok = F.when(run_best >= RUN_THRESHOLD, run_best)
     return F.greatest(whole, run_ok)
 
@@ -176,37 +169,66 @@ def _settle(names: DataFrame, best: Column) -> DataFrame:
     )
 
 
-def _best_by_block(names: DataFrame, cands: DataFrame) -> tuple[DataFrame, Column]:
-    """Names with their best candidate out of a catalogue of any size.
+def _spread(texts: DataFrame) -> DataFrame:
+    """The rows over every core, whatever size a distinct step leaves them at: scoring is CPU-bound per text."""
+    spark = texts.sparkSession
+    return texts.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism))
+
+
+def _best_by_block(names: DataFrame, cands: DataFrame, least: int) -> DataFrame:
+    """Each name's best candidate by the whole name alone, as ``_top``, in a catalogue of any size.
 
-    Every name meets every block of at most about MAX_INLINE_CANDIDATES candidates, and the
-    best of its blocks wins; the rank key makes that the same match as over one array.
+    Candidates are cut into blocks of at most about MAX_INLINE_CANDIDATES of similar length.  A name
+    meets the blocks whose lengths allow a score of ``least``, and the best of its blocks wins; the
+    rank key makes that the same match as over one array.
     """
-    blocks = -(-2 * cands.count() // MAX_INLINE_CANDIDATES)
     fields = ("group_name", "cand", "cand_norm", "cand_len")
-    arrays = cands.groupBy(F.pmod(F.xxhash64("cand", "group_name"), F.lit(blocks)).alias("_block")).agg(
+    width = F.lit(-(-2 * cands.count() // MAX_INLINE_CANDIDATES))
+    # Blocks are lengths, split further where one length alone would fill more than a block.
+    arrays = cands.groupBy("cand_len", F.pmod(F.xxhash64("cand", "group_name"), width).alias("part")).agg(
         F.collect_list(F.struct(*fields)).alias("_cands")
     )
-    lo, hi = _run_bounds(*cands.agg(F.min("cand_len"), F.max("cand_len")).first())
-    prepared = names.withColumn("_n", norm_name(F.col("equipment_name"))).withColumn("_runs", word_runs(F.col("_n"), lo, hi))
-    met = prepared.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"))).join(arrays, "_block")
-    best = met.groupBy("equipment_name").agg(F.min(best_match(F.col("_n"), F.col("_runs"), F.col("_cands"))).alias("_top"))
-    return names.join(best, "equipment_name"), F.col("_top")
+    sized = names.withColumn("_n", norm_name(F.col("equipment_name"))).withColumn("_len", F.length("_n"))
+    lengths = sized.select("_len").distinct().join(
+        bounded_broadcast(cands.select("cand_len").distinct()),
+        F.least("_len", "cand_len") * 100 >= F.greatest("_len", "cand_len") * least,
+    )
+    met = sized.join(bounded_broadcast(lengths), "_len").join(arrays, "cand_len")
+    no_runs = F.array().cast("array<string>")
+    return met.groupBy("equipment_name").agg(F.min(best_match(F.col("_n"), no_runs, F.col("_cands"))).alias("_top"))
+
+
+def _classify_many(names: DataFrame, cands: DataFrame, least: int = 0) -> DataFrame:
+    """Match names to a catalogue of any size, exactly.
+
+    Candidates that reach RUN_THRESHOLD against the whole name or one of its word runs are found by a
+    similarity join, which compares only texts that share a piece.  They settle every name that has one,
+    since no other candidate scores higher.  The other names are compared as a whole, block by block;
+    with ``least`` above 0, scores below it may be missed there.
+    """
+    shared_dir(names.sparkSession)
+    cands = cands.where("cand_len > 0").checkpoint()
+    lo, hi = _run_bounds(*(n or 0 for n in cands.agg(F.min("cand_len"), F.max("cand_len")).first()))
+    whole = norm_name(F.col("equipment_name"))
+    texts = names.select("equipment_name", F.explode(F.array_union(F.array(whole), word_runs(whole, lo, hi))).alias("a")).where(F.length("a").between(max(lo, 1), hi)).checkpoint()
+    near = similar_texts(_spread(texts.select("a").distinct()), cands.select("cand_norm").distinct(), RUN_THRESHOLD)
+    found = texts.join(near, "a").join(cands, F.col("b") == F.col("cand_norm"))
+    close = found.groupBy("equipment_name").agg(
+        F.min(_rank_key(F.col("score"), F.col("cand_len"), F.col("group_name"), F.col("cand"))).alias("_top")
+    ).checkpoint()
+    rest = _best_by_block(names.join(close, "equipment_name", "left_anti"), cands, least)
+    return _settle(names.join(close.unionByName(rest), "equipment_name", "left"), F.col("_top"))
 
 
 def classify_distinct(names: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
     """Match each row of ``names`` (column equipment_name, distinct, non-null)."""
     cands = candidates(catalog, aliases)
     if cands.count() > MAX_INLINE_CANDIDATES:
-        return _settle(*_best_by_block(names, cands))
+        return _classify_many(names, cands)
     arr, lo, hi = _candidate_array(cands)
     lo, hi = _run_bounds(lo, hi)
-    spark = names.sparkSession
-    # Scoring is CPU-bound per name: spread names over every core, whatever size
-    # the distinct step leaves them at.
-    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     prepared = (
-        names.repartition(width)
+        _spread(names)
         .withColumn("_n", norm_name(F.col("equipment_name")))
         .withColumn("_runs", word_runs(F.col("_n"), lo, hi))
     )
@@ -220,57 +242,13 @@ def classify_names(requests: DataFrame, catalog: DataFrame, aliases: DataFrame)
     return classify_distinct(names, catalog, aliases)
 
 
-# ---------------------------------------------------------------------------
-# Blocked matching for large catalogues
-# ---------------------------------------------------------------------------
+def classify_names_blocked(requests: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
+    """classify_names for catalogues too large to compare with every name, whatever their size.
 
-
-def _trigrams(normed: Column) -> Column:
-    """Distinct character trigrams of a normalised text padded with one space."""
-    padded = F.concat(F.lit(" "), normed, F.lit(" "))
-    n = F.length(padded)
-    return F.array_distinct(
-        F.transform(F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))), lambda i: F.substring(padded, i, 3))
-    )
-
-
-def classify_names_blocked(
-    requests: DataFrame, catalog: DataFrame, aliases: DataFrame, min_shared: int = 2
-) -> DataFrame:
-    """classify_names comparing each name only with candidates that share at least
-    ``min_shared`` character trigrams (or all of a short name's trigrams).
-
-    Names and candidates meet through a join on trigram, so neither side is ever
-    held whole by one task; exact normalised matches always share all trigrams and
-    so are always compared.
-    """
-    names = (
-        requests.select("equipment_name").where(F.col("equipment_name").isNotNull()).distinct()
-        .withColumn("name_norm", norm_name(F.col("equipment_name")))
-    )
-    cands = candidates(catalog, aliases)
-    name_grams = names.select(
-        "equipment_name", "name_norm", F.explode(_trigrams(F.col("name_norm"))).alias("gram"),
-        F.size(_trigrams(F.col("name_norm"))).alias("n_grams"),
-    )
-    cand_grams = cands.select("group_name", "cand", "cand_norm", "cand_len",
-                              F.explode(_trigrams(F.col("cand_norm"))).alias("gram"))
-    pairs = (
-        name_grams.join(cand_grams, "gram")
-        .groupBy("equipment_name", "name_norm", "n_grams", "group_name", "cand", "cand_norm", "cand_len")
-        .agg(F.count(F.lit(1)).alias("shared"))
-        .where((F.col("shared") >= F.least(F.lit(min_shared), F.col("n_grams"))))
-    )
-    runs = word_runs(F.col("name_norm"))
-    c = F.struct("cand_norm", "cand_len")
-    keyed = pairs.select(
-        "equipment_name",
-        _rank_key(_candidate_score(F.col("name_norm"), runs, c), F.col("cand_len"), F.col("group_name"),
-                  F.col("cand")).alias("k"),
-    )
-    best = keyed.groupBy("equipment_name").agg(F.min("k").alias("_best"))
-    matched = names.select("equipment_name").join(best, "equipment_name", "left")
-    return _settle(matched, F.col("_best"))
+    Groups and members equal those of classify_names.  Names without a group report the best score
+    among the candidates compared, those whose length allows a match."""
+    names = requests.select("equipment_name").where(F.col("equipment_name").isNotNull()).distinct()
+    return _classify_many(names, candidates(catalog, aliases), MATCH_THRESHOLD)
 
 
 # ---------------------------------------------------------------------------

@@ -1,6 +1,10 @@
+import random
+
+import brute
 import pytest
 
 from fixtures import aliases, catalog
+from plantsift.functions.similar import similar_texts
 from plantsift.operators import matching
 from plantsift.sources.tables import SCHEMAS
 
@@ -39,15 +43,45 @@ def test_alias_of_unknown_group_is_ignored(spark):
     assert got[0]["group_name"] is None
 
 
-def test_blocked_matching_agrees_on_probes(spark):
-    req = _requests(spark, list(PROBES))
-    full = {r["equipment_name"]: (r["group_name"], r["member"]) for r in
-            matching.classify_names(req, catalog(spark), aliases(spark)).collect()}
-    blocked = {r["equipment_name"]: (r["group_name"], r["member"], r["score"]) for r in
-               matching.classify_names_blocked(req, catalog(spark), aliases(spark)).collect()}
-    agree = sum(1 for n in full if full[n] == blocked[n][:2])
-    assert agree / len(full) >= 0.9
-    assert all(s >= 55 for g, _, s in blocked.values() if g is not None)
+def made_up_names(rng, n):
+    """Names of one to five words out of few letters, so that many are alike."""
+    word = lambda: "".join(rng.choices("abcé", k=rng.randrange(1, 9)))
+    return sorted({" ".join(word() for _ in range(rng.randrange(1, 6))) for _ in range(n)})
+
+
+@pytest.mark.parametrize("threshold", [30, 55, 71, 80, 100])
+def test_similarity_join_finds_every_pair(spark, threshold):
+    rng = random.Random(threshold)
+    left, right = made_up_names(rng, 120), made_up_names(rng, 120)
+    frame = lambda texts: spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {tuple(r) for r in similar_texts(frame(left), frame(right), threshold).collect()}
+    assert got == {(a, b, brute.sim(a, b)) for a in left for b in right if brute.sim(a, b) >= threshold}
+
+
+def test_large_catalogues_match_as_brute_force(spark, monkeypatch):
+    """Both ways of searching a catalogue in blocks; small blocks stand for a large catalogue."""
+    rng = random.Random(7)
+    members = made_up_names(rng, 150)
+    names = [*made_up_names(rng, 150), *PROBES, "", " ", *(f"x {m.upper()} y" for m in members[:20])]
+    groups = [("One", members[::2]), ("Two", members[1::2]), ("Two", members[:9]), ("None", None)]
+    cat = spark.createDataFrame(groups, SCHEMAS["group_catalog"])
+    cands = [(g, m) for g, ms in groups for m in ms or []]
+    expected = {n: brute.classify(n, cands) for n in set(names)}
+    monkeypatch.setattr(matching, "MAX_INLINE_CANDIDATES", 40)
+    got = {r[0]: tuple(r)[1:] for r in matching.classify_names(_requests(spark, names), cat, aliases(spark)).collect()}
+    assert got == expected
+    blocked = {r[0]: tuple(r)[1:] for r in matching.classify_names_blocked(_requests(spark, names), cat, aliases(spark)).collect()}
+    assert {n: r[:2] for n, r in blocked.items()} == {n: r[:2] for n, r in expected.items()}
+    assert all(blocked[n] == expected[n] for n in expected if expected[n][0])
+
+
+def test_very_long_names(spark):
+    """A pasted page takes seconds, and is still searched for the catalogue's names."""
+    words = " ".join(f"w{k}" for k in range(10_000))
+    names = [words, words + " Main  COOLER", "q" * 300_000]
+    got = {r["equipment_name"]: (r["group_name"], r["score"]) for r in
+           matching.classify_names(_requests(spark, names), catalog(spark), aliases(spark)).collect()}
+    assert got == {names[0]: (None, 0), names[1]: ("Cooling", 100), names[2]: (None, 0)}
 
 
 @pytest.mark.parametrize("text,key", [("  Centrifugal\tPump ", "centrifugal pump"), ("A B", "a b"), (None, None)])
