@@ -17,10 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantsift.functions.sizing import shared_dir
-from plantsift.llm.words import read_words, slices, window_hashes
+from plantsift.llm.words import mix, read_words, slices, window_hashes
 
 PLACES = "bucket int, hashes binary, doc_ids binary, positions binary"
 
+# Text whose windows share a bucket, and documents whose hits are brought together, in one task.
+BUCKET_BYTES = 8 << 20
+GROUP_DOCUMENTS = 4096
+
 
 def _planes(values: np.ndarray) -> bytes:
     """Numbers byte plane by byte plane: planes that hardly change shrink to nothing in the shuffle."""
@@ -32,12 +36,16 @@ def _values(planes: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
+def _parts(keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct keys, and for each the indices that have it."""
+    order = np.argsort(keys, kind="stable")
+    used, first = np.unique(keys[order], return_index=True)
+    return used, np.split(order, first[1:]) if len(used) else []
+
+
 def _deal(hashes: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray, buckets: int, kind: type) -> pa.RecordBatch:
     """Places of windows packed by bucket, a part of the hash range. ``kind`` sets how many bits of the hash travel."""
-    bucket = ((hashes >> np.uint64(40)) % np.uint64(buckets)).astype(np.uint16 if buckets < 2**16 else np.int64)
-    order = np.argsort(bucket, kind="stable")
-    used, first = np.unique(bucket[order], return_index=True)
-    parts = [order[a:b] for a, b in zip(first, [*first[1:], len(order)], strict=True)]
+    used, parts = _parts(((hashes >> np.uint64(40)) % np.uint64(buckets)).astype(np.uint16 if buckets < 2**16 else np.int64))
     short = hashes.astype(kind)
     return pa.record_batch({
         "bucket": pa.array(used.astype(np.int32)), "hashes": pa.array([short[p].tobytes() for p in parts], pa.binary()),
@@ -45,9 +53,12 @@ def _deal(hashes: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray, bucket
     })
 
 
-def _repeats(places: DataFrame, kind: type, block: int | None) -> DataFrame:
+def _repeats(places: DataFrame, kind: type, block: int | None, groups: int) -> DataFrame:
     """Places whose hash occurs twice or more, as ``doc_id`` and packed ``positions``. With ``block``, only
-    hashes that a reference block has: one whose position is a multiple of it."""
+    hashes that a reference block has: one whose position is a multiple of it.
+
+    A bucket's hits travel packed by one of ``groups`` groups of documents, so their rows don't grow with
+    the number of buckets that a document is in."""
     def find(table: pa.Table) -> pa.Table:
         rows = table.to_pydict()
         hashes = np.concatenate([np.frombuffer(x, kind) for x in rows["hashes"]])
@@ -61,13 +72,20 @@ def _repeats(places: DataFrame, kind: type, block: int | None) -> DataFrame:
             live &= np.add.reduceat(positions[order] % block == 0, new, dtype=np.int64) > 0
         found = order[np.repeat(live, size)]
         doc_ids, positions = np.concatenate([_values(x, np.int64) for x in rows["doc_ids"]])[found], positions[found]
-        order = np.argsort(doc_ids, kind="stable")
-        doc_ids, positions = doc_ids[order], positions[order]
-        used, first = np.unique(doc_ids, return_index=True)
-        return pa.table({"doc_id": used, "positions": pa.array([x.tobytes() for x in np.split(positions, first[1:])] if len(used) else [], pa.binary())})
+        used, parts = _parts((mix(doc_ids.view(np.uint64)) % np.uint64(groups)).astype(np.int64))
+        return pa.table({
+            "part": used, "doc_ids": pa.array([_planes(doc_ids[p]) for p in parts], pa.binary()),
+            "positions": pa.array([_planes(positions[p]) for p in parts], pa.binary()),
+        })
+
+    def by_document(table: pa.Table) -> pa.Table:
+        rows = table.to_pydict()
+        positions = np.concatenate([_values(x, np.uint32) for x in rows["positions"]])
+        used, parts = _parts(np.concatenate([_values(x, np.int64) for x in rows["doc_ids"]]))
+        return pa.table({"doc_id": used, "positions": pa.array([positions[p].tobytes() for p in parts], pa.binary())})
 
-    by_bucket = places.groupBy("bucket").applyInArrow(find, "doc_id long, positions binary")
-    return by_bucket.groupBy("doc_id").agg(F.collect_list("positions").alias("positions"))
+    found = places.groupBy("bucket").applyInArrow(find, "part long, doc_ids binary, positions binary")
+    return found.groupBy("part").applyInArrow(by_document, "doc_id long, positions binary")
 
 
 def _covering(starts: np.ndarray, length: int, n: int) -> np.ndarray:
@@ -79,7 +97,7 @@ def _covering(starts: np.ndarray, length: int, n: int) -> np.ndarray:
 
 
 def _positions(packed: pa.Scalar) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x, np.uint32) for x in packed.as_py()]).astype(np.int64)
+    return np.frombuffer(packed.as_buffer(), np.uint32).astype(np.int64)
 
 
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -89,11 +107,11 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     another document; all occurrences go. Null texts count as empty; document ids are unique.
     Windows are compared by 64-bit hash.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
+    shared_dir(docs.sparkSession)
     block = (window + 1) // 2
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    size, count = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    buckets, groups = (size or 0) // BUCKET_BYTES + 1, count // GROUP_DOCUMENTS + 1
 
     def probes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,6 +154,6 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
                 texts.append(b" ".join(words))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": pa.array(sizes, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "text": pa.array(texts, pa.binary()).cast(pa.string())})
 
-    hits = _repeats(docs.mapInArrow(probes, PLACES), np.uint32, block).checkpoint()
-    repeated = _repeats(docs.join(hits, "doc_id", "left").mapInArrow(passages, PLACES), np.uint64, None)
+    hits = _repeats(docs.mapInArrow(probes, PLACES), np.uint32, block, groups).checkpoint()
+    repeated = _repeats(docs.join(hits, "doc_id", "left").mapInArrow(passages, PLACES), np.uint64, None, groups)
     return docs.join(repeated, "doc_id", "left").mapInArrow(keep, "doc_id long, n_words long, n_removed long, text string")
