@@ -38,9 +38,7 @@ _PLAIN = re.compile(f"([{_LETTERS}]+)([.,!?;:#$%&*|]+)?")
 
 @functools.cache
 def _tokenizer(file: str) -> Tokenizer:
-    found = Tokenizer.from_file(file)
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(file)
 
 
 class WordIds(dict):

@@ -30,10 +30,9 @@ def test_broken_records_are_named():
 
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR has no tokenizer")
 def test_token_files(spark, tmp_path):
-    texts = ["Then, the end.", None, "", "don't 12 ÉTÉ!! \x1c a\u00a0b e\u0301t ß $$$", "<|endoftext|> x", "word " * 3000]
+    texts = ["Then, the end.", None, "", "don't 12 ÉTÉ!! \x1c a\u00a0b e\u0301t ß $$$", "<|endoftext|> x", "A<|startoftext|>b <|EndOfText|>", "word " * 3000]
     docs = spark.createDataFrame([(k * 7, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, ids string").repartition(3)
     plain, start = Tokenizer.from_file(TOKENIZER), 0
-    plain.encode_special_tokens = True
     for by_word in (True, False):
         path, start = f"{tmp_path}/{by_word}", 0
         token_files.write_token_files(docs, path, TOKENIZER, 2, by_word)
