@@ -80,9 +80,9 @@ def encode_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.encode_answers(_records(spark, data_dir))
 
 
-def validate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejects table: every invalid criterion value."""
-    return rec.validate_answers(_records(spark, data_dir))
+def validate_answers(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Rejects table, written: every invalid criterion value.  With ``strict``, any reject fails the run."""
+    return rec.write_rejects(_records(spark, data_dir), fresh_dir(spark, "rejects"), strict)
 
 
 def attach_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,11 +113,6 @@ def unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.unmatched_names(_records(spark, data_dir), _catalog(spark, data_dir))
 
 
-def build_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-group shares with the carry-forward fill."""
-    return profiles(spark, data_dir)
-
-
 def majority_gate(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Which groups send their assessments to the questionnaire."""
     return prof.majority_gate(profiles(spark, data_dir), threshold)
@@ -337,6 +332,27 @@ def catalog_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.catalog_from_replies(parse_group_replies(spark, data_dir))
 
 
+def assess_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report row per request, with groups, profiles and matches taken from recorded model replies."""
+    proposed = catalog_from_replies(spark, data_dir).select("group_name", "members").checkpoint()
+    matches = rep.model_matches(parse_match_replies(spark, data_dir), _requests(spark, data_dir), proposed)
+    return match.assess_matches(_requests(spark, data_dir), matches, prof.build_profiles(_records(spark, data_dir), proposed))
+
+
+def compare_matchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the spelling rule and the recorded model replies choose other groups, and other routes."""
+    return match.compare_matchers(
+        _requests(spark, data_dir), model_matches(spark, data_dir), classify_names(spark, data_dir), majority_gate(spark, data_dir)
+    )
+
+
+def update_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue with every recorded name that it lacks placed in an old or a new group, written as CSV."""
+    updated = clus.update_catalog(_records(spark, data_dir), _catalog(spark, data_dir), _aliases(spark, data_dir))
+    csv_io.catalog_csv_sink(updated, fresh_dir(spark, "updated-catalog"))
+    return updated
+
+
 def reply_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded names that the catalogue from the grouping replies leaves out, invents or repeats."""
     return rep.catalog_problems(_records(spark, data_dir), catalog_from_replies(spark, data_dir))

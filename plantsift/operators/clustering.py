@@ -20,7 +20,9 @@ from plantsift.constants import PAIR_THRESHOLD
 from plantsift.functions.components import connected_components
 from plantsift.functions.similar import similar_texts
 from plantsift.functions.sizing import bounded_broadcast, shared_dir
-from plantsift.operators.matching import norm_name
+from plantsift.operators.catalog import explode_members
+from plantsift.operators.matching import classify_distinct, norm_name
+from plantsift.operators.profiles import unmatched_names
 
 
 def name_keys(records: DataFrame) -> DataFrame:
@@ -114,3 +116,31 @@ def label_groups(records: DataFrame, aliases: DataFrame, clusters: DataFrame) ->
         "members",
         F.col("records").cast("long").alias("records"),
     )
+
+
+def merged_groups(groups: DataFrame) -> DataFrame:
+    """Rows of equal group_name as one group: group_name and members, distinct and sorted."""
+    return groups.groupBy("group_name").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("members")))).alias("members"))
+
+
+def update_catalog(records: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The catalogue with every recorded name placed: group_name, members, added (the new ones) and is_new.
+
+    Names that equal no member join the group that matches them best; names that match none form groups
+    among themselves, as in label_groups.  No group or member is lost or moved, and a second run adds nothing.
+    """
+    shared_dir(records.sparkSession)
+    missing = unmatched_names(records, catalog).where(F.length(norm_name(F.col("equipment_name"))) > 0).select("equipment_name")
+    placed = classify_distinct(missing, catalog, aliases).select("equipment_name", "group_name").checkpoint()
+    left = placed.where(F.col("group_name").isNull()).select("equipment_name")
+    left_records = records.join(bounded_broadcast(left), "equipment_name", "left_semi")
+    formed = label_groups(left_records, aliases, cluster_names(left_records, aliases))
+    added = placed.where(F.col("group_name").isNotNull()).unionByName(formed.select(F.explode("members").alias("equipment_name"), "group_name"))
+
+    old = explode_members(catalog).select("group_name", "member", F.lit(False).alias("is_added"))
+    rows = old.unionByName(added.select("group_name", F.col("equipment_name").alias("member"), F.lit(True).alias("is_added")))
+    return rows.groupBy("group_name").agg(
+        F.array_sort(F.collect_set("member")).alias("members"),
+        F.array_sort(F.collect_set(F.when(F.col("is_added"), F.col("member")))).alias("added"),
+        F.every("is_added").alias("is_new"),
+    )

@@ -33,6 +33,7 @@ from plantsift.constants import (
 from plantsift.functions.similar import sim_int, similar_texts
 from plantsift.functions.sizing import bounded_broadcast, collect_bounded, shared_dir
 from plantsift.operators.catalog import member_lookup
+from plantsift.operators.replies import UNKNOWN_GROUP
 
 # Candidates that one array may hold; larger catalogues are compared block by block.
 MAX_INLINE_CANDIDATES = 20_000
@@ -335,6 +336,47 @@ def assess_requests(scored: DataFrame, threshold: float = GATE_THRESHOLD) -> Dat
     )
 
 
+def assess_matches(requests: DataFrame, matches: DataFrame, profiles: DataFrame, threshold: float = GATE_THRESHOLD) -> DataFrame:
+    """One report row per request whose group was chosen elsewhere: ``matches`` has request_id, group_name,
+    score and error.  A group without a profile is an error; failed requests stay as error rows."""
+    shares = bounded_broadcast(profiles.select("group_name", *CRITERIA))
+    chosen = requests.select("request_id", "equipment_name").join(matches.select("request_id", "group_name", "score", "error"), "request_id")
+    joined = chosen.join(shares, "group_name", "left").withColumn(
+        "error", F.coalesce("error", F.when(F.col("criteria_8a").isNull(), F.lit(NO_PROFILE)))
+    )
+    asking = F.when(F.col("error").isNull(), F.col("criteria_8a") > threshold)
+    return joined.select(
+        "request_id", "equipment_name", "group_name", "score",
+        F.when(asking.isNull(), "error").when(asking, "asking").otherwise("done").alias("status"),
+        *[F.when(asking.isNotNull(), F.col(c)).alias(c) for c in CRITERIA[:7]],
+        asking.alias("criteria_8a"), F.when(~asking, F.lit(False)).alias("criteria_8b"), "error",
+    )
+
+
+def compare_matchers(requests: DataFrame, model: DataFrame, rule: DataFrame, gates: DataFrame) -> DataFrame:
+    """How often the model and the spelling rule chose which groups for a name, and whether that matters.
+
+    ``model`` is model_matches, ``rule`` classify_names, ``gates`` majority_gate.  Only requests with a name
+    and a valid reply count.  equipment_name, model_group, rule_group, requests, the routes that both groups
+    take ('questions', 'verdict' or 'error') and agreement: 'same_group', 'same_route' or 'different_route'.
+    """
+    replied = model.where(F.col("error").isNull() | (F.col("error") == UNKNOWN_GROUP)).select(
+        "request_id", F.when(F.col("error").isNull(), F.col("group_name")).alias("model_group")
+    )
+    named = requests.where(F.col("equipment_name").isNotNull()).select("request_id", "equipment_name")
+    counted = named.join(replied, "request_id").groupBy("equipment_name", "model_group").agg(F.count("*").alias("requests"))
+    both = counted.join(rule.select("equipment_name", F.col("group_name").alias("rule_group")), "equipment_name")
+
+    def route(side: str) -> DataFrame:
+        goes = F.when(F.col("gate"), "questions").otherwise("verdict").alias(f"{side}_route")
+        return bounded_broadcast(gates.select(F.col("group_name").alias(f"{side}_group"), goes))
+
+    routed = both.join(route("model"), "model_group", "left").join(route("rule"), "rule_group", "left").fillna("error", ["model_route", "rule_route"])
+    same = F.col("model_group").eqNullSafe(F.col("rule_group"))
+    agreement = F.when(same, "same_group").when(F.col("model_route") == F.col("rule_route"), "same_route").otherwise("different_route")
+    return routed.select("equipment_name", "model_group", "rule_group", "requests", "model_route", "rule_route", agreement.alias("agreement"))
+
+
 def unknown_request_names(requests: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
     """Requested names that matched no group, with request counts and best score."""
     counts = (

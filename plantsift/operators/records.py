@@ -55,6 +55,15 @@ def assert_no_rejects(rejects: DataFrame) -> None:
         )
 
 
+def write_rejects(records: DataFrame, path: str, strict: bool = False) -> DataFrame:
+    """Write the rejects table to the new folder ``path`` and return it; with ``strict``, fail when it has a row."""
+    validate_answers(records).write.parquet(path)
+    rejects = records.sparkSession.read.parquet(path)
+    if strict:
+        assert_no_rejects(rejects)
+    return rejects
+
+
 def join_members(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Left join of records to catalogue members on the exact name.
 

@@ -5,13 +5,18 @@ per-file sums of the coded criteria and versions under a folder of its batch and
 Versions come last and name the run, so what a stopped run left of a batch never counts.  Readers take the rows of each file name's latest
 readable version; a re-delivery therefore replaces all earlier rows and sums, even
 when it has none of its own.  Replaced versions stay in storage.
+
+Every batch also writes the profiles as they stand after it: the totals of the batch
+before, plus the sums of files that came into force, less those of the versions they
+replace.  Its cost follows what changed, not what was ever delivered.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from plantsift.constants import CRITERIA
@@ -48,20 +53,50 @@ def read_folder_stream(spark: SparkSession, folder: str) -> DataFrame:
     return relative_listing(files, folder)
 
 
-def profiles_from_partials(partials: DataFrame) -> DataFrame:
-    """Group shares from per-file partial sums."""
-    total = partials.groupBy("group_name").agg(
-        *[F.sum(c).alias(c) for c in CRITERIA], F.sum("records").alias("records")
+_SUMS = [*CRITERIA, "records"]
+_VERSION = "source_file string, path string, modification_time timestamp, batch_id int, run string"
+
+
+def _versions(spark: SparkSession, out: str) -> DataFrame:
+    """All readable versions so far, none before the first batch has ended."""
+    try:
+        return spark.read.schema(_VERSION).parquet(f"{out}/versions")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _VERSION)
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    """The version in force of every file name: source_path, batch_id and run."""
+    return versions.groupBy("source_file").agg(F.max(F.struct("modification_time", "path", "batch_id", "run")).alias("v")).select(
+        "source_file", F.col("v.path").alias("source_path"), "v.batch_id", "v.run"
     )
-    return total.select("group_name", *shares_of_sums(), "records")
 
 
 def _current(spark: SparkSession, out: str, name: str) -> DataFrame:
     """Rows of the table ``name`` that belong to the latest version of every file name."""
-    versions = spark.read.parquet(f"{out}/versions").groupBy("source_file").agg(
-        F.max(F.struct("modification_time", "path", "batch_id", "run")).alias("v")
-    ).select(F.col("v.path").alias("source_path"), "v.batch_id", "v.run")
-    return spark.read.parquet(f"{out}/{name}").join(versions, ["source_path", "batch_id", "run"], "left_semi")
+    keys = ["source_path", "batch_id", "run"]
+    return spark.read.parquet(f"{out}/{name}").join(_latest(_versions(spark, out)).select(keys), keys, "left_semi")
+
+
+def _totals(spark: SparkSession, out: str, offered: DataFrame, batch_id: int, run: str) -> DataFrame:
+    """Group totals after a batch that ``offered`` new versions, from those of the batch before it."""
+    earlier = _versions(spark, out).where(F.col("batch_id") < batch_id)
+    known = earlier.join(offered.select("source_file").distinct(), "source_file", "left_semi")
+    new = offered.select("source_file", "path", "modification_time", F.lit(batch_id).alias("batch_id"), F.lit(run).alias("run"))
+    now, before = (_latest(v).withColumn("sign", F.lit(sign)) for v, sign in ((known.unionByName(new), 1), (known, -1)))
+    # A version that stays in force is added and taken back.
+    changed = now.unionByName(before).join(spark.read.parquet(f"{out}/partials"), ["source_path", "batch_id", "run"])
+    parts = changed.select("group_name", *[(F.col("sign") * F.col(c)).alias(c) for c in _SUMS])
+    last = earlier.agg(F.max(F.struct("batch_id", "run"))).first()[0]
+    if last:
+        parts = parts.unionByName(_written(spark, out, "totals", last))
+    return parts.groupBy("group_name").agg(*[F.sum(c).alias(c) for c in _SUMS]).where("records > 0")
+
+
+def _written(spark: SparkSession, out: str, name: str, batch: Row) -> DataFrame:
+    return spark.read.parquet(f"{out}/{name}/batch_id={batch['batch_id']}/run={batch['run']}")
 
 
 def start_ingest(
@@ -69,7 +104,7 @@ def start_ingest(
 ):
     """Start the ingest stream; it processes what is available and stops.
 
-    Folders under ``out_dir``: records, partials, versions and quarantine, one part per batch.
+    Folders under ``out_dir``: records, partials, versions, quarantine, totals and profiles, one part per batch.
     """
     out = out_dir.rstrip("/")
     run = f"run-{uuid.uuid4().hex}"
@@ -89,7 +124,10 @@ def start_ingest(
         decoded.unpersist()
         add(profile_sums(records, catalog, "source_path"), "partials")
         readable = found.join(unreadable, "path", "left_anti")
-        add(readable.select(F.col("file_name").alias("source_file"), "path", "modification_time"), "versions")
+        offered = readable.select(F.col("file_name").alias("source_file"), "path", "modification_time")
+        totals = add(_totals(spark, out, offered, batch_id, run), "totals")
+        add(totals.select("group_name", *shares_of_sums(), "records"), "profiles")
+        add(offered, "versions")
 
     return (
         listing.writeStream.foreachBatch(ingest)
@@ -110,5 +148,9 @@ def ingested_records(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def current_profiles(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Group shares over the workbooks ingested so far, from the sums per file."""
-    return profiles_from_partials(_current(spark, out_dir.rstrip("/"), "partials"))
+    """Group shares over the workbooks ingested so far, as the last batch wrote them."""
+    out = out_dir.rstrip("/")
+    last = _versions(spark, out).agg(F.max(F.struct("batch_id", "run"))).first()[0]
+    if last is None:
+        raise ValueError(f"no batch has been ingested into {out}")
+    return _written(spark, out, "profiles", last)
