@@ -3,8 +3,8 @@
 Every document has minwise tokens: the smallest shingle hashes in equal parts of the hash
 range. Each tree first parts the documents by one token. Nodes that are still large branch on:
 each member follows BRANCHES more tokens into child nodes, so similar documents stay together in
-some branch while unrelated ones part. Small nodes are compared exhaustively on the full
-sets. Trees repeat this. No token of a branch is used twice, so even a link whose nodes stay large
+some branch while unrelated ones part. Small nodes are compared exhaustively, first by short
+sketches, and those of their members that may be similar by their full sets. Trees repeat this. No token of a branch is used twice, so even a link whose nodes stay large
 in all trees is missed less than once in a million at a similarity of 85 percent, and about
 five times at 80.
 """
@@ -29,7 +29,13 @@ NODE = 2000
 COLUMNS = 2048
 LEVELS, BRANCHES = 3, 3
 
+# A sketch holds the SKETCH smallest shingles. Similar sets share at least their similarity less
+# SLACK of them; at 80 percent, fewer than one pair in a million shares less.
+SKETCH = 64
+SLACK = 25
+
 _LOWER = folding()
+_ORDERS = np.random.default_rng(7).integers(0, 2**31, LEVELS * TREES * BRANCHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -58,35 +64,32 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
     return mix(least[at] + np.arange(TREES, dtype=np.uint64)).view(np.int64)
 
 
+def path_tokens(shingles: np.ndarray) -> np.ndarray:
+    """Tokens to branch by, BRANCHES for each level and tree: the least shingle in as many random orders."""
+    high = (shingles >> np.uint64(32)).astype(np.uint32)
+    return np.array([(high * order).min() for order in _ORDERS], np.uint32).view(np.int32)
+
+
 def sign(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``same`` (sums over the whole set, equal for equal sets) and ``tokens`` of every text."""
+    """``doc_id``, ``n_shingles``, ``same`` (sums over the whole set, equal for equal sets), ``tokens``, ``path`` (tokens to branch by) and ``sketch`` of every text."""
     def signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, same, tokens = [], [], []
+            sizes, same, tokens, paths, sketches = [], [], [], [], []
             for shingles in shingle_sets(batch["text"]):
                 sizes.append(len(shingles))
                 same.append(f"{shingles.sum()}-{mix(shingles + np.uint64(1)).sum()}-{len(shingles)}" if len(shingles) else None)
                 tokens.append(minwise_tokens(shingles) if len(shingles) else None)
+                paths.append(path_tokens(shingles) if len(shingles) else None)
+                sketches.append(shingles[:SKETCH].astype(np.uint32).tobytes())
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "same": pa.array(same, pa.string()), "tokens": pa.array(tokens, pa.list_(pa.int64())),
+                "path": pa.array(paths, pa.list_(pa.int32())), "sketch": pa.array(sketches, pa.binary()),
             })
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(signed, "doc_id long, n_shingles long, same string, tokens array<long>")
-
-
-def fresh_tokens(docs: DataFrame, depth: int) -> DataFrame:
-    """``doc_id`` and ``fresh``, BRANCHES tokens for each tree: the least shingles in as many random orders of their own."""
-    orders = np.random.default_rng(depth).integers(1, 2**63, TREES * BRANCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-    def least(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = [np.array([mix(shingles * order).min() for order in orders]).view(np.int64) for shingles in shingle_sets(batch["text"])]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fresh": pa.array(tokens, pa.list_(pa.int64()))})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(least, "doc_id long, fresh array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(signed, "doc_id long, n_shingles long, same string, tokens array<long>, path array<int>, sketch binary")
 
 
-def branch(signed: DataFrame, docs: DataFrame) -> DataFrame:
+def branch(signed: DataFrame) -> DataFrame:
     """Small nodes of all trees as ``node``, ``doc_id``; of nodes with the same members, one.
 
     Nodes that stay large to the end are cut into blocks, and each pair of blocks is a node, so
@@ -106,9 +109,9 @@ def branch(signed: DataFrame, docs: DataFrame) -> DataFrame:
             break
         level = level.join(large, "node")
         if depth < LEVELS:
-            fresh = fresh_tokens(docs.join(level.select("doc_id").distinct(), "doc_id", "left_semi"), depth)
-            children = F.transform(F.slice("fresh", F.col("tree") * BRANCHES + 1, BRANCHES), lambda token, k: F.xxhash64("node", k, token))
-            level = level.join(fresh, "doc_id").select("tree", F.explode(children).alias("node"), "doc_id").checkpoint()
+            chosen = F.slice("path", (F.col("tree") + depth * TREES) * BRANCHES + 1, BRANCHES)
+            children = F.transform(chosen, lambda token, k: F.xxhash64("node", k, token))
+            level = level.join(signed.select("doc_id", "path"), "doc_id").select("tree", F.explode(children).alias("node"), "doc_id").checkpoint()
         else:
             blocks = F.ceil(2 * F.col("n") / NODE)
             cut = level.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
@@ -132,22 +135,46 @@ def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def link_members(sets: list[np.ndarray], least_percent: int) -> np.ndarray:
-    """For each set, the first one that links reach. Links share ``least_percent`` percent of their union."""
-    shared, sizes = shared_shingles(sets), np.array([len(x) for x in sets])
-    linked = 100 * shared.astype(np.int64) >= least_percent * (sizes[:, None] + sizes - shared.astype(np.int64))
+def first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each member, the first one that links reach."""
     np.fill_diagonal(linked, True)
-    first = np.arange(len(sets))
+    first = np.arange(len(linked))
     while True:
-        near = np.where(linked, first, len(sets)).min(axis=1)
+        near = np.where(linked, first, len(linked)).min(axis=1)
         near = np.minimum(near, near[near])
         if (near == first).all():
             return first
         first = near
 
 
-def find_links(nodes: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` that join the linked members of each node, one for each member at most."""
+def link_members(sets: list[np.ndarray], least_percent: int) -> np.ndarray:
+    """For each set, the first one that links reach. Links share ``least_percent`` percent of their union."""
+    shared, sizes = shared_shingles(sets).astype(np.int64), np.array([len(x) for x in sets])
+    return first_reached(100 * shared >= least_percent * (sizes[:, None] + sizes - shared))
+
+
+def link_sketches(sketches: list[np.ndarray], least_percent: int) -> np.ndarray:
+    """For each sketch, the first one reached over sketches that share enough to be of similar sets."""
+    shared, sizes = shared_shingles(sketches).astype(np.int64), np.array([len(x) for x in sketches])
+    return first_reached(100 * shared >= (least_percent - SLACK) * np.minimum(sizes[:, None], sizes))
+
+
+def likely_groups(nodes: DataFrame, sketches: DataFrame, least_percent: int) -> DataFrame:
+    """Members of nodes that may be similar, as ``likely``, ``doc_id``; a group that several nodes find is one."""
+    def group(table: pa.Table) -> pa.Table:
+        ids = table["doc_id"].to_numpy()
+        first = link_sketches([np.frombuffer(x.as_buffer(), np.uint32) for x in table["sketch"]], least_percent)
+        size, key = np.bincount(first, minlength=len(ids)), np.zeros(len(ids), np.uint64)
+        np.add.at(key, first, mix(ids.view(np.uint64) + np.uint64(1)))
+        chosen = size[first] > 1
+        return pa.table({"likely": mix(key + size.astype(np.uint64))[first[chosen]].view(np.int64), "doc_id": ids[chosen]})
+
+    met = nodes.join(sketches, "doc_id").select("node", "doc_id", "sketch")
+    return met.groupBy("node").applyInArrow(group, "likely long, doc_id long").distinct()
+
+
+def find_links(groups: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that join the linked members of each group (``likely``, ``doc_id``), one for each member at most."""
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.array([x.tobytes() for x in shingle_sets(batch["text"])], pa.binary())})
@@ -158,9 +185,9 @@ def find_links(nodes: DataFrame, docs: DataFrame, least_percent: int) -> DataFra
         joined = np.flatnonzero(first != np.arange(len(ids)))
         return pa.table({"a": ids[first[joined]], "b": ids[joined]})
 
-    texts = docs.join(nodes.select("doc_id").distinct(), "doc_id", "left_semi").select(F.col("doc_id").cast("long"), "text")
+    texts = docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").select(F.col("doc_id").cast("long"), "text")
     full = texts.mapInArrow(sets, "doc_id long, shingles binary")
-    return nodes.join(full, "doc_id").select("node", "doc_id", "shingles").groupBy("node").applyInArrow(compare, "a long, b long")
+    return groups.join(full, "doc_id").select("likely", "doc_id", "shingles").groupBy("likely").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, least_percent: int = 85) -> DataFrame:
@@ -174,7 +201,7 @@ def near_duplicates(docs: DataFrame, least_percent: int = 85) -> DataFrame:
     signed = sign(docs.select("doc_id", "text")).checkpoint()
     firsts = signed.filter("same IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("first_id"))
     known = signed.select("doc_id", "n_shingles", "same").join(firsts, "same", "left")
-    distinct = signed.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "tokens")
-    nodes = branch(distinct, docs).checkpoint()
-    components = connected_components(find_links(nodes, docs, least_percent)).select(F.col("node").alias("first_id"), "component")
+    distinct = signed.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "tokens", "path", "sketch").checkpoint()
+    groups = likely_groups(branch(distinct), distinct.select("doc_id", "sketch"), least_percent).checkpoint()
+    components = connected_components(find_links(groups, docs, least_percent)).select(F.col("node").alias("first_id"), "component")
     return known.join(components, "first_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
