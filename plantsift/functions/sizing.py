@@ -54,6 +54,13 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed now and kept in the shared folder: for small tables that are read more than
+    once.  Unlike a cache, it survives lost executors and never answers for files that have changed since."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one run's outputs."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -20,7 +20,7 @@ from plantsift.operators import records as rec
 from plantsift.operators import replies as rep
 from plantsift.operators import sessions as sess
 from plantsift.operators import trees
-from plantsift.functions.sizing import fresh_dir
+from plantsift.functions.sizing import computed_once, fresh_dir
 from plantsift.plans import assessments, profile_build
 from plantsift.sources import csv_io
 from plantsift.sources import workbooks as wb
@@ -38,10 +38,10 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-group shares after the member join and carry-forward fill.
 
-    The result has one row per group; it is cached because most jobs use it
+    The result has one row per group; it is computed once because most jobs use it
     twice (a size check before broadcasting, then the join itself).
     """
-    return prof.build_profiles(_records(spark, data_dir), _catalog(spark, data_dir)).cache()
+    return computed_once(prof.build_profiles(_records(spark, data_dir), _catalog(spark, data_dir)))
 
 
 # -- catalogue ---------------------------------------------------------------
@@ -334,7 +334,7 @@ def catalog_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assess_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report row per request, with groups, profiles and matches taken from recorded model replies."""
-    proposed = catalog_from_replies(spark, data_dir).select("group_name", "members").checkpoint()
+    proposed = computed_once(catalog_from_replies(spark, data_dir).select("group_name", "members"))
     matches = rep.model_matches(parse_match_replies(spark, data_dir), _requests(spark, data_dir), proposed)
     return match.assess_matches(_requests(spark, data_dir), matches, prof.build_profiles(_records(spark, data_dir), proposed))
 

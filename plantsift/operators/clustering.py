@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from plantsift.constants import PAIR_THRESHOLD
 from plantsift.functions.components import connected_components
 from plantsift.functions.similar import similar_texts
-from plantsift.functions.sizing import bounded_broadcast, shared_dir
+from plantsift.functions.sizing import bounded_broadcast, computed_once, shared_dir
 from plantsift.operators.catalog import explode_members
 from plantsift.operators.matching import classify_distinct, norm_name
 from plantsift.operators.profiles import unmatched_names
@@ -84,7 +84,7 @@ def alias_links(keys: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def cluster_names(records: DataFrame, aliases: DataFrame, threshold: int = PAIR_THRESHOLD) -> DataFrame:
     """equipment_name, name_key and cluster (smallest key of its component)."""
-    keys = name_keys(records).cache()
+    keys = computed_once(name_keys(records))
     links = similar_pairs(keys, threshold).select("name_a", "name_b").unionByName(alias_links(keys, aliases))
     comps = connected_components(links.select(F.col("name_a").alias("a"), F.col("name_b").alias("b")))
     return keys.join(comps, keys["name_key"] == comps["node"], "left").select(

@@ -31,7 +31,7 @@ from plantsift.constants import (
     UNKNOWN_EQUIPMENT,
 )
 from plantsift.functions.similar import sim_int, similar_texts
-from plantsift.functions.sizing import bounded_broadcast, collect_bounded, shared_dir
+from plantsift.functions.sizing import bounded_broadcast, collect_bounded, computed_once, shared_dir
 from plantsift.operators.catalog import member_lookup
 from plantsift.operators.replies import UNKNOWN_GROUP
 
@@ -299,7 +299,7 @@ def score_requests(
     'unknown_equipment' (null name or no group) or 'no_profile'.  Equal names get
     equal matches: each distinct name is scored once."""
     # One row per distinct name, used for a size check and the join.
-    matches = classify_names(requests, catalog, aliases).cache()
+    matches = computed_once(classify_names(requests, catalog, aliases))
     joined = requests.select("request_id", "equipment_name").join(bounded_broadcast(matches), "equipment_name", "left")
     return request_errors(joined, profiles)
 

@@ -39,7 +39,7 @@ from plantsift.constants import (
     UNKNOWN_EQUIPMENT,
 )
 from plantsift.functions.scan import ScanSpec, segmented_scan
-from plantsift.functions.sizing import bounded_broadcast
+from plantsift.functions.sizing import bounded_broadcast, computed_once
 from plantsift.operators.matching import classify_distinct
 from plantsift.operators.trees import TreeStates
 
@@ -96,7 +96,7 @@ def replay_history(
     """
     t = distinct_turns(turns).select("session_id", "seq", "kind", "text")
     # One row per distinct message text, used for a size check and the join.
-    facts = facts.cache()
+    facts = computed_once(facts)
     t = t.join(bounded_broadcast(facts), "text", "left")
     is_msg = F.col("kind") == "message"
     idle_target = (

@@ -110,6 +110,8 @@ def tree_check(edges: DataFrame, questions: DataFrame) -> DataFrame:
 def assert_sound(edges: DataFrame, questions: DataFrame, tree_id: str) -> None:
     """Refuse a tree that tree_check reports problems for."""
     one_e = edges.where(F.col("tree_id") == tree_id)
+    if one_e.isEmpty():
+        raise ValueError(f"there is no question tree {tree_id!r}")
     one_q = questions.where(F.col("tree_id") == tree_id)
     problems = tree_check(one_e, one_q).limit(20).collect()
     if problems:

@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantsift.functions.sizing import computed_once
 from plantsift.operators import matching, sessions, trees
 from plantsift.operators.profiles import build_profiles
 from plantsift.sources import csv_io
@@ -21,8 +22,7 @@ from plantsift.sources.tables import read_table
 def run_request_reports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """One report row per request (done, asking or error), written as Parquet and as a
     CSV with the display labels."""
-    profiles = build_profiles(read_table(spark, data_dir, "site_records"),
-                              read_table(spark, data_dir, "group_catalog")).cache()
+    profiles = computed_once(build_profiles(read_table(spark, data_dir, "site_records"), read_table(spark, data_dir, "group_catalog")))
     scored = matching.score_requests(
         read_table(spark, data_dir, "assessment_requests"), read_table(spark, data_dir, "group_catalog"),
         read_table(spark, data_dir, "name_aliases"), profiles,
@@ -42,7 +42,7 @@ def run_session_reports(spark: SparkSession, data_dir: str, out_dir: str, tree_i
     trees.assert_sound(edges, read_table(spark, data_dir, "tree_questions"), tree_id)
     turns = read_table(spark, data_dir, "chat_turns")
     catalog = read_table(spark, data_dir, "group_catalog")
-    profiles = build_profiles(read_table(spark, data_dir, "site_records"), catalog).cache()
+    profiles = computed_once(build_profiles(read_table(spark, data_dir, "site_records"), catalog))
     facts = sessions.name_facts(turns, catalog, read_table(spark, data_dir, "name_aliases"), profiles)
     max_seq = int(turns.agg(F.max("seq")).first()[0] or 0)
     history = sessions.replay_history(turns, facts, trees.tree_states(edges, tree_id), max_seq)

@@ -1,5 +1,6 @@
 """Delivery checks, changes and profiles over time, on workbooks made up for the tests."""
 
+import os
 from collections import Counter
 from datetime import datetime
 
@@ -8,8 +9,10 @@ import fixtures
 from plantsift.constants import CRITERIA
 from plantsift.functions.sizing import fresh_dir
 from plantsift.operators import deliveries, profiles
+from plantsift.plans import delivery_refresh
 from plantsift.sources import workbooks
 from plantsift.sources.tables import SCHEMAS
+from plantsift.streaming import workbooks as ingest
 
 YES, NO = ["Yes"] * 9, ["No"] * 9
 
@@ -94,3 +97,46 @@ def test_rechecked_requests(spark):
         3: ("2024-01-05", 0.5, False, 0.5, False, "same"), 4: ("2024-01-02", None, None, 0.25, False, "gained"), 5: ("2024-01-02", 0.25, False, None, None, "lost"),
         6: ("2024-01-05", None, None, None, None, "same"), 7: ("2024-01-02", None, None, None, None, "same"),
     }
+
+
+def deliver(folder, files):
+    for path, hour, content in files:
+        at = folder / path
+        at.parent.mkdir(parents=True, exist_ok=True)
+        at.write_bytes(content)
+        os.utime(at, (1_700_000_000 + 3600 * hour,) * 2)
+
+
+def test_live_profiles_after_every_batch_and_restart(spark, tmp_path):
+    """Every delivery is a batch of a newly started stream."""
+    files = [(r["path"], (r["modification_time"] - datetime(2024, 1, 1)).seconds // 3600 + 24 * (r["modification_time"] - datetime(2024, 1, 1)).days, bytes(r["content"]))
+             for r in listing(spark).collect()]
+    catalog, out = fixtures.catalog(spark), str(tmp_path / "out")
+    for batch in ([files[3]], files[:2], [files[4]], [files[2], files[7]], files[5:7], files[8:]):
+        deliver(tmp_path / "in", batch)
+        ingest.ingest_folder(spark, str(tmp_path / "in"), catalog, out, str(tmp_path / "checkpoint"))
+        if batch == [files[3]]:
+            continue  # nothing readable yet
+        expected = profiles.group_profiles(ingest.ingested_records(spark, out), catalog)
+        assert sorted(map(tuple, ingest.current_profiles(spark, out).collect())) == sorted(map(tuple, expected.collect()))
+    assert len(list((tmp_path / "out" / "profiles").glob("batch_id=*"))) == 6
+
+
+def test_refresh_depends_only_on_the_folder(spark, tmp_path):
+    book = fixtures.workbook
+    first = [("raw/a/A.xlsx", 1, book([["Pump", *YES], ["Pumps", *NO], ["Freezer", *YES]])), ("raw/a/B.xlsx", 1, b"broken")]
+    second = [("raw/b/A.xlsx", 2, book([["Pump", *YES], ["pumps", *YES], ["Cold Store", *NO], ["Freezer", *YES], ["Odd", *["?"] * 9], [None, *NO]]))]
+    aliases = fixtures.aliases(spark, [("freezer", "Cooling"), ("cold store", "Cooling")])
+
+    def refresh(state, out):
+        run = delivery_refresh.run_delivery_refresh(spark, str(tmp_path / "in"), aliases, str(tmp_path / state), str(tmp_path / out))
+        return {r["group_name"]: (r["members"], r["criteria_1"]) for r in run.collect()}
+
+    deliver(tmp_path / "in", first)
+    assert refresh("state", "one") == {"Pump": (["Pump", "Pumps"], 0.5), "Cooling": (["Freezer"], 1.0)}
+    deliver(tmp_path / "in", second)
+    # The row without a name takes the group above it, that of the odd answers.
+    expected = {"Pump": (["Pump", "pumps"], 1.0), "Cooling": (["Cold Store", "Freezer"], 0.5), "Odd": (["Odd"], 0.0)}
+    assert refresh("state", "two") == expected and refresh("new", "three") == expected
+    assert spark.read.parquet(str(tmp_path / "two" / "rejects")).count() == 1
+    assert {"records", "catalog", "profiles"} <= {p.name for p in (tmp_path / "two").iterdir()}

@@ -37,7 +37,7 @@ def test_fill_uses_every_level_of_the_chunked_scan(spark, data_root):
     ("group_profiles", profiles.GROUP_PROFILES_SQL),
     ("name_profiles", profiles.NAME_PROFILES_SQL),
     ("unmatched_names", profiles.UNMATCHED_NAMES_SQL),
-    ("build_profiles", profiles.BUILD_PROFILES_SQL),
+    ("build_profiles_run", profiles.BUILD_PROFILES_SQL),
     ("majority_gate", profiles.MAJORITY_GATE_SQL),
     ("profile_lookup", profiles.PROFILE_LOOKUP_SQL),
     ("encode_answers", records.ENCODE_ANSWERS_SQL),
