@@ -1,8 +1,8 @@
 """Judge URLs by explicit rules, and the rest by path templates learned from the judged ones.
 
 The paths of a host form a tree. Level by level, segments that most pages don't share become
-wildcards, and branches whose labelled pages are as good as their siblings' are merged into
-the wildcard too. What is left is a template per URL; a template is rejected when the
+wildcards, and branches whose labelled pages are as good as those of their siblings are merged into
+the wildcard too; a branch without labels isn't, as nothing shows that it is alike. What is left is a template per URL; a template is rejected when the
 smoothed share of bad among its labelled pages is high.
 """
 
@@ -40,9 +40,9 @@ def match_rules(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def learn_templates(urls: DataFrame, least_share: float = 0.02, least_pages: int = 20, surprise: float = 3.0) -> DataFrame:
     """Add ``template`` to ``urls`` (``host``, ``path``, ``bad``: true, false or null where unlabelled).
 
-    A segment stays literal if at least ``least_pages`` pages and the share ``least_share`` of its parent's
-    pages have it, and its share of bad pages is more than ``surprise`` standard errors from that of its
-    parent's labelled pages. Segments below DEPTH count as one wildcard. The tables are checkpointed
+    A segment is variable if fewer than ``least_pages`` pages or the share ``least_share`` of its parent's
+    pages have it. Any other stays literal, unless it and its siblings both have labelled pages, whose
+    shares of bad ones are at most ``surprise`` standard errors apart. Segments below DEPTH count as one wildcard. The tables are checkpointed
     at each level, which has joins on the one before.
     """
     segments = F.array_remove(F.split("path", "/"), "")
@@ -53,11 +53,12 @@ def learn_templates(urls: DataFrame, least_share: float = 0.02, least_pages: int
             F.count("*").alias("n"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"),
         )
         parents = counted.groupBy("host", "template").agg(F.sum("n").alias("all_n"), F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
-        rate = F.try_divide("all_bad", "all_labelled")
-        error = F.sqrt((rate * (1 - rate)) / F.col("labelled"))
-        differs = F.abs(F.try_divide("bad", "labelled") - rate) > surprise * error
+        rate, others = F.col("all_bad") / F.col("all_labelled"), F.col("all_labelled") - F.col("labelled")
+        error = F.sqrt(rate * (1 - rate) * (1 / F.col("labelled") + 1 / others))
+        apart = F.abs(F.col("bad") / F.col("labelled") - (F.col("all_bad") - F.col("bad")) / others)
+        alone = (F.col("labelled") == 0) | (others == 0)
         literal = counted.join(parents, ["host", "template"]).filter(
-            (F.col("n") >= least_pages) & (F.col("n") >= least_share * F.col("all_n")) & (F.col("labelled") > 0) & differs
+            (F.col("n") >= least_pages) & (F.col("n") >= least_share * F.col("all_n")) & F.when(alone, True).otherwise(apart > surprise * error)
         ).select("host", "template", "_segment", F.lit(True).alias("_literal"))
         last = F.when(F.col("_segment").isNull(), "").when(F.col("_literal"), F.concat(F.lit("/"), "_segment")).otherwise("/*")
         now = now.join(literal, ["host", "template", "_segment"], "left").withColumn("template", F.concat("template", last)).drop("_literal", "_segment").checkpoint()
