@@ -23,6 +23,7 @@ from types import SimpleNamespace
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -187,9 +188,14 @@ def match_turns(turns: DataFrame, catalog: DataFrame, aliases: DataFrame, profil
 
 def start_session_stream(
     turns: DataFrame, catalog: DataFrame, aliases: DataFrame, profiles: DataFrame, states: TreeStates,
-    sessions_dir: str, checkpoint_dir: str, lenient: bool = False,
+    sessions_dir: str, checkpoint_dir: str, lenient: bool = False, compact_every: int = 50,
 ):
-    """Start the stateful stream; it processes what is available and stops."""
+    """Start the stateful stream; it processes what is available and stops.
+
+    Every batch adds its changed sessions to ``updates`` under ``sessions_dir``.  After every
+    ``compact_every`` batches, the state of all sessions goes to ``snapshots``, so that readers merge one
+    snapshot with fewer batches than that, however long the stream has run.
+    """
     enriched = match_turns(turns, catalog, aliases, profiles)
     updates = enriched.groupBy("session_id").applyInPandasWithState(
         session_processor(states, lenient),
@@ -203,7 +209,13 @@ def start_session_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # A batch that runs again after a stop gives the same rows, which latest_sessions merges.
-        batch.write.parquet(f"{sessions_dir.rstrip('/')}/batch_id={batch_id}/run={run}")
+        root, part = sessions_dir.rstrip("/"), f"batch_id={batch_id}/run={run}"
+        batch.write.parquet(f"{root}/updates/{part}")
+        if (batch_id + 1) % compact_every == 0:
+            spark = batch.sparkSession
+            _merged(spark, root).drop("batch_id").write.parquet(f"{root}/snapshots/{part}")
+            # Readers use a snapshot only once it is listed here, complete.
+            spark.createDataFrame([(part,)], "part string").write.parquet(f"{root}/complete/{part}")
 
     return (
         updates.writeStream.outputMode("update").foreachBatch(write)
@@ -213,11 +225,23 @@ def start_session_stream(
     )
 
 
+def _merged(spark: SparkSession, root: str) -> DataFrame:
+    """The newest row of every session: the last snapshot and the batches after it."""
+    updates = spark.read.parquet(f"{root}/updates").drop("run")
+    try:
+        last = spark.read.parquet(f"{root}/complete").agg(F.max(F.struct("batch_id", "part"))).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    if last:
+        snapshot = spark.read.parquet(f"{root}/snapshots/{last['part']}").withColumn("batch_id", F.lit(last["batch_id"]))
+        updates = updates.where(F.col("batch_id") > last["batch_id"]).unionByName(snapshot)
+    fields = [c for c in updates.columns if c != "session_id"]
+    newest = updates.groupBy("session_id").agg(F.max_by(F.struct(*fields), F.struct("batch_id", "applied_seq")).alias("s"))
+    return newest.select("session_id", "s.*")
+
+
 def latest_sessions(spark: SparkSession, sessions_dir: str) -> DataFrame:
     """The newest state of every session in the sessions folder."""
-    rows = spark.read.parquet(sessions_dir)
-    last = rows.groupBy("session_id").agg(
-        F.max_by(F.struct(*STATE_COLUMNS), F.struct("batch_id", "applied_seq")).alias("s")
-    )
-    return last.select("session_id", *[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS])
-
+    return _merged(spark, sessions_dir.rstrip("/")).select("session_id", *STATE_COLUMNS)
