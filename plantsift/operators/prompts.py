@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantsift.functions.scan import global_rank
-from plantsift.functions.sizing import collect_bounded, shared_dir
+from plantsift.functions.sizing import bounded_broadcast, collect_bounded, shared_dir
 from plantsift.operators import replies as rep
 from plantsift.operators.replies import match_reply_columns
 from plantsift.operators.catalog import catalog_context
@@ -174,7 +174,7 @@ def classify_with_model(requests: DataFrame, catalog: DataFrame, model: Callable
         "_known", F.lit(True)
     )
     joined = requests.select("request_id", "equipment_name").join(per_name, "equipment_name", "left").join(
-        F.broadcast(groups), "group_name", "left"
+        bounded_broadcast(groups), "group_name", "left"
     )
     error = (
         F.when(F.col("equipment_name").isNull(), F.lit("unknown_equipment"))
