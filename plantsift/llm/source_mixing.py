@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantsift.functions.sizing import shared_dir
-from plantsift.llm.expressions import words
 
 BLOCK_WORDS = 512
 SHARD_SLOTS = 4096
@@ -170,14 +170,18 @@ def cycled_weights(sizes: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
 
 
 def mix_texts(docs: DataFrame, cycle: tuple[float, ...], share: float, most: float, passes: int = 0) -> DataFrame:
-    """The mix as documents: each piece has its document's columns, its own words as ``text`` and their ``n_chars``.
+    """The mix as documents with the columns of ``docs``.
 
-    Sources weigh ``cycle`` in turn, in ascending order. White space inside a piece becomes single spaces.
+    The first ``passes`` passes give every document as it is. What the mix takes beyond them comes as
+    pieces: parts of a text with its own white space, and ``n_chars`` to match. Sources weigh ``cycle``
+    in turn, in ascending order. Rows that share a ``doc_id`` each give the pieces drawn for any of them.
     """
     shared_dir(docs.sparkSession)
     sizes = sized(docs).checkpoint()
     weights = cycled_weights(sizes.groupBy("source_key").agg(F.sum("size").alias("source_size")), cycle)
-    pieces = mix_sources(sizes, weights, share, most, passes).groupBy("doc_id").agg(F.collect_list(F.struct("from_word", "words")).alias("pieces"))
-    cut = docs.join(pieces, "doc_id").withColumn("_words", words(F.col("text")))
-    texts = F.transform("pieces", lambda p: F.array_join(F.slice("_words", (p["from_word"] + 1).cast("int"), p["words"].cast("int")), " "))
-    return cut.withColumn("text", F.explode(texts)).withColumn("n_chars", F.length("text").cast("long")).drop("pieces", "_words")
+    beyond = mix_sources(sizes, weights, share, most, passes).filter(F.col("pass") >= passes)
+    drawn = beyond.groupBy("doc_id").agg(F.collect_list(F.struct("from_word", "words")).alias("_pieces"))
+    cut = docs.join(drawn, "doc_id").withColumn("_words", F.regexp_extract_all("text", F.lit(WORD + r"[ \t-\r]*"), F.lit(0)))
+    texts = F.transform("_pieces", lambda p: F.rtrim(F.array_join(F.slice("_words", (p["from_word"] + 1).cast("int"), p["words"].cast("int")), "")))
+    pieces = cut.withColumn("text", F.explode(texts)).withColumn("n_chars", F.length("text").cast("long"))
+    return reduce(DataFrame.unionByName, [docs] * passes + [pieces.select(docs.columns)])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from plantsift.llm.frames import EMPTY_FRAME, read_files, skippable, write_frames
+from plantsift.llm.frames import EMPTY_FRAME, FILE_BYTES, pack_files, read_files, skippable, write_frames
 
 HEADER, INDEX = 0x184D2A51, 0x184D2A52
 LEVEL = 3
@@ -111,11 +111,11 @@ def _dictionary(body: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(body) if len(body) >= 8 else None
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word: bool = False) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word: bool = False, file_bytes: int = FILE_BYTES) -> None:
     """Write every document's ids under ``path`` in ascending order of ``doc_id``.
 
-    Null and empty texts hold the end id alone; repeated ids stay repeated; other columns are
-    ignored. The dictionary lies beside the files in ``path/dictionary``.
+    Null and empty texts hold the end id alone; repeated ids stay repeated, in the order of their
+    texts; other columns are ignored. Files are full at about ``file_bytes`` bytes. The dictionary lies beside the files in ``path/dictionary``.
     """
     spark = docs.sparkSession
     body = train_dictionary(docs, tokenizer_file, end_id, by_word)
@@ -126,26 +126,27 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         shared = _dictionary(body)
         packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared)
         header = skippable(HEADER, json.dumps({"ids": "<u4", "end_id": end_id, "dictionary": digest}).encode())
-        ids, sizes, counts, frames, held = [], [], [], [header], 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                tokens = encode_text(text.as_buffer().to_pybytes() if text.is_valid else b"", tokenizer_file, end_id, by_word)
-                frame = packer.compress(tokens)
-                ids.append(NO_ID if doc_id is None else doc_id)
-                sizes.append(len(frame))
-                counts.append(len(tokens) // 4)
-                frames.append(frame)
-                held += len(frame)
-                if held >= BATCH_BYTES:
-                    yield pa.record_batch({"frame": pa.array(frames, pa.binary())})
-                    frames, held = [], 0
-        if ids:
-            offsets = len(header) + len(EMPTY_FRAME) + np.cumsum([0, *(n + len(EMPTY_FRAME) for n in sizes[:-1])])
-            index = np.array([ids, offsets, sizes, counts], "<i8").tobytes()
-            frames.append(skippable(INDEX, index + struct.pack("<Q", len(ids))))
-            yield pa.record_batch({"frame": pa.array(frames, pa.binary())})
-
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        ids, counts = [], []
+
+        def frames() -> Iterator[bytes]:
+            for batch in batches:
+                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                    tokens = encode_text(text.as_buffer().to_pybytes() if text.is_valid else b"", tokenizer_file, end_id, by_word)
+                    ids.append(NO_ID if doc_id is None else doc_id)
+                    counts.append(len(tokens) // 4)
+                    yield packer.compress(tokens)
+
+        def index(places: list[tuple[int, int]]) -> bytes:
+            offsets, sizes = zip(*places, strict=True)
+            table = np.array([ids, offsets, sizes, counts], "<i8").tobytes()
+            closing = skippable(INDEX, table + struct.pack("<Q", len(ids)))
+            ids.clear()
+            counts.clear()
+            return closing
+
+        yield from pack_files(frames(), header, index, file_bytes)
+
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     write_frames(ordered.mapInArrow(files, "frame binary"), f"{path}/ids")
 
 

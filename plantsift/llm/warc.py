@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantsift.llm.frames import read_files, skippable, write_frames
+from plantsift.llm.frames import FILE_BYTES, pack_files, read_files, skippable, write_frames
 
 DICTIONARY = 0x184D2A5D
 SKIPPABLE = range(0x184D2A50, 0x184D2A60)
@@ -76,26 +76,19 @@ def _dictionary(pages: DataFrame, documents: int = 200, size: int = 65536) -> by
         return b""
 
 
-def write_warc(records: DataFrame, path: str, date: str, least_bytes: int = 0) -> None:
+def write_warc(records: DataFrame, path: str, date: str, least_bytes: int = 0, file_bytes: int = FILE_BYTES) -> None:
     """Write ``record_id``, ``url`` and ``payload`` as archives under ``path``; see mark_revisits.
 
-    Null urls leave out the target header. ``date`` is the WARC-Date of all records.
+    Null urls leave out the target header. ``date`` is the WARC-Date of all records. Archives are full at
+    about ``file_bytes`` bytes.
     """
     body = _dictionary(records)
 
     def archive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(body) if body else None
         packer = zstandard.ZstdCompressor(level=3, dict_data=shared, write_checksum=True)
-        frames, held = [skippable(DICTIONARY, body)] if body else [], 0
-        for batch in batches:
-            for k in range(len(batch)):
-                frames.append(packer.compress(_record(batch.slice(k, 1).to_pylist()[0], date)))
-                held += len(frames[-1])
-                if held >= BATCH_BYTES:
-                    yield pa.record_batch({"frame": pa.array(frames, pa.binary())})
-                    frames, held = [], 0
-        if frames:
-            yield pa.record_batch({"frame": pa.array(frames, pa.binary())})
+        records = (packer.compress(_record(batch.slice(k, 1).to_pylist()[0], date)) for batch in batches for k in range(len(batch)))
+        yield from pack_files(records, skippable(DICTIONARY, body) if body else b"", file_bytes=file_bytes)
 
     marked = mark_revisits(records.select("record_id", "url", "payload"), least_bytes)
     write_frames(marked.mapInArrow(archive, "frame binary"), path)

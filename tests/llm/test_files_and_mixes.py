@@ -21,6 +21,17 @@ def test_warc_round_trip(spark, tmp_path):
     assert all(r.problem is None for r in found.values())
 
 
+def test_small_archives(spark, tmp_path):
+    """One partition becomes many archives, each readable alone."""
+    pages = spark.range(300).select(F.col("id").alias("record_id"), F.lit("u").alias("url"), F.encode(F.repeat(F.sha2(F.col("id").cast("string"), 256), 9), "UTF-8").alias("payload"))
+    warc.write_warc(pages.coalesce(1), f"{tmp_path}/w", "2024-01-01T00:00:00Z", file_bytes=20_000)
+    found = warc.read_warc(spark, f"{tmp_path}/w")
+    assert found.filter("problem IS NULL").select("record_id").distinct().count() == found.count() == 300
+    assert len(list((tmp_path / "w").glob("part-*"))) > 3
+    warc.write_warc(pages.limit(0), f"{tmp_path}/none", "2024-01-01T00:00:00Z")
+    assert warc.read_warc(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_broken_records_are_named():
     assert warc.parse_record(b"junk")["problem"] == "no WARC version line"
     record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <a>\r\nWARC-Date: d\r\nContent-Length: 9\r\n\r\nshort\r\n\r\n"
@@ -42,6 +53,22 @@ def test_token_files(spark, tmp_path):
             start += len(ids)
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR has no tokenizer")
+def test_small_token_files(spark, tmp_path):
+    """Many files from few partitions give the same places; rows of one id follow each other by text."""
+    rows = [(k // 2, f"{'b' if k % 2 else 'a'} {k * 7919} " * 20) for k in range(400)]
+    docs = spark.createDataFrame(rows[::-1], "doc_id long, text string")
+    token_files.write_token_files(docs, f"{tmp_path}/t", TOKENIZER, 2, file_bytes=1_000)
+    assert len(list((tmp_path / "t" / "ids").glob("part-*"))) > 10
+    plain, start = Tokenizer.from_file(TOKENIZER), 0
+    for row, (doc_id, text) in zip(token_files.read_token_files(spark, f"{tmp_path}/t").orderBy("start").collect(), rows, strict=True):
+        ids = [*plain.encode(text, add_special_tokens=False).ids, 2]
+        assert (row.doc_id, row.start, np.frombuffer(row.ids, "<u4").tolist()) == (doc_id, start, ids)
+        start += len(ids)
+    token_files.write_token_files(docs.limit(0), f"{tmp_path}/none", TOKENIZER, 2)
+    assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_permutation():
     for size in (1, 2, 7, 64, 1000):
         assert sorted(source_mixing.permuted(np.arange(size), size, 3)) == list(range(size))
@@ -62,6 +89,19 @@ def test_mix(spark):
     assert sorted(map(tuple, mix.collect())) == sorted(map(tuple, source_mixing.mix_sources(docs, weights, 1.5, 2.0).collect()))
 
 
+def test_mixed_texts(spark):
+    """Every document stays as it is; pieces beyond them are parts of their texts, half as many words in all."""
+    texts = {k: "\n".join(f"  w{k}  x{j}" for j in range((k * 37) % 900)) for k in range(60)} | {60: None, 61: ""}
+    docs = spark.createDataFrame([(k, t, f"s{k % 3}", None, "other") for k, t in texts.items()], "doc_id long, text string, source string, n_chars long, pieces string")
+    found = source_mixing.mix_texts(docs, (5.0, 2.0, 1.0), 1.5, 2.0, passes=1).collect()
+    pieces = [r for r in found if r.n_chars is not None]
+    assert {r.doc_id: r.text for r in found if r.n_chars is None} == texts and len(found) == len(texts) + len(pieces)
+    assert all(r.text in texts[r.doc_id] and r.n_chars == len(r.text) and r.pieces == "other" for r in pieces)
+    size = sum(len((t or "").split()) for t in texts.values())
+    assert abs(sum(len(r.text.split()) for r in pieces) - size / 2) <= 3
+    assert source_mixing.mix_texts(docs.limit(0), (5.0,), 1.5, 2.0, passes=1).count() == 0
+
+
 def test_urls(spark):
     urls = ["HTTP://A.Example.ORG/es/1?x", "http://notexample.org", "x://b.com/de/7#t", None, "no url", "s://h.net?q/", "http://example.org/en/12"]
     urls += [f"http://c.com/{a}/{k}" for a in ("fr", "de") for k in range(60)]
