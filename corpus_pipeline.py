@@ -38,7 +38,7 @@ def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents once, and half as many words again from sources by weight, as pieces in the mix's blocks."""
+    """All documents as they are, and half as many words again in pieces, from sources by weight."""
     return source_mixing.mix_texts(docs, (5.0, 2.0, 1.0), share=1.5, most=2.0, passes=1).select(*COLUMNS)
 
 
