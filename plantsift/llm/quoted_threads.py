@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantsift.functions.scan import ScanSpec, segmented_scan
 from plantsift.llm.expressions import let
 
 QUOTE = r"\A(?:[ \t]*+>)*+"
@@ -66,16 +67,20 @@ def link_replies(messages: DataFrame) -> DataFrame:
 def match_lines(replies: DataFrame, originals: DataFrame) -> DataFrame:
     """``copy_of`` and ``line_parent``, the earlier message that has most of the lines that a reply quotes.
 
-    ``replies`` have their whole ``text``, ``originals`` their own. Each quoted line proposes the first
-    message that has it; of equal ones the latest is the parent.
+    ``replies`` have their whole ``text``, ``originals`` their own. Each quoted line, and each two in a row,
+    propose the latest message before the reply that has them; of equal ones the latest is the parent.
     """
-    plain = lambda lines: F.array_distinct(F.filter(F.transform(lines, _plain), lambda line: line != ""))
+    plain = lambda lines: F.filter(F.transform(lines, _plain), lambda line: line != "")
+    runs = lambda lines: F.array_union(lines, F.transform(F.slice(lines, 2, F.size(lines)), lambda line, k: F.concat_ws("\n", lines[k], line)))
     read = F.filter(F.transform(F.split("text", r"\r?\n"), _read_line), lambda line: line["level"] == 1)
     quoted = replies.select(F.col("message_id").alias("copy_of"), plain(F.transform(read, lambda line: line["text"])).alias("quoted")).checkpoint()
     own = originals.select("message_id", plain(F.split("text", "\n")).alias("own"))
-    asked = quoted.select("copy_of", F.explode("quoted").alias("line"))
-    owners = own.select("message_id", F.explode("own").alias("line")).join(asked.select("line").distinct(), "line", "left_semi").groupBy("line").agg(F.min("message_id").alias("message_id"))
-    proposed = asked.join(owners, "line").filter("message_id < copy_of").select("copy_of", "message_id").distinct()
+    asked = quoted.select(F.explode(runs(F.col("quoted"))).alias("line"), F.col("copy_of").alias("message_id"), F.lit(True).alias("asks"), F.lit(None).cast("long").alias("owner"))
+    owners = own.select(F.explode(runs(F.col("own"))).alias("line"), "message_id", F.lit(False).alias("asks"), F.col("message_id").alias("owner"))
+    uses = asked.union(owners.join(asked.select("line").distinct(), "line", "left_semi")).groupBy("line", "message_id").agg(F.max("asks").alias("asks"), F.max("owner").alias("owner")).checkpoint()
+    last = uses.agg(F.max("message_id")).first()[0] or 0
+    latest = segmented_scan(uses, ["line"], "message_id", [ScanSpec("latest", "owner", "max", inclusive=False)], last, chunk=1 << 14)
+    proposed = latest.filter("asks AND latest IS NOT NULL").select(F.col("message_id").alias("copy_of"), F.col("latest").alias("message_id")).distinct()
     matched = F.size(F.array_intersect("quoted", "own"))
     best = proposed.join(quoted, "copy_of").join(own, "message_id").groupBy("copy_of").agg(F.max(F.struct(matched.alias("n"), "message_id")).alias("best"))
     return best.select("copy_of", F.col("best.message_id").alias("line_parent"))
@@ -84,11 +89,15 @@ def match_lines(replies: DataFrame, originals: DataFrame) -> DataFrame:
 def build_conversations(messages: DataFrame) -> DataFrame:
     """``conversation_id``, ``depth``, ``copy_of``, ``parent_id`` and own ``text`` of every message.
 
-    ``messages`` has a unique ``message_id`` that grows with time, ``text``, and any other columns, which stay.
+    ``messages`` has a unique ``message_id`` that grows with time from 0, ``text``, and any other columns, which
+    stay unless they have the name of a result.
     A conversation is named by its first message; in the order of depth and id every message
     follows the one it answers. Pointers to ancestors double their reach each round, and only
     messages that haven't reached their first one take part.
     """
+    results = {"message_id", "text", "conversation_id", "depth", "copy_of", "parent_id"}
+    others = {c: f"_other_{c}" for c in messages.columns if c not in results}
+    messages = messages.select("message_id", "text", *(F.col(f"`{c}`").alias(name) for c, name in others.items()))
     linked = link_replies(parse_quotes(messages).checkpoint()).checkpoint()
     unmatched = linked.filter("unmatched AND message_id = copy_of").select("message_id")
     if not unmatched.isEmpty():
@@ -104,4 +113,4 @@ def build_conversations(messages: DataFrame) -> DataFrame:
         moved = chain.filter("NOT done").join(above, "up").select("node", F.col("further").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("reached").alias("done"))
         chain = chain.filter("done").union(moved).checkpoint()
     roots = chain.select(F.col("node").alias("copy_of"), F.col("up").alias("conversation_id"), "depth")
-    return linked.join(roots, "copy_of")
+    return linked.join(roots, "copy_of").withColumnsRenamed({name: c for c, name in others.items()})

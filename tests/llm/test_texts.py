@@ -131,6 +131,25 @@ def test_benchmark_leaks(spark, docs):
     assert benchmark_leaks.find_leaks(texts, benchmark.limit(0)).count() == 0
 
 
+def test_short_items(spark):
+    """Items of a few words are found word for word, those of one to three only as a whole text, whatever else the benchmark has."""
+    items = {1: "Who built the tower?", 2: "A tower", 3: "who built the TOWER", 4: "?!", 5: "long item " * 10}
+    texts = {1: "Say who built -- the tower here", 2: "who built the", 3: "tower who built the new tower", 4: "a tower.", 5: "see a tower", 6: None}
+    make = lambda rows, key: spark.createDataFrame(list(rows.items()), f"{key} long, text string").coalesce(1)
+    for known in (items, {k: t for k, t in items.items() if k < 5}):
+        found = benchmark_leaks.find_leaks(make(texts, "doc_id"), make(known, "item_id"))
+        assert sorted(map(tuple, found.collect())) == [(1, 1, 1.0), (1, 3, 1.0), (4, 2, 1.0)]
+
+
+def test_blocks_of_items(spark, monkeypatch):
+    """Many small blocks, a few for each pass over the documents, find what one block finds."""
+    monkeypatch.setattr(benchmark_leaks, "BLOCK_PASSAGES", 5)
+    monkeypatch.setattr(benchmark_leaks, "SCAN_BLOCKS", 3)
+    rng = random.Random(4)
+    items = [" ".join(f"w{rng.randrange(900)}" for _ in range(30)) for _ in range(40)]
+    docs = spark.createDataFrame([(k, f"{items[k]} {items[-1 - k]}") for k in range(20)], "doc_id long, text string")
+    found = benchmark_leaks.find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == sorted((k, i) for k in range(20) for i in (k, 39 - k))
 
 
 def test_widespread_leaks(spark):
@@ -178,3 +197,16 @@ def test_partial_quotes(spark):
     assert {r.message_id: (r.parent_id, r.conversation_id, r.depth) for r in found} == {
         1: (None, 1, 0), 2: (None, 2, 0), 3: (1, 1, 1), 4: (1, 1, 1), 5: (3, 1, 2), 6: (None, 6, 0),
     }
+
+
+def test_quoted_lines_that_stood_elsewhere(spark):
+    """Made-up messages: the parent is found though earlier and later ones have each line that is quoted. Other columns stay, whatever their names."""
+    texts = {
+        1: "The pump leaks.\nBye", 2: "The valve is stuck.\nHello", 3: "The pump leaks.\nThe valve is stuck.\nSince May.",
+        40_000: "The pump leaks.\nReally", 40_001: "The valve is stuck.\nYes", 90_000: "Which one?\n> The pump leaks.\n> The valve is stuck.\nPlease say.",
+    }
+    rows = [(k, t, "a", "b", "c") for k, t in texts.items()]
+    found = quoted_threads.build_conversations(spark.createDataFrame(rows, "message_id long, text string, key string, depth string, copy_of string"))
+    assert {r.message_id: r.parent_id for r in found.collect()} == dict.fromkeys(texts) | {90_000: 3}
+    assert found.filter("key = 'a'").count() == 6 and len(found.columns) == len(set(found.columns)) == 7
+    assert quoted_threads.build_conversations(found.limit(0).select("message_id", "text")).count() == 0
