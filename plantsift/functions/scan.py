@@ -15,8 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantsift.functions.sizing import shared_dir
-
 _UNB = Window.unboundedPreceding
 
 
@@ -25,9 +23,9 @@ _UNB = Window.unboundedPreceding
 # ---------------------------------------------------------------------------
 
 
-def _last_row(cols: list[str], order: list[str]) -> Column:
-    """The struct of ``cols`` from the row that is last in ``order``."""
-    return F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order]))
+def _ends(keys: list[str], order: list[Column | str]) -> Column:
+    """Whether a row is the last of its ``keys`` in ``order``."""
+    return F.lead(F.lit(True)).over(Window.partitionBy(*keys).orderBy(*order)).isNull()
 
 
 def _carry_over_ordered(chunks: DataFrame, order: list[str], cols: list[str], ranges: int) -> DataFrame:
@@ -38,7 +36,10 @@ def _carry_over_ordered(chunks: DataFrame, order: list[str], cols: list[str], ra
     range summaries (at most ``ranges`` rows, a fixed bound) are carried over in a
     single small window.
     """
-    ranged = chunks.repartitionByRange(ranges, *[F.col(c).asc_nulls_first() for c in order]).withColumn(
+    # Range partitioning reads its input twice, once for a sample.  Dealt out first, the chunks are computed once;
+    # the condition, always true, keeps the two steps apart.
+    dealt = chunks.repartition(ranges).where(F.spark_partition_id() >= 0)
+    ranged = dealt.repartitionByRange(ranges, *[F.col(c).asc_nulls_first() for c in order]).withColumn(
         "_range", F.spark_partition_id()
     )
     w_inc = Window.partitionBy("_range").orderBy(*order).rowsBetween(_UNB, Window.currentRow)
@@ -48,10 +49,9 @@ def _carry_over_ordered(chunks: DataFrame, order: list[str], cols: list[str], ra
         "_range",
         *[F.last(c, ignorenulls=True).over(w_exc).alias(f"_x_{c}") for c in cols],
         *[F.last(c, ignorenulls=True).over(w_inc).alias(f"_i_{c}") for c in cols],
+        _ends(["_range"], order).alias("_end"),
     )
-    summary = local.groupBy("_range").agg(
-        _last_row([f"_i_{c}" for c in cols], order).alias("_s")
-    ).select("_range", *[F.col(f"_s._i_{c}").alias(f"_r_{c}") for c in cols])
+    summary = local.where("_end").select("_range", *[F.col(f"_i_{c}").alias(f"_r_{c}") for c in cols])
     w_ranges = Window.orderBy("_range").rowsBetween(_UNB, -1)
     carried = summary.select(
         "_range", *[F.last(f"_r_{c}", ignorenulls=True).over(w_ranges).alias(f"_r_{c}") for c in cols]
@@ -69,50 +69,31 @@ def forward_fill_ordered(
     fill_cols: list[str],
     bucket_rows: int = 4096,
     ranges: int | None = None,
-    checkpoint: bool = True,
 ) -> DataFrame:
     """Fill each null of ``fill_cols`` with the nearest earlier non-null value in the
     order (major, minor, *ties), ascending with nulls first, over the whole table.
 
-    ``major`` and ``minor`` must be non-null (file name and row number).  Identical
-    rows are collapsed before the scan (they fill identically) and expanded again at
-    the end, counted per input split so that no single row has to be re-expanded
-    into an unbounded number of copies by one task.
+    ``major`` and ``minor`` must be non-null (file name and row number).  Rows that are
+    equal in the whole order must be copies of each other.  The rows are shuffled once:
+    the chunk summaries read the same shuffle, and only they are moved again.
     """
-    spark = df.sparkSession
     if ranges is None:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     all_cols = df.columns
-    order = [major, minor, *ties]
-    split = df.withColumn("_split", F.spark_partition_id())
-    collapsed = split.groupBy(*all_cols, "_split").agg(F.count(F.lit(1)).alias("_copies"))
-    chunked = collapsed.withColumn("_bucket", F.floor(F.col(minor) / F.lit(bucket_rows)))
     chunk_keys = [major, "_bucket"]
-    in_order = [F.col(minor).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in ties], F.col("_split")]
+    chunked = df.withColumn("_bucket", F.floor(F.col(minor) / F.lit(bucket_rows)))
+    in_order = [F.col(c).asc_nulls_first() for c in [minor, *ties]]
     w_inc = Window.partitionBy(*chunk_keys).orderBy(*in_order).rowsBetween(_UNB, Window.currentRow)
     local = chunked.select(
-        *[c for c in all_cols if c not in fill_cols],
-        *[F.last(c, ignorenulls=True).over(w_inc).alias(c) for c in fill_cols],
-        "_bucket", "_split", "_copies",
+        *[c for c in all_cols if c not in fill_cols], "_bucket",
+        *[F.last(c, ignorenulls=True).over(w_inc).alias(f"_f_{c}") for c in fill_cols],
+        _ends(chunk_keys, in_order).alias("_end"),
     )
-    if checkpoint:
-        # The chunk-local fill feeds the rows and both summary levels; writing it
-        # once to the shared folder avoids recomputing it and cuts the lineage.
-        shared_dir(spark)
-        local = local.checkpoint(eager=True)
-    summaries = local.groupBy(*chunk_keys).agg(
-        _last_row(fill_cols, [minor, *ties, "_split"]).alias("_s")
-    ).select(*chunk_keys, *[F.col(f"_s.{c}").alias(c) for c in fill_cols])
-    carry = _carry_over_ordered(summaries, chunk_keys, fill_cols, ranges)
-    carry = carry.select(*chunk_keys, *[F.col(c).alias(f"_c_{c}") for c in fill_cols])
-    filled = local.join(carry, chunk_keys, "left").select(
-        *[
-            F.coalesce(F.col(c), F.col(f"_c_{c}")).alias(c) if c in fill_cols else F.col(c)
-            for c in all_cols
-        ],
-        "_copies",
+    summaries = local.where("_end").select(*chunk_keys, *[F.col(f"_f_{c}").alias(f"_c_{c}") for c in fill_cols])
+    carry = _carry_over_ordered(summaries, chunk_keys, [f"_c_{c}" for c in fill_cols], ranges)
+    return local.join(carry, chunk_keys, "left").select(
+        *[F.coalesce(f"_f_{c}", f"_c_{c}").alias(c) if c in fill_cols else F.col(c) for c in all_cols]
     )
-    return filled.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*all_cols)
 
 
 # ---------------------------------------------------------------------------

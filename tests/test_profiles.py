@@ -1,4 +1,7 @@
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import duckdb_rows, rows_of
 from fixtures import CARRY_FORWARD_SHARE, catalog, site_records
@@ -33,6 +36,20 @@ def test_fill_uses_every_level_of_the_chunked_scan(spark, data_root):
     assert rows_of(small_chunks) == duckdb_rows(data, records.FORWARD_FILL_SQL)
 
 
+def test_fill_keeps_no_copy_of_the_rows(spark):
+    kept = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(kept.iterdir())
+    records.forward_fill(records.join_members(site_records(spark), catalog(spark))).collect()
+    assert set(kept.iterdir()) == before
+
+
+def test_names_of_several_groups_count_in_each_without_multiplying_records(spark):
+    several = catalog(spark).unionByName(catalog(spark).withColumn("group_name", F.concat(F.lit("Other "), "group_name")))
+    expected = profiles.profiles_from_enriched(profiles.enriched_records(site_records(spark), several))
+    got = profiles.build_profiles(site_records(spark), several)
+    assert rows_of(got) == rows_of(expected)
+
+
 @pytest.mark.parametrize("name,sql", [
     ("group_profiles", profiles.GROUP_PROFILES_SQL),
     ("name_profiles", profiles.NAME_PROFILES_SQL),
