@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantsift.constants import CRITERIA, GATE_THRESHOLD
+from plantsift.functions.answers import encode_answer
+from plantsift.functions.scan import forward_fill_ordered
 from plantsift.functions.sizing import bounded_broadcast
 from plantsift.operators.catalog import member_lookup
 from plantsift.operators.records import RECORD_KEYS, forward_fill, join_members, with_codes
@@ -74,10 +76,29 @@ def profiles_from_enriched(enriched: DataFrame) -> DataFrame:
 def build_profiles(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per-group shares after the member join and the forward fill.
 
-    Columns fill independently of each other, so only those that the shares read are filled.
+    Equal to profiles_from_enriched(enriched_records(...)), but the fill moves only what the shares read: the
+    coded answers and the last name that is a member.  Answers are summed per name before names are joined to
+    their groups, so a name that many groups list doesn't multiply the records.
     """
-    needed = join_members(records.select(*RECORD_KEYS, "equipment_name", *CRITERIA), catalog).drop("equipment_name")
-    return profiles_from_enriched(with_codes(forward_fill(needed)))
+    entries = member_lookup(catalog).where(F.col("group_name").isNotNull())
+    known = bounded_broadcast(entries.select("member").distinct())
+    # An invalid answer stays a value, 2: it isn't filled, and its record doesn't count.
+    coded = [F.when(F.col(c).isNotNull(), F.coalesce(encode_answer(F.col(c)), F.lit(2))).cast("byte").alias(c) for c in CRITERIA]
+    answers = records.select(*RECORD_KEYS, "equipment_name", *coded).join(known, F.col("equipment_name") == F.col("member"), "left")
+    filled = forward_fill_ordered(
+        answers.select(*RECORD_KEYS, "member", F.col("member").isNotNull().alias("own"), *CRITERIA),
+        *RECORD_KEYS, ["member"], ["member", *CRITERIA],
+    )
+    valid = F.col("member").isNotNull()
+    for c in CRITERIA:
+        valid = valid & (F.col(c) < 2)
+    sums = filled.where(valid).groupBy("member", "own").agg(*[F.sum(c).alias(c) for c in CRITERIA], F.count("*").alias("records"))
+    # A member's record counts in each of its groups; one that inherits takes the last of them.
+    groups = entries.withColumn("own", F.lit(True)).unionByName(
+        entries.groupBy("member").agg(F.max("group_name").alias("group_name")).withColumn("own", F.lit(False))
+    )
+    totals = sums.join(groups, ["member", "own"]).groupBy("group_name").agg(*[F.sum(c).alias(c) for c in [*CRITERIA, "records"]])
+    return totals.select("group_name", *shares_of_sums())
 
 
 def majority_gate(profiles: DataFrame, threshold: float = GATE_THRESHOLD) -> DataFrame:
