@@ -160,11 +160,11 @@ def session_processor(states: TreeStates, lenient: bool = False):
     return process
 
 
-def read_turn_stream(spark: SparkSession, turns_dir: str) -> DataFrame:
-    """Chat turns arriving as Parquet files in ``turns_dir``, in file order."""
+def read_turn_stream(spark: SparkSession, turns_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Chat turns arriving as Parquet files in ``turns_dir``, in file order, up to ``files_per_batch`` in a micro-batch."""
     return (
         spark.readStream.schema(SCHEMAS["chat_turns"])
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .parquet(turns_dir)
     )
