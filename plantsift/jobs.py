@@ -336,7 +336,8 @@ def assess_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report row per request, with groups, profiles and matches taken from recorded model replies."""
     proposed = computed_once(catalog_from_replies(spark, data_dir).select("group_name", "members"))
     matches = rep.model_matches(parse_match_replies(spark, data_dir), _requests(spark, data_dir), proposed)
-    return match.assess_matches(_requests(spark, data_dir), matches, prof.build_profiles(_records(spark, data_dir), proposed))
+    shares = computed_once(prof.build_profiles(_records(spark, data_dir), proposed))
+    return match.assess_matches(_requests(spark, data_dir), matches, shares)
 
 
 def compare_matchers(spark: SparkSession, data_dir: str) -> DataFrame:
