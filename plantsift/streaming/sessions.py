@@ -1,163 +1,95 @@
 """The assessment conversation as a keyed stateful stream.
 
 Turns arrive in any order and may be delivered twice.  Each session keeps one
-state (the replay state of operators.sessions plus the next expected seq and a
-buffer of early turns) in Spark's state store, checkpointed with the query, so a
-stopped query resumes where it was.  Each (session_id, seq) is applied exactly
-once and in seq order; turns after a gap wait in the buffer.  Name matching is
-row-local (an expression over the catalogue array and a join to the static name
-facts), so nothing is aggregated before the stateful step.
-
-Every micro-batch's updated session states are written to the sessions folder
-under their batch id (rewritten identically if a batch is replayed), and
-``latest_sessions`` reads the newest state of every session.
+state: its place in the replay of operators.sessions, the next expected seq and
+the early turns that wait for it.  Each (session_id, seq) is applied exactly once
+and in seq order; turns after a gap wait.
+
+The states live in the sessions table.  Every micro-batch matches its distinct
+names once, joins its turns to the states that earlier batches left, and writes
+the new states under its batch id.  A batch that runs again after a stop starts
+from the same earlier states and gives the same rows, so a stopped query resumes
+where it was.  ``latest_sessions`` reads the newest state of every session.
 """
 
 from __future__ import annotations
 
-import dataclasses
-import sys
 import uuid
-from collections.abc import Iterator
-from types import SimpleNamespace
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from plantsift.constants import GATE_THRESHOLD, NO_PROFILE, UNKNOWN_EQUIPMENT
-from plantsift.functions.sizing import bounded_broadcast
-from plantsift.operators.matching import classify_distinct
-from plantsift.operators.sessions import STATE_COLUMNS
+from plantsift.functions.sizing import bounded_broadcast, computed_once
+from plantsift.operators.sessions import STATE_COLUMNS, name_facts
 from plantsift.operators.trees import TreeStates
 from plantsift.sources.tables import SCHEMAS
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("session_id", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("equipment_name", T.StringType()),
-        T.StructField("group_name", T.StringType()),
-        T.StructField("question_id", T.StringType()),
-        T.StructField("last_answer", T.StringType()),
-        T.StructField("gate", T.BooleanType()),
-        T.StructField("verdict", T.BooleanType()),
-        T.StructField("stage", T.IntegerType()),
-        T.StructField("applied_seq", T.LongType()),
-    ]
-)
-
-_TURN = "struct<seq:bigint,kind:string,text:string,group_name:string,name_gate:boolean,name_error:string>"
-STATE_SCHEMA = (
-    "state int, equipment_name string, group_name string, last_answer string, gate boolean, "
-    f"next_seq bigint, waiting array<{_TURN}>"
-)
-
-
-def _step(states: TreeStates, lenient: bool, st: dict, turn: dict) -> None:
-    """Apply one turn to the session state ``st`` in place (same transitions as
-    the batch replay)."""
-    kind = turn["kind"]
-    if kind == "reset":
-        st.update(state=0, equipment_name=None, group_name=None, last_answer=None, gate=None)
-        return
-    if kind != "message":
-        return
-    cur = st["state"]
-    status = states.status[cur]
+_TURN = ["seq", "kind", "text", "group_name", "name_gate", "name_error"]
+_TURNS = "array<struct<seq:bigint,kind:string,text:string,group_name:string,name_gate:boolean,name_error:string>>"
+_STATE = "struct<state:int,next_seq:bigint,equipment_name:string,group_name:string,last_answer:string,gate:boolean>"
+
+
+def _after(states: TreeStates, lenient: bool, st: Column, turn: Column) -> Column:
+    """The session state after ``turn``, by the transitions of the batch replay; ``st`` itself if the turn is not the next one."""
+    pick = lambda values: F.element_at(F.lit(values), st["state"] + 1)
     text = turn["text"]
-    if status == "idle":
-        if text is None or turn["name_error"] is not None:
-            st.update(state=0, equipment_name=None, group_name=None, last_answer=None, gate=None)
-            return
-        gate = bool(turn["name_gate"])
-        st.update(equipment_name=text, group_name=turn["group_name"], gate=gate, last_answer=None,
-                  state=states.first_asking if gate else 1)
-        return
-    if status == "asking":
-        if lenient:
-            answer = "yes" if text == "yes" else "no"
-        else:
-            answer = text if text in ("yes", "no") else None
-        table = states.on_yes if answer == "yes" else states.on_no if answer == "no" else states.on_other
-        nxt = table[cur]
-        if nxt == 0:
-            st.update(state=0, equipment_name=None, group_name=None, last_answer=None, gate=None)
-            return
-        st.update(state=nxt, last_answer=answer)
-
-
-def _row(states: TreeStates, session_id: int, st: dict, applied: int) -> dict:
-    cur = st["state"]
-    status = states.status[cur]
-    live = status != "idle"
-    if status != "done":
-        verdict = None
-    elif states.ended[cur]:
-        verdict = st["last_answer"] == "yes"
+    opened = (
+        F.when(text.isNull() | turn["name_error"].isNotNull(), F.lit(0))
+        .when(turn["name_gate"], F.lit(states.first_asking))
+        .otherwise(F.lit(1))
+    )
+    answered = F.when(text == "yes", pick(states.on_yes)).when(F.lit(lenient) | (text == "no"), pick(states.on_no)).otherwise(pick(states.on_other))
+    target = (
+        F.when(turn["kind"] == "reset", F.lit(0))
+        .when(turn["kind"] == "message", F.when(st["state"] == 0, opened).otherwise(answered))
+        .otherwise(st["state"])
+    )
+    names = (st["state"] == 0) & (turn["kind"] == "message")
+    answers = (pick(states.status) == "asking") & (turn["kind"] == "message")
+    answer = F.when(text == "yes", "yes").otherwise("no") if lenient else text
+
+    def moved(to: Column) -> Column:
+        # An idle session has no name, group, answer or gate.
+        keep = lambda value: F.when(to != 0, value)
+        return F.struct(
+            to.alias("state"),
+            (st["next_seq"] + 1).alias("next_seq"),
+            keep(F.when(names, text).otherwise(st["equipment_name"])).alias("equipment_name"),
+            keep(F.when(names, turn["group_name"]).otherwise(st["group_name"])).alias("group_name"),
+            keep(F.when(answers, answer).otherwise(st["last_answer"])).alias("last_answer"),
+            keep(F.when(names, turn["name_gate"]).otherwise(st["gate"])).alias("gate"),
+        ).cast(_STATE)
+
+    # As the element of an array, the target is computed once, not for every field.
+    return F.when(turn["seq"] == st["next_seq"], F.transform(F.array(target), moved)[0]).otherwise(st)
+
+
+def apply_turns(matched: DataFrame, earlier: DataFrame | None, states: TreeStates, lenient: bool = False) -> DataFrame:
+    """The new state of every session that has a turn in ``matched`` (see match_turns), given the ``earlier`` states."""
+    arrived = matched.groupBy("session_id").agg(F.collect_set(F.struct(*_TURN)).cast(_TURNS).alias("_turns"))
+    if earlier is None:
+        known = arrived.select("*", F.lit(None).cast(_STATE).alias("_st"), F.lit(None).cast(_TURNS).alias("waiting"))
     else:
-        verdict = False
-    return {
-        "session_id": session_id,
-        "status": status,
-        "equipment_name": st["equipment_name"] if live else None,
-        "group_name": st["group_name"] if live else None,
-        "question_id": states.question[cur],
-        "last_answer": st["last_answer"] if live else None,
-        "gate": st["gate"] if live else None,
-        "verdict": verdict,
-        "stage": states.stage[cur],
-        "applied_seq": applied,
-    }
-
-
-def session_processor(states: TreeStates, lenient: bool = False):
-    """The per-session function for applyInPandasWithState."""
-    # A plain copy of the state tables, so Python workers need nothing but the
-    # standard library to unpickle the function.
-    states = SimpleNamespace(**dataclasses.asdict(states))
-
-    def process(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        session_id = int(key[0])
-        if state.exists:
-            (cur, name, group, answer, gate, next_seq, waiting) = state.get
-            st = dict(state=cur, equipment_name=name, group_name=group, last_answer=answer, gate=gate)
-            buffered = {int(t["seq"]): dict(t.asDict() if hasattr(t, "asDict") else t) for t in (waiting or [])}
-        else:
-            st = dict(state=0, equipment_name=None, group_name=None, last_answer=None, gate=None)
-            next_seq, buffered = 0, {}
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                seq = int(rec["seq"])
-                if seq >= next_seq and seq not in buffered:
-                    buffered[seq] = {
-                        "seq": seq, "kind": rec["kind"], "text": rec["text"], "group_name": rec["group_name"],
-                        "name_gate": rec["name_gate"], "name_error": rec["name_error"],
-                    }
-        applied = next_seq - 1
-        moved = False
-        while next_seq in buffered:
-            turn = buffered.pop(next_seq)
-            for k in ("text", "group_name", "name_error"):
-                if isinstance(turn[k], float):
-                    turn[k] = None
-            _step(states, lenient, st, turn)
-            applied = next_seq
-            next_seq += 1
-            moved = True
-        waiting = [buffered[s] for s in sorted(buffered)]
-        state.update((st["state"], st["equipment_name"], st["group_name"], st["last_answer"], st["gate"],
-                      next_seq, waiting))
-        if moved:
-            yield pd.DataFrame([_row(states, session_id, st, applied)])
-
-    return process
+        fields = ["state", "next_seq", "equipment_name", "group_name", "last_answer", "gate"]
+        known = arrived.join(earlier.select("session_id", F.struct(*fields).cast(_STATE).alias("_st"), "waiting"), "session_id", "left")
+    start = F.coalesce("_st", F.struct(F.lit(0), F.lit(0), *[F.lit(None)] * 4).cast(_STATE))
+    turns = F.array_sort(F.array_union("_turns", F.coalesce("waiting", F.array().cast(_TURNS))))
+    moved = known.select("session_id", start.alias("_st"), turns.alias("_turns")).select(
+        "session_id", "_turns", F.aggregate("_turns", F.col("_st"), lambda st, turn: _after(states, lenient, st, turn)).alias("_st")
+    )
+    of = lambda values, kind: F.element_at(F.lit(values).cast(f"array<{kind}>"), F.col("state") + 1)
+    verdict = of(states.ended, "boolean") & F.coalesce(F.col("last_answer") == "yes", F.lit(False))
+    return moved.select(
+        "session_id", "_st.*", F.filter("_turns", lambda turn: turn["seq"] >= F.col("_st.next_seq")).alias("waiting")
+    ).withColumns(
+        {
+            "status": of(states.status, "string"),
+            "question_id": of(states.question, "string"),
+            "verdict": F.when(of(states.status, "string") == "done", verdict),
+            "stage": of(states.stage, "int"),
+        }
+    )
 
 
 def read_turn_stream(spark: SparkSession, turns_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -171,19 +103,9 @@ def read_turn_stream(spark: SparkSession, turns_dir: str, files_per_batch: int =
 
 
 def match_turns(turns: DataFrame, catalog: DataFrame, aliases: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Every turn with what its text would mean as a name (row-local: scored by
-    expression, profiles joined as a broadcast lookup)."""
-    named = turns.withColumn("equipment_name", F.when(F.col("kind") == "message", F.col("text")))
-    matched = classify_distinct(named, catalog, aliases)
-    prof = bounded_broadcast(profiles.select(F.col("group_name").alias("_g"), "criteria_8a"))
-    joined = matched.join(prof, matched["group_name"] == prof["_g"], "left")
-    return joined.select(
-        "session_id", "seq", "kind", "text", "group_name",
-        (F.col("criteria_8a") > F.lit(GATE_THRESHOLD)).alias("name_gate"),
-        F.when(F.col("group_name").isNull(), F.lit(UNKNOWN_EQUIPMENT))
-        .when(F.col("criteria_8a").isNull(), F.lit(NO_PROFILE))
-        .alias("name_error"),
-    )
+    """Every turn with what its text would mean as a name; each distinct text is matched once."""
+    facts = computed_once(name_facts(turns, catalog, aliases, profiles))
+    return turns.join(bounded_broadcast(facts), "text", "left").select("session_id", *_TURN)
 
 
 def start_session_stream(
@@ -193,43 +115,35 @@ def start_session_stream(
     """Start the stateful stream; it processes what is available and stops.
 
     Every batch adds its changed sessions to ``updates`` under ``sessions_dir``.  After every
-    ``compact_every`` batches, the state of all sessions goes to ``snapshots``, so that readers merge one
-    snapshot with fewer batches than that, however long the stream has run.
+    ``compact_every`` batches, the state of all sessions goes to ``snapshots``, so that readers and later
+    batches merge one snapshot with fewer batches than that, however long the stream has run.
     """
-    enriched = match_turns(turns, catalog, aliases, profiles)
-    updates = enriched.groupBy("session_id").applyInPandasWithState(
-        session_processor(states, lenient),
-        OUTPUT_SCHEMA,
-        STATE_SCHEMA,
-        "Update",
-        GroupStateTimeout.NoTimeout,
-    )
-
     run = f"run-{uuid.uuid4().hex}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A batch that runs again after a stop gives the same rows, which latest_sessions merges.
-        root, part = sessions_dir.rstrip("/"), f"batch_id={batch_id}/run={run}"
-        batch.write.parquet(f"{root}/updates/{part}")
+        spark, root, part = batch.sparkSession, sessions_dir.rstrip("/"), f"batch_id={batch_id}/run={run}"
+        earlier = _merged(spark, root, batch_id) if batch_id else None
+        matched = match_turns(batch, catalog, aliases, profiles)
+        apply_turns(matched, earlier, states, lenient).write.parquet(f"{root}/updates/{part}")
         if (batch_id + 1) % compact_every == 0:
-            spark = batch.sparkSession
-            _merged(spark, root).drop("batch_id").write.parquet(f"{root}/snapshots/{part}")
+            _merged(spark, root, batch_id + 1).drop("batch_id").write.parquet(f"{root}/snapshots/{part}")
             # Readers use a snapshot only once it is listed here, complete.
-            spark.createDataFrame([(part,)], "part string").write.parquet(f"{root}/complete/{part}")
+            spark.range(1).select(F.lit(part).alias("part")).write.parquet(f"{root}/complete/{part}")
 
     return (
-        updates.writeStream.outputMode("update").foreachBatch(write)
+        turns.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def _merged(spark: SparkSession, root: str) -> DataFrame:
-    """The newest row of every session: the last snapshot and the batches after it."""
-    updates = spark.read.parquet(f"{root}/updates").drop("run")
+def _merged(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The newest row of every session: the last snapshot and the batches after it, up to the batch ``before``."""
+    until = F.lit(True) if before is None else F.col("batch_id") < before
+    updates = spark.read.parquet(f"{root}/updates").drop("run").where(until)
     try:
-        last = spark.read.parquet(f"{root}/complete").agg(F.max(F.struct("batch_id", "part"))).first()[0]
+        last = spark.read.parquet(f"{root}/complete").where(until).agg(F.max(F.struct("batch_id", "part"))).first()[0]
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -238,10 +152,10 @@ def _merged(spark: SparkSession, root: str) -> DataFrame:
         snapshot = spark.read.parquet(f"{root}/snapshots/{last['part']}").withColumn("batch_id", F.lit(last["batch_id"]))
         updates = updates.where(F.col("batch_id") > last["batch_id"]).unionByName(snapshot)
     fields = [c for c in updates.columns if c != "session_id"]
-    newest = updates.groupBy("session_id").agg(F.max_by(F.struct(*fields), F.struct("batch_id", "applied_seq")).alias("s"))
+    newest = updates.groupBy("session_id").agg(F.max_by(F.struct(*fields), F.struct("batch_id", "next_seq")).alias("s"))
     return newest.select("session_id", "s.*")
 
 
 def latest_sessions(spark: SparkSession, sessions_dir: str) -> DataFrame:
-    """The newest state of every session in the sessions folder."""
-    return _merged(spark, sessions_dir.rstrip("/")).select("session_id", *STATE_COLUMNS)
+    """The newest state of every session in the sessions folder that has begun."""
+    return _merged(spark, sessions_dir.rstrip("/")).where("next_seq > 0").select("session_id", *STATE_COLUMNS)
