@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 _UNB = Window.unboundedPreceding
 
 
+def moved_once(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` partitioned by ``keys``, so that everything made from the result reads one shuffle."""
+    # Without the condition, always true, each use would move its own choice of columns.
+    return df.repartition(*keys).where((F.spark_partition_id() >= 0) | (F.hash(*df.columns) == 0))
+
+
 # ---------------------------------------------------------------------------
 # Global forward fill
 # ---------------------------------------------------------------------------
@@ -69,6 +75,7 @@ def forward_fill_ordered(
     fill_cols: list[str],
     bucket_rows: int = 4096,
     ranges: int | None = None,
+    unpacked: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Fill each null of ``fill_cols`` with the nearest earlier non-null value in the
     order (major, minor, *ties), ascending with nulls first, over the whole table.
@@ -76,12 +83,15 @@ def forward_fill_ordered(
     ``major`` and ``minor`` must be non-null (file name and row number).  Rows that are
     equal in the whole order must be copies of each other.  The rows are shuffled once:
     the chunk summaries read the same shuffle, and only they are moved again.
+    ``unpacked`` are columns made from the others after that shuffle, so that the rows can
+    move in a compact form.
     """
     if ranges is None:
         ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    all_cols = df.columns
     chunk_keys = [major, "_bucket"]
-    chunked = df.withColumn("_bucket", F.floor(F.col(minor) / F.lit(bucket_rows)))
+    chunked = moved_once(df.withColumn("_bucket", F.floor(F.col(minor) / F.lit(bucket_rows))), *chunk_keys)
+    chunked = chunked.withColumns(unpacked or {})
+    all_cols = [*df.columns, *(unpacked or {})]
     in_order = [F.col(c).asc_nulls_first() for c in [minor, *ties]]
     w_inc = Window.partitionBy(*chunk_keys).orderBy(*in_order).rowsBetween(_UNB, Window.currentRow)
     local = chunked.select(
@@ -136,6 +146,7 @@ def segmented_scan(
     specs: list[ScanSpec],
     max_pos: int,
     chunk: int = 64,
+    chunk_col: str | None = None,
 ) -> DataFrame:
     """Running values per key in ``pos`` order; (keys, pos) must be unique.
 
@@ -143,10 +154,11 @@ def segmented_scan(
     bounded window computes local running values; chunk summaries are scanned
     recursively (positions divided by ``chunk``) and carried in.  ``max_pos`` is an
     upper bound of ``pos`` (for example max(seq) read from the table), which fixes
-    the recursion depth without inspecting the data.
+    the recursion depth without inspecting the data.  ``chunk_col`` names a column that
+    already holds ``pos`` divided by ``chunk``; rows partitioned by it aren't moved again.
     """
-    c = f"_c_{pos}"
-    data = df.withColumn(c, F.floor(F.col(pos) / F.lit(chunk)))
+    c = chunk_col or f"_c_{pos}"
+    data = df if chunk_col else df.withColumn(c, F.floor(F.col(pos) / F.lit(chunk)))
     part = [*keys, c]
     w_exc = Window.partitionBy(*part).orderBy(pos).rowsBetween(_UNB, -1)
     local_cols = []

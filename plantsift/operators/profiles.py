@@ -77,17 +77,20 @@ def build_profiles(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per-group shares after the member join and the forward fill.
 
     Equal to profiles_from_enriched(enriched_records(...)), but the fill moves only what the shares read: the
-    coded answers and the last name that is a member.  Answers are summed per name before names are joined to
+    last name that is a member, and the coded answers, packed into one number.  Answers are summed per name before names are joined to
     their groups, so a name that many groups list doesn't multiply the records.
     """
     entries = member_lookup(catalog).where(F.col("group_name").isNotNull())
     known = bounded_broadcast(entries.select("member").distinct())
-    # An invalid answer stays a value, 2: it isn't filled, and its record doesn't count.
-    coded = [F.when(F.col(c).isNotNull(), F.coalesce(encode_answer(F.col(c)), F.lit(2))).cast("byte").alias(c) for c in CRITERIA]
-    answers = records.select(*RECORD_KEYS, "equipment_name", *coded).join(known, F.col("equipment_name") == F.col("member"), "left")
+    # An invalid answer stays a value, 2: it isn't filled, and its record doesn't count.  A missing one is 3.
+    packed = F.lit(0)
+    for c in CRITERIA:
+        packed = packed * 4 + F.when(F.col(c).isNull(), F.lit(3)).otherwise(F.coalesce(encode_answer(F.col(c)), F.lit(2)))
+    code = lambda k: F.shiftright("answers", 2 * (len(CRITERIA) - 1 - k)).bitwiseAND(3)
+    answers = records.select(*RECORD_KEYS, "equipment_name", packed.alias("answers")).join(known, F.col("equipment_name") == F.col("member"), "left")
     filled = forward_fill_ordered(
-        answers.select(*RECORD_KEYS, "member", F.col("member").isNotNull().alias("own"), *CRITERIA),
-        *RECORD_KEYS, ["member"], ["member", *CRITERIA],
+        answers.select(*RECORD_KEYS, "member", "answers"), *RECORD_KEYS, ["member"], ["member", *CRITERIA],
+        unpacked={"own": F.col("member").isNotNull()} | {c: F.when(code(k) < 3, code(k)).cast("byte") for k, c in enumerate(CRITERIA)},
     )
     valid = F.col("member").isNotNull()
     for c in CRITERIA:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantsift.constants import CRITERIA
@@ -12,6 +12,8 @@ from plantsift.functions.sizing import bounded_broadcast
 from plantsift.operators.catalog import member_lookup
 
 RECORD_KEYS = ["source_file", "source_row"]
+_ANSWERS = ["Yes", "No", "1", "0"]
+_CHANGING = ["source_row", "record_id", "equipment_name", "group_name", "inspector_note"]
 
 
 def equipment_names(records: DataFrame) -> DataFrame:
@@ -90,8 +92,30 @@ def forward_fill(joined: DataFrame, bucket_rows: int = 4096) -> DataFrame:
     first) over the whole table, across files and sites.
     """
     fill_cols = [c for c in joined.columns if c not in RECORD_KEYS]
+    # The answers move as one number with a digit each; only records with another text keep their texts beside it.
+    packed, other = F.lit(0), F.lit(False)
+    for c in CRITERIA:
+        digit = F.when(F.col(c).isNull(), F.lit(0))
+        for k, text in enumerate(_ANSWERS, 1):
+            digit = digit.when(F.col(c) == text, F.lit(k))
+        packed = packed * 8 + digit.otherwise(F.lit(7))
+        other = other | (F.col(c).isNotNull() & ~F.col(c).isin(*_ANSWERS))
+    # A member is nearly always the name itself.  Columns that change from row to row stand together, which compresses best.
+    own = F.col("member").eqNullSafe(F.col("equipment_name"))
+    narrow = joined.select(
+        *[c for c in joined.columns if c not in (*CRITERIA, *_CHANGING, "member")],
+        own.alias("_own"), F.when(~own, F.col("member")).alias("_member"), F.when(other, F.array(*CRITERIA)).alias("_texts"),
+        packed.alias("_answers"), *[c for c in _CHANGING if c in joined.columns],
+    )
+
+    def answer(k: int) -> Column:
+        digit = F.shiftright("_answers", 3 * (len(CRITERIA) - 1 - k)).bitwiseAND(7)
+        return F.when(digit == 7, F.col("_texts")[k]).when(digit > 0, F.element_at(F.lit(_ANSWERS), digit))
+
     return forward_fill_ordered(
-        joined, "source_file", "source_row", ["group_name", "member"], fill_cols, bucket_rows
+        narrow, "source_file", "source_row", ["group_name", "member"], fill_cols, bucket_rows,
+        unpacked={"member": F.when(F.col("_own"), F.col("equipment_name")).otherwise(F.col("_member"))}
+        | {c: answer(k) for k, c in enumerate(CRITERIA)},
     ).select(*joined.columns)
 
 

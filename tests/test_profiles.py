@@ -43,6 +43,18 @@ def test_fill_keeps_no_copy_of_the_rows(spark):
     assert set(kept.iterdir()) == before
 
 
+def test_fill_and_shares_read_one_shuffle_of_the_rows(spark):
+    """Made-up answers: other texts and a missing one come through the fill as they are."""
+    odd = site_records(spark).withColumn("criteria_1", F.expr("CASE record_id WHEN 2 THEN ' yes' WHEN 3 THEN NULL WHEN 5 THEN '' WHEN 6 THEN '0' ELSE 'Yes' END"))
+    filled = records.forward_fill(records.join_members(odd, catalog(spark)))
+    found = {r.source_row: r.criteria_1 for r in filled.collect() if r.source_file == "ABC.xlsx"}
+    assert [found[k] for k in range(2, 8)] == ["Yes", " yes", " yes", "Yes", "", "0"]
+    shares = profiles.build_profiles(odd, catalog(spark))
+    shares.collect()
+    for used in (filled, shares):
+        assert "ReusedExchange" in used._jdf.queryExecution().executedPlan().toString()
+
+
 def test_names_of_several_groups_count_in_each_without_multiplying_records(spark):
     several = catalog(spark).unionByName(catalog(spark).withColumn("group_name", F.concat(F.lit("Other "), "group_name")))
     expected = profiles.profiles_from_enriched(profiles.enriched_records(site_records(spark), several))

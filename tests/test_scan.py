@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from plantsift.functions.scan import ScanSpec, global_rank, segmented_scan
+from plantsift.functions.scan import ScanSpec, global_rank, moved_once, segmented_scan
 
 
 def test_segmented_scan_matches_a_plain_loop(spark):
@@ -28,3 +28,10 @@ def test_global_rank_is_dense_and_ordered(spark):
     ranked = sorted((r["rank"], r["f"], r["r"]) for r in global_rank(df, ["f", "r"], ranges=5).collect())
     assert [x[0] for x in ranked] == list(range(200))
     assert [(x[1], x[2]) for x in ranked] == sorted((x[1], x[2]) for x in ranked)
+
+
+def test_uses_of_other_columns_read_one_shuffle(spark):
+    rows = moved_once(spark.range(1000).select((F.col("id") % 7).alias("k"), "id", (-F.col("id")).alias("less")), "k")
+    both = rows.groupBy("k").agg(F.max("id").alias("top")).join(rows.groupBy("k").agg(F.min("less").alias("low")), "k")
+    assert all(r.top == -r.low for r in both.collect())
+    assert "ReusedExchange" in both._jdf.queryExecution().executedPlan().toString()
