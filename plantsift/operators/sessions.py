@@ -38,7 +38,7 @@ from plantsift.constants import (
     RESTART_TEXT,
     UNKNOWN_EQUIPMENT,
 )
-from plantsift.functions.scan import ScanSpec, segmented_scan
+from plantsift.functions.scan import ScanSpec, moved_once, segmented_scan
 from plantsift.functions.sizing import bounded_broadcast, computed_once
 from plantsift.operators.matching import classify_distinct
 from plantsift.operators.trees import TreeStates
@@ -94,10 +94,13 @@ def replay_history(
     helper columns prev_state, state, consumed (an answer the tree consumed),
     accepted (a name that opened an assessment).
     """
-    t = distinct_turns(turns).select("session_id", "seq", "kind", "text")
     # One row per distinct message text, used for a size check and the join.
     facts = computed_once(facts)
+    t = turns.select("session_id", "seq", "kind", "text", F.floor(F.col("seq") / F.lit(chunk)).alias("_chunk"))
     t = t.join(bounded_broadcast(facts), "text", "left")
+    # The turns move once, as they are; both scans and the distinct step work within these partitions.
+    part = ["session_id"] if max_seq < chunk else ["session_id", "_chunk"]
+    t = moved_once(t, *part).dropDuplicates(["session_id", "_chunk", "seq"])
     is_msg = F.col("kind") == "message"
     idle_target = (
         F.when(F.col("text").isNull() | F.col("name_error").isNotNull(), F.lit(0))
@@ -121,7 +124,7 @@ def replay_history(
     )
     t = t.withColumn("trans", trans)
     scanned = segmented_scan(
-        t, ["session_id"], "seq", [ScanSpec("prev_state", "trans", "state", start=0, states=n)], max_seq, chunk
+        t, ["session_id"], "seq", [ScanSpec("prev_state", "trans", "state", start=0, states=n)], max_seq, chunk, "_chunk"
     )
 
     prev = F.col("prev_state")
@@ -136,7 +139,7 @@ def replay_history(
     )
     answer = F.when(F.col("text") == "yes", "yes").otherwise("no") if lenient else F.col("text")
     flagged = scanned.select(
-        "session_id", "seq", "kind", "text", "group_name", "name_gate", "prev_state",
+        "session_id", "_chunk", "seq", "kind", "text", "group_name", "name_gate", "prev_state",
         cur.alias("state"),
         error.alias("error"),
         (name_turn & error.isNull()).alias("accepted"),
@@ -160,7 +163,7 @@ def replay_history(
         ScanSpec("resets", "_reset", "sum"),
         ScanSpec("errors", "_err", "sum"),
     ]
-    run = segmented_scan(flagged, ["session_id"], "seq", specs, max_seq, chunk)
+    run = segmented_scan(flagged, ["session_id"], "seq", specs, max_seq, chunk, "_chunk")
 
     status = _pick(states.status, F.col("state"), "string")
     live = status != "idle"

@@ -92,3 +92,10 @@ def test_tree_check_and_cycles(spark):
     assert not trees.tree_check(tree(spark), questions(spark)).collect()
     with pytest.raises(ValueError):
         trees.assert_sound(edges, texts, "t")
+
+
+def test_replay_moves_the_turns_once(replay):
+    run, _, _ = replay
+    final = sessions.final_states(run(64))
+    plan = final._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
