@@ -66,7 +66,7 @@ def name_facts(
     )
     matched = classify_distinct(texts, catalog, aliases)
     prof = bounded_broadcast(profiles.select("group_name", "criteria_8a"))
-    return matched.join(prof, "group_name", "left").select(
+    facts = matched.join(prof, "group_name", "left").select(
         F.col("equipment_name").alias("text"),
         "group_name",
         (F.col("criteria_8a") > F.lit(threshold)).alias("name_gate"),
@@ -74,6 +74,8 @@ def name_facts(
         .when(F.col("criteria_8a").isNull(), F.lit(NO_PROFILE))
         .alias("name_error"),
     )
+    # One task per core: the texts are few, and the result is kept and read again.
+    return facts.coalesce(turns.sparkSession.sparkContext.defaultParallelism)
 
 
 def _pick(values: list, index: Column, dtype: str) -> Column:

@@ -99,3 +99,9 @@ def test_replay_moves_the_turns_once(replay):
     final = sessions.final_states(run(64))
     plan = final._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_facts_of_few_texts_take_one_task_per_core(spark):
+    prof = profiles.build_profiles(site_records(spark), catalog(spark))
+    facts = sessions.name_facts(_turns(spark), catalog(spark), aliases(spark), prof)
+    assert facts.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
