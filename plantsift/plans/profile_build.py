@@ -3,7 +3,8 @@
 Outputs under ``out_dir``, a new folder: ``records`` (enriched, filled, coded records),
 ``catalog`` and ``profiles`` as CSV; ``rejects`` (records with an invalid answer
 after the fill), ``unmatched_names`` and, for workbook input, ``quarantine``
-(undecodable files) as Parquet and ``stacked`` (all rows) as CSV.  The enriched table is written once and every
+(undecodable files) as Parquet and ``stacked`` (all rows) as CSV.  ``records`` and
+``stacked``, as long as the input, are gzipped.  The enriched table is written once and every
 output is derived from that written copy, so the forward fill runs once and a
 lost executor never forces it to be recomputed.
 """
@@ -43,7 +44,7 @@ def run_profile_build_from_workbooks(files: DataFrame, catalog: DataFrame, out_d
     """The profile build over the latest readable version of every workbook."""
     out = out_dir.rstrip("/")
     stacked = ingest_latest(files, out)
-    csv_io.write_csv(stacked, f"{out}/stacked")
+    csv_io.write_csv(stacked, f"{out}/stacked", "gzip")
     return run_profile_build(stacked.drop("source_path"), catalog, out)
 
 

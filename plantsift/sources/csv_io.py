@@ -49,9 +49,12 @@ PROFILE_CSV_SCHEMA = T.StructType(
 )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header into the new folder ``path``; an existing one is an error."""
-    df.write.options(**_CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Write ``df`` as CSV with a header into the new folder ``path``; an existing one is an error.
+
+    Tables as long as the site records are written with ``gzip``, which readers of CSV files recognise by the name.
+    """
+    df.write.options(**_CSV_OPTIONS, compression=compression).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -80,9 +83,9 @@ def report_csv_sink(reports: DataFrame, path: str) -> None:
 
 
 def records_csv_sink(enriched: DataFrame, path: str) -> DataFrame:
-    """Write the coded, valid enriched records and return them read back."""
+    """Write the coded, valid enriched records as gzipped CSV and return them read back."""
     rows = enriched.where("valid").select(*RECORDS_CSV_SCHEMA.fieldNames())
-    write_csv(rows, path)
+    write_csv(rows, path, "gzip")
     return read_csv(enriched.sparkSession, path, RECORDS_CSV_SCHEMA)
 
 

@@ -8,6 +8,7 @@ from fixtures import CARRY_FORWARD_SHARE, catalog, site_records
 from plantsift import jobs
 from plantsift.operators import catalog as cat
 from plantsift.operators import profiles, records
+from plantsift.sources import csv_io
 
 
 def test_carry_forward_profiles_match_the_original_shares(spark):
@@ -55,6 +56,14 @@ def test_fill_and_shares_read_one_shuffle_of_the_rows(spark):
         assert "ReusedExchange" in used._jdf.queryExecution().executedPlan().toString()
 
 
+def test_exported_records_are_compressed_and_read_back(spark, tmp_path):
+    enriched = profiles.enriched_records(site_records(spark), catalog(spark))
+    back = csv_io.records_csv_sink(enriched, str(tmp_path / "records"))
+    assert rows_of(back) == rows_of(enriched.where("valid").select(*back.columns))
+    parts = [p.name for p in (tmp_path / "records").glob("part-*")]
+    assert parts and all(name.endswith(".csv.gz") for name in parts)
+
+
 def test_names_of_several_groups_count_in_each_without_multiplying_records(spark):
     several = catalog(spark).unionByName(catalog(spark).withColumn("group_name", F.concat(F.lit("Other "), "group_name")))
     expected = profiles.profiles_from_enriched(profiles.enriched_records(site_records(spark), several))
