@@ -62,9 +62,10 @@ def unmatched_names(records: DataFrame, catalog: DataFrame) -> DataFrame:
 def enriched_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Records joined to members and forward filled (the original carry-forward
     behaviour: an unmatched record inherits the group of the row above), with the
-    criteria coded and a ``valid`` flag."""
+    criteria coded and a ``valid`` flag; ``raw_answers`` are the texts of records that aren't valid."""
     filled = forward_fill(join_members(records, catalog))
-    return with_codes(filled.withColumn("raw_answers", F.struct(*CRITERIA)))
+    coded = with_codes(filled.withColumn("raw_answers", F.struct(*CRITERIA)))
+    return coded.withColumn("raw_answers", F.when(~F.col("valid"), F.col("raw_answers")))
 
 
 def profiles_from_enriched(enriched: DataFrame) -> DataFrame:

@@ -64,6 +64,15 @@ def test_exported_records_are_compressed_and_read_back(spark, tmp_path):
     assert parts and all(name.endswith(".csv.gz") for name in parts)
 
 
+def test_raw_answers_are_kept_for_rejects_only(spark):
+    """One answer is made up to be invalid."""
+    odd = site_records(spark).withColumn("criteria_1", F.when(F.col("record_id") == 2, "maybe").otherwise("Yes"))
+    enriched = profiles.enriched_records(odd, catalog(spark)).collect()
+    assert any(r.raw_answers for r in enriched)
+    assert all((r.raw_answers is None) == r.valid for r in enriched)
+    assert {r.raw_answers.criteria_1 for r in enriched if not r.valid} == {"maybe"}
+
+
 def test_names_of_several_groups_count_in_each_without_multiplying_records(spark):
     several = catalog(spark).unionByName(catalog(spark).withColumn("group_name", F.concat(F.lit("Other "), "group_name")))
     expected = profiles.profiles_from_enriched(profiles.enriched_records(site_records(spark), several))
